@@ -40,6 +40,7 @@ def best_per_group(
     keys: Sequence[str],
     order: Sequence[tuple[str, str]],
     payload: Sequence[str] = (),
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per group: the row that comes first under ``order``.
 
@@ -47,7 +48,8 @@ def best_per_group(
     ties of earlier ones, so the winner does not depend on arrival order.
     Descending text keys are not supported. Rows whose first ordering
     column is null are ignored. The result has the keys, the ordering
-    columns and the payload columns.
+    columns and the payload columns, plus any other aggregates given in
+    ``also`` (computed in the same pass, over the same rows).
     """
     order_cols = [c for c, _ in order]
     extra = [c for c in payload if c not in order_cols]
@@ -56,9 +58,12 @@ def best_per_group(
     best = (
         df.where(F.col(order_cols[0]).isNotNull())
         .groupBy(*keys)
-        .agg(F.min(F.struct(*fields)).alias("_best"))
+        .agg(F.min(F.struct(*fields)).alias("_best"), *also)
+    )
+    also_names = [c for c in best.columns if c not in (*keys, "_best")]
+    return best.select(
+        *keys, *[F.col(f"_best.{c}").alias(c) for c in order_cols + extra], *also_names
     )
-    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in order_cols + extra])
 
 
 def top_n(

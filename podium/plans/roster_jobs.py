@@ -76,7 +76,7 @@ def parse_roster_csv(lines: DataFrame) -> DataFrame:
     out; fields the line is too short to hold are null. Values are not
     trimmed.
     """
-    rows = csv_rows(lines, "line_id").where(~F.col("blank") & F.col("fields").isNotNull())
+    rows = csv_rows(lines, "line_id").where(~F.col("blank") & F.col("closed"))
     f = F.col("fields")
     cols = [field(f, POSITION[c]).alias(c) for c in _CSV_COLUMNS]
     return rows.select("line_id", F.size(f).cast("int").alias("n_fields"), *cols)

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.values import GAMES_OPENING_DAY
-from podium.plans import roster_jobs
-from podium.sources.tables import ROSTER_LINES, read_table
+from podium.plans import quality, roster_jobs
+from podium.sources.tables import DELEGATIONS, ROSTER_FILES, ROSTER_LINES, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +87,41 @@ def athlete_bmi(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mean_bmi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of the per-line BMIs."""
     return roster_jobs.mean_bmi(_lines(spark, tables_dir))
+
+
+def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, ROSTER_FILES)
+
+
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster lines that cannot serve as athlete records, with the reason."""
+    return quality.quarantine_bad_lines(_lines(spark, tables_dir))
+
+
+def file_completeness_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Announced roster files against the lines actually received."""
+    return quality.file_completeness_check(_files(spark, tables_dir), _lines(spark, tables_dir))
+
+
+def latest_athlete_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current roster line per athlete code."""
+    return quality.latest_athlete_lines(_lines(spark, tables_dir))
+
+
+def duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster lines delivered more than once with identical text."""
+    return quality.duplicate_lines(_lines(spark, tables_dir))
+
+
+def conflicting_athlete_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Athlete codes whose deliveries disagree on height or weight."""
+    return quality.conflicting_athlete_records(_lines(spark, tables_dir))
+
+
+def unknown_delegation_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delegation codes in use but missing from the delegation list."""
+    return quality.unknown_delegation_codes(
+        _lines(spark, tables_dir),
+        _files(spark, tables_dir),
+        read_table(spark, tables_dir, DELEGATIONS),
+    )

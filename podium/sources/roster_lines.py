@@ -34,10 +34,12 @@ HEADER_FIELD = "code"
 
 # One CSV field: a quoted run (possessive, so long fields cannot backtrack),
 # possibly followed by stray text up to the next comma; or an unquoted field.
+# A quote that never closes runs to the end of the line.
 _QUOTED = r'"(?:[^"]++|"")*+"[^,]*+'
+_UNCLOSED = r'"(?:[^"]++|"")*+\z'
 _FIELD = rf'(?:{_QUOTED}|[^,"][^,]*+|)'
 CSV_LINE_PATTERN = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-CSV_FIELD_PATTERN = rf",({_QUOTED}|[^,]*+)"
+CSV_FIELD_PATTERN = rf",({_QUOTED}|{_UNCLOSED}|[^,]*+)"
 
 
 def _col(c: Column | str) -> Column:
@@ -80,7 +82,7 @@ def has_closed_quotes(text: Column | str) -> Column:
 
 
 def _unquote(f: Column) -> Column:
-    body = F.regexp_extract(f, r'\A"((?:[^"]++|"")*+)"', 1)
+    body = F.regexp_extract(f, r'\A"((?:[^"]++|"")*+)"?', 1)
     tail = F.regexp_extract(f, r'\A"(?:[^"]++|"")*+"(.*)', 1)
     return F.when(
         f.startswith('"'), F.concat(F.replace(body, F.lit('""'), F.lit('"')), tail)
@@ -88,15 +90,25 @@ def _unquote(f: Column) -> Column:
 
 
 def csv_fields(text: Column | str) -> Column:
-    """CSV fields of a line with enclosing quotes removed; null when a quote never closes."""
+    """CSV fields of a line with enclosing quotes removed.
+
+    A quote that never closes takes the rest of the line as its field, as
+    lenient CSV readers do; ``has_closed_quotes`` tells such lines apart.
+    """
     t = _col(text)
     raw = F.regexp_extract_all(F.concat(F.lit(","), t), F.lit(CSV_FIELD_PATTERN), 1)
-    return F.when(has_closed_quotes(t), F.transform(raw, _unquote))
+    return F.transform(raw, _unquote)
+
+
+def first_csv_field(text: Column | str) -> Column:
+    """The first CSV field alone, without cutting the rest of the line."""
+    raw = F.regexp_extract(_col(text), rf"\A({_QUOTED}|{_UNCLOSED}|[^,]*+)", 1)
+    return _unquote(raw)
 
 
-def is_csv_header(fields: Column | str) -> Column:
+def is_csv_header(text: Column | str) -> Column:
     """True when the first CSV field, without a leading U+FEFF, is ``code``."""
-    return strip_bom(F.get(_col(fields), F.lit(0))) == HEADER_FIELD
+    return strip_bom(first_csv_field(text)) == HEADER_FIELD
 
 
 def split_rows(lines: DataFrame, *keep: str) -> DataFrame:
@@ -110,14 +122,20 @@ def split_rows(lines: DataFrame, *keep: str) -> DataFrame:
 
 
 def csv_rows(lines: DataFrame, *keep: str) -> DataFrame:
-    """Lines cut as CSV, with ``text``, ``fields`` (null if unclosed) and ``blank`` flags.
+    """Lines cut as CSV: ``text``, ``fields``, and ``closed`` and ``blank`` flags.
 
-    Header lines are left out; blank and unclosed lines are kept so that
-    callers can decide what to do with them.
+    Header lines are left out; blank lines and lines with an unclosed quote
+    are kept so that callers can decide what to do with them.
     """
     text = line_text("line")
     return (
         lines.select(*keep, text.alias("text"))
-        .select(*keep, "text", csv_fields("text").alias("fields"), is_blank_line("text").alias("blank"))
-        .where(~F.coalesce(is_csv_header("fields"), F.lit(False)))
+        .where(~is_csv_header("text"))
+        .select(
+            *keep,
+            "text",
+            csv_fields("text").alias("fields"),
+            has_closed_quotes("text").alias("closed"),
+            is_blank_line("text").alias("blank"),
+        )
     )
