@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.values import GAMES_OPENING_DAY
-from podium.plans import quality, roster_jobs
-from podium.sources.tables import DELEGATIONS, ROSTER_FILES, ROSTER_LINES, read_table
+from podium.plans import quality, roster_jobs, snapshot
+from podium.sources.tables import ATHLETES, DELEGATIONS, ROSTER_FILES, ROSTER_LINES, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,3 +125,99 @@ def unknown_delegation_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
         _files(spark, tables_dir),
         read_table(spark, tables_dir, DELEGATIONS),
     )
+
+
+def _athletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, ATHLETES)
+
+
+def country_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-country summary of the athlete snapshot."""
+    return snapshot.country_profile(_athletes(spark, tables_dir))
+
+
+def tallest_by_country_and_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tallest athlete per country and gender."""
+    return snapshot.tallest_by_country_and_gender(_athletes(spark, tables_dir))
+
+
+def shortest_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shortest athlete per country."""
+    return snapshot.shortest_by_country(_athletes(spark, tables_dir))
+
+
+def youngest_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Youngest athlete per country."""
+    return snapshot.youngest_by_country(_athletes(spark, tables_dir))
+
+
+def oldest_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Oldest athlete per country."""
+    return snapshot.oldest_by_country(_athletes(spark, tables_dir))
+
+
+def athletes_per_discipline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Head count and gender split per discipline."""
+    return snapshot.athletes_per_discipline(_athletes(spark, tables_dir))
+
+
+def discipline_body_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean measures per discipline and gender."""
+    return snapshot.discipline_body_profile(_athletes(spark, tables_dir))
+
+
+def heaviest_by_discipline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heaviest athlete per discipline."""
+    return snapshot.heaviest_by_discipline(_athletes(spark, tables_dir))
+
+
+def age_band_counts_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Athletes per country and five-year age band."""
+    return snapshot.age_band_counts_by_country(_athletes(spark, tables_dir))
+
+
+def bmi_category_counts_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Athletes per country and BMI category."""
+    return snapshot.bmi_category_counts_by_country(_athletes(spark, tables_dir))
+
+
+def country_nationality_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Athletes whose delegation country differs from their nationality."""
+    return snapshot.country_nationality_mismatch(_athletes(spark, tables_dir))
+
+
+def shared_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names carried by more than one athlete."""
+    return snapshot.shared_names(_athletes(spark, tables_dir))
+
+
+def top_countries_by_athletes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten countries with the most athletes."""
+    return snapshot.top_countries_by_athletes(_athletes(spark, tables_dir))
+
+
+def mean_age_by_country_gender(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean whole-year age per country and gender."""
+    return snapshot.mean_age_by_country_gender(_athletes(spark, tables_dir))
+
+
+def athletes_per_birth_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Athletes per birth year."""
+    return snapshot.athletes_per_birth_year(_athletes(spark, tables_dir))
+
+
+def measurement_coverage_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usable measurements per delegation code."""
+    return snapshot.measurement_coverage_by_country(_athletes(spark, tables_dir))
+
+
+def athletes_per_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Head count and gender shares per continent."""
+    return snapshot.athletes_per_continent(
+        _athletes(spark, tables_dir), read_table(spark, tables_dir, DELEGATIONS)
+    )
+
+
+def gender_value_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored gender spellings and how they are read."""
+    return snapshot.gender_value_variants(_athletes(spark, tables_dir))
