@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.values import GAMES_OPENING_DAY
-from podium.plans import quality, roster_jobs, snapshot
+from podium.plans import quality, report_text, roster_jobs, snapshot
+from podium.session import new_work_dir
 from podium.sources.tables import ATHLETES, DELEGATIONS, ROSTER_FILES, ROSTER_LINES, read_table
 
 
@@ -221,3 +222,14 @@ def athletes_per_continent(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gender_value_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored gender spellings and how they are read."""
     return snapshot.gender_value_variants(_athletes(spark, tables_dir))
+
+
+def all_reports_text(spark: SparkSession, tables_dir: str, as_of: str = GAMES_OPENING_DAY) -> DataFrame:
+    """Every report line the ten roster jobs write, tagged with the job."""
+    return report_text.all_reports_text(_lines(spark, tables_dir), as_of)
+
+
+def key_value_roundtrip(spark: SparkSession, tables_dir: str, as_of: str = GAMES_OPENING_DAY) -> DataFrame:
+    """Per-athlete ages written as key/value text under the checkpoint folder and read back."""
+    folder = new_work_dir(spark, "key_value_roundtrip")
+    return report_text.key_value_roundtrip(spark, _lines(spark, tables_dir), folder, as_of)
