@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from podium.functions.text import trim_spaces
 from podium.functions.values import parse_iso_date, parse_number, positive_number
+from podium.operators.once import compute_once
 from podium.operators.ranking import best_per_group
-from podium.sources.roster_lines import POSITION, csv_rows, field, first_csv_field, line_text
+from podium.sources.roster_lines import POSITION, csv_lines, csv_rows, field, first_csv_field, line_text
 
 # Number of fields of a complete roster line.
 FULL_WIDTH = len(POSITION)
@@ -57,7 +58,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(_bad_measure(field(f, POSITION["weight"])), "bad_weight")
         .when(parse_iso_date(field(f, POSITION["birth_date"])).isNull(), "bad_birth_date")
     )
-    return rows.withColumn("reason", reason)
+    return compute_once(rows, reason=reason)
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:
@@ -109,10 +110,12 @@ def file_completeness_check(files: DataFrame, lines: DataFrame) -> DataFrame:
 def coded_lines(lines: DataFrame) -> DataFrame:
     """Non-header lines whose first CSV field is an athlete code of ASCII digits."""
     rows = lines.select("line_id", "file_name", "loaded_at", line_text("line").alias("line"))
-    code = first_csv_field("line")
-    return rows.where(code.rlike(_DIGITS)).select(
-        code.try_cast("long").alias("code"), "line_id", "file_name", "loaded_at", "line"
-    ).where(F.col("code").isNotNull())
+    rows = compute_once(rows, code_text=first_csv_field("line"))
+    code = F.when(F.col("code_text").rlike(_DIGITS), F.col("code_text").try_cast("long"))
+    rows = compute_once(rows, code=code)
+    return rows.where(F.col("code").isNotNull()).select(
+        "code", "line_id", "file_name", "loaded_at", "line"
+    )
 
 
 def latest_per_code(coded: DataFrame) -> DataFrame:
@@ -142,7 +145,7 @@ def latest_athlete_lines(lines: DataFrame) -> DataFrame:
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Line texts delivered more than once, with copy and file counts and load times."""
-    rows = csv_rows(lines, "file_name", "loaded_at").where(~F.col("blank"))
+    rows = csv_lines(lines, "file_name", "loaded_at").where(~F.col("blank"))
     return (
         rows.groupBy(F.col("text").alias("line"))
         .agg(

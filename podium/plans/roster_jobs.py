@@ -36,6 +36,7 @@ from podium.functions.values import (
     positive_number,
 )
 from podium.operators.aggregates import count_by, global_max, global_mean, global_min
+from podium.operators.once import compute_once
 from podium.operators.ranking import best_per_group
 from podium.sources.roster_lines import (
     POSITION,
@@ -108,9 +109,8 @@ def max_weight(lines: DataFrame) -> DataFrame:
 
 
 def _birth_dates(lines: DataFrame) -> DataFrame:
-    rows = split_rows(lines)
-    birth = parse_iso_date(strip_quotes(last_field("fields")))
-    return rows.select("fields", birth.alias("birth")).where(F.col("birth").isNotNull())
+    rows = compute_once(split_rows(lines), birth=parse_iso_date(strip_quotes(last_field("fields"))))
+    return rows.where(F.col("birth").isNotNull())
 
 
 def youngest_birth_date(lines: DataFrame) -> DataFrame:
@@ -157,10 +157,9 @@ def male_share_by_country(lines: DataFrame) -> DataFrame:
 def tallest_by_country(lines: DataFrame) -> DataFrame:
     """Tallest athlete per country; any numeric height counts; ties go to the smallest name."""
     rows = split_rows(lines).where(F.size("fields") >= 13)
-    cand = rows.select(
-        strip_quotes(field("fields", 7)).alias("country"),
-        parse_number(field("fields", 12)).alias("max_height"),
-        field("fields", 1).alias("name"),
+    cand = compute_once(
+        rows.select(strip_quotes(field("fields", 7)).alias("country"), field("fields", 1).alias("name"), "fields"),
+        max_height=parse_number(field("fields", 12)),
     ).where(F.col("max_height").isNotNull() & (F.col("name") != ""))
     return best_per_group(cand, ["country"], [("max_height", "desc"), ("name", "asc")])
 
@@ -188,9 +187,8 @@ def athlete_bmi(lines: DataFrame) -> DataFrame:
     """BMI of every line with positive numeric height (cm) and weight (kg); repeats kept."""
     rows = split_rows(lines).where(F.size("fields") >= 14)
     h, w = positive_number(field("fields", 12)), positive_number(field("fields", 13))
-    return rows.select(field("fields", 2).alias("name"), bmi(h, w).alias("bmi")).where(
-        F.col("bmi").isNotNull()
-    )
+    rows = compute_once(rows, bmi=bmi(h, w))
+    return rows.where(F.col("bmi").isNotNull()).select(field("fields", 2).alias("name"), "bmi")
 
 
 def mean_bmi(lines: DataFrame) -> DataFrame:

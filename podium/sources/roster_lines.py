@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.text import drop_trailing_cr, is_blank_line, strip_bom
+from podium.operators.once import compute_once
 
 # Field positions (from 0) of the roster line layout.
 ROSTER_LAYOUT = (
@@ -56,7 +57,7 @@ def split_fields(text: Column | str) -> Column:
 
     A blank or comma-only line gives one empty field.
     """
-    return F.split(F.regexp_replace(_col(text), r",+\z", ""), ",")
+    return F.split(F.rtrim(_col(text), F.lit(",")), ",")
 
 
 def is_split_header(text: Column | str) -> Column:
@@ -112,13 +113,13 @@ def is_csv_header(text: Column | str) -> Column:
 
 
 def split_rows(lines: DataFrame, *keep: str) -> DataFrame:
-    """Non-header lines as ``text`` and plain-split ``fields``, plus the ``keep`` columns."""
-    text = line_text("line")
-    return (
-        lines.select(*keep, text.alias("text"))
-        .where(~is_split_header("text"))
-        .select(*keep, "text", split_fields("text").alias("fields"))
-    )
+    """Non-header lines as ``text`` and plain-split ``fields``, plus the ``keep`` columns.
+
+    Each line is cut once; the header test reads the first cut field, which
+    is the text before the first comma.
+    """
+    rows = compute_once(lines.select(*keep, line_text("line").alias("text")), fields=split_fields("text"))
+    return rows.where(~(strip_bom(F.get(F.col("fields"), F.lit(0))) == HEADER_FIELD))
 
 
 def csv_rows(lines: DataFrame, *keep: str) -> DataFrame:
@@ -127,15 +128,24 @@ def csv_rows(lines: DataFrame, *keep: str) -> DataFrame:
     Header lines are left out; blank lines and lines with an unclosed quote
     are kept so that callers can decide what to do with them.
     """
-    text = line_text("line")
-    return (
-        lines.select(*keep, text.alias("text"))
-        .where(~is_csv_header("text"))
-        .select(
-            *keep,
-            "text",
-            csv_fields("text").alias("fields"),
-            has_closed_quotes("text").alias("closed"),
-            is_blank_line("text").alias("blank"),
-        )
+    rows = compute_once(
+        lines.select(*keep, line_text("line").alias("text")),
+        fields=csv_fields("text"),
+        closed=has_closed_quotes("text"),
+        blank=is_blank_line("text"),
+    )
+    return rows.where(~(strip_bom(F.get(F.col("fields"), F.lit(0))) == HEADER_FIELD))
+
+
+def csv_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """Non-header lines as ``text`` with a ``blank`` flag, without cutting them into fields.
+
+    The header test reads only the first CSV field, so reports that need
+    whole lines do not pay for cutting every field.
+    """
+    rows = compute_once(
+        lines.select(*keep, line_text("line").alias("text")),
+        first=first_csv_field("text"),
+        blank=is_blank_line("text"),
     )
+    return rows.where(~(strip_bom(F.col("first")) == HEADER_FIELD)).drop("first")
