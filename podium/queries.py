@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.values import GAMES_OPENING_DAY
-from podium.plans import quality, report_text, roster_jobs, snapshot
+from podium.plans import quality, report_text, roster_jobs, snapshot, statistics
 from podium.session import new_work_dir
 from podium.sources.tables import ATHLETES, DELEGATIONS, ROSTER_FILES, ROSTER_LINES, read_table
 
@@ -233,3 +233,38 @@ def key_value_roundtrip(spark: SparkSession, tables_dir: str, as_of: str = GAMES
     """Per-athlete ages written as key/value text under the checkpoint folder and read back."""
     folder = new_work_dir(spark, "key_value_roundtrip")
     return report_text.key_value_roundtrip(spark, _lines(spark, tables_dir), folder, as_of)
+
+
+def approx_height_quantiles_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate height quartiles per country."""
+    return statistics.approx_height_quantiles_by_country(_athletes(spark, tables_dir))
+
+
+def approx_distinct_names_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct names per delegation in the raw lines."""
+    return statistics.approx_distinct_names_by_country(_lines(spark, tables_dir))
+
+
+def approx_median_age_by_discipline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median age per discipline."""
+    return statistics.approx_median_age_by_discipline(_athletes(spark, tables_dir))
+
+
+def weight_on_height_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-gender least-squares line of weight on height."""
+    return statistics.weight_on_height_fit(_athletes(spark, tables_dir))
+
+
+def impute_missing_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing weights estimated from height with the per-gender fit."""
+    return statistics.impute_missing_weight(_athletes(spark, tables_dir))
+
+
+def body_measure_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four body-type clusters of height and weight."""
+    return statistics.body_measure_clusters(_athletes(spark, tables_dir))
+
+
+def gender_from_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted gender for athletes whose gender field is unrecognised."""
+    return statistics.gender_from_measures(_athletes(spark, tables_dir))
