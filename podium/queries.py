@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from podium.functions.values import GAMES_OPENING_DAY
 from podium.plans import quality, report_text, roster_jobs, snapshot, statistics
 from podium.session import new_work_dir
-from podium.sources.tables import ATHLETES, DELEGATIONS, ROSTER_FILES, ROSTER_LINES, read_table
+from podium.streaming import roster_stream
+from podium.sources.tables import (
+    ATHLETES,
+    DELEGATIONS,
+    ROSTER_FILES,
+    ROSTER_LINES,
+    read_table,
+    table_path,
+)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,3 +276,38 @@ def body_measure_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gender_from_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted gender for athletes whose gender field is unrecognised."""
     return statistics.gender_from_measures(_athletes(spark, tables_dir))
+
+
+def _stream(name: str, spark: SparkSession, tables_dir: str) -> DataFrame:
+    source = table_path(tables_dir, ROSTER_LINES)
+    return roster_stream.run_stream_report(spark, name, source, new_work_dir(spark, name))
+
+
+def athletes_per_country_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-country head count kept up to date as roster lines stream in."""
+    return _stream("athletes_per_country_stream", spark, tables_dir)
+
+
+def tallest_by_country_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tallest athlete per country kept up to date as roster lines stream in."""
+    return _stream("tallest_by_country_stream", spark, tables_dir)
+
+
+def mean_bmi_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running mean BMI over streamed roster lines."""
+    return _stream("mean_bmi_stream", spark, tables_dir)
+
+
+def lines_per_file_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received and usable lines per roster file as loads stream in."""
+    return _stream("lines_per_file_stream", spark, tables_dir)
+
+
+def hourly_load_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines loaded per hour and delegation as they stream in."""
+    return _stream("hourly_load_counts_stream", spark, tables_dir)
+
+
+def current_roster_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current line per athlete code, upserted as roster lines stream in."""
+    return _stream("current_roster_stream", spark, tables_dir)
