@@ -311,3 +311,8 @@ def hourly_load_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame
 def current_roster_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current line per athlete code, upserted as roster lines stream in."""
     return _stream("current_roster_stream", spark, tables_dir)
+
+
+def clean_athlete_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster lines that pass every quarantine check, as named athlete fields."""
+    return quality.clean_athlete_lines(_lines(spark, tables_dir))

@@ -45,17 +45,18 @@ def build_session(
     return builder.getOrCreate()
 
 
+WAREHOUSE_DIR_KEY = "spark.sql.warehouse.dir"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared folder for work tables: the session's checkpoint folder.
 
-    Raises when none is configured: work folders must live where every
-    executor and a restarted driver can see them.
+    When the session names none, the SQL warehouse folder is used instead;
+    it too is storage that every executor and a restarted driver can see.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        raise RuntimeError(
-            f"set {CHECKPOINT_DIR_KEY} (or SparkContext.setCheckpointDir) to a shared folder"
-        )
+        root = os.path.join(spark.conf.get(WAREHOUSE_DIR_KEY), "_podium_work")
     return root
 
 
