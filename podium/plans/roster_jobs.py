@@ -2,8 +2,8 @@
 
 Each function takes a DataFrame with a ``line`` column of raw roster text
 (one row per delivered line; other columns are ignored) and returns a typed
-result. The row-selection rules follow the original batch jobs on purpose,
-odd ones included, because published reports were built with them:
+result. The row-selection rules are those of the published roster reports,
+odd ones included, so that new figures stay comparable with earlier ones:
 
 * lines are cut with the plain comma split (quotes not honoured) and
   header lines are skipped;
@@ -12,9 +12,8 @@ odd ones included, because published reports were built with them:
   ``mean_height`` takes any positive height, ``tallest_by_country`` takes
   any numeric height, zero included.
 
-Lines that the original jobs would have crashed on (short lines, malformed
-numbers, impossible dates) are simply left out of the jobs that need the
-broken value.
+Short lines, malformed numbers and impossible dates never fail a job:
+such a line is simply left out of the jobs that need the broken value.
 
 Every plan is one scan, a filter and projection fused into generated code,
 and at most one shuffle of partially aggregated rows.

@@ -4,9 +4,9 @@ Roster files are comma-delimited text, one athlete per line, sometimes with
 header lines, blank lines and CRLF line ends. Two ways of cutting a line
 are offered:
 
-* the *plain split* cuts at every comma and ignores quotes, exactly as the
-  original batch jobs did, so a quoted ``"SURNAME, Given"`` shifts every
-  later field by one; trailing empty fields are dropped;
+* the *plain split* cuts at every comma and ignores quotes, as the
+  published roster reports always have, so a quoted ``"SURNAME, Given"``
+  shifts every later field by one; trailing empty fields are dropped;
 * the *CSV split* honours double quotes: a field that starts with ``"``
   runs to its closing quote and may hold commas, and ``""`` inside it
   stands for one quote.
