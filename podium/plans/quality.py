@@ -143,11 +143,32 @@ def latest_athlete_lines(lines: DataFrame) -> DataFrame:
     return latest_per_code(coded_lines(lines))
 
 
+def _text_key(text: Column) -> list[Column]:
+    return [
+        F.xxhash64(text).alias("k1"),
+        F.hash(text).alias("k2"),
+        F.length(text).alias("k3"),
+    ]
+
+
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Line texts delivered more than once, with copy and file counts and load times."""
+    """Line texts delivered more than once, with copy and file counts and load times.
+
+    Most lines are unique, so shuffling every 2 KB text to find the few
+    repeats would move the whole input. Lines are first counted per compact
+    key (two independent hashes and the length, about 20 bytes); only rows
+    whose key occurs twice or more go on to be grouped by their full text.
+    Equal texts always share a key, so no repeat is missed, and the final
+    grouping by text keeps distinct texts apart even if their keys collide.
+    """
     rows = csv_lines(lines, "file_name", "loaded_at").where(~F.col("blank"))
+    keyed = rows.select("*", *_text_key(F.col("text")))
+    repeated = (
+        keyed.groupBy("k1", "k2", "k3").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    )
+    candidates = keyed.join(repeated.select("k1", "k2", "k3"), ["k1", "k2", "k3"], "left_semi")
     return (
-        rows.groupBy(F.col("text").alias("line"))
+        candidates.groupBy(F.col("text").alias("line"))
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct("file_name").alias("files"),

@@ -90,15 +90,29 @@ def _unquote(f: Column) -> Column:
     ).otherwise(f)
 
 
+def raw_csv_fields(text: Column | str) -> Column:
+    """CSV fields of a line as written, quotes still on."""
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(text)), F.lit(CSV_FIELD_PATTERN), 1)
+
+
 def csv_fields(text: Column | str) -> Column:
     """CSV fields of a line with enclosing quotes removed.
 
     A quote that never closes takes the rest of the line as its field, as
     lenient CSV readers do; ``has_closed_quotes`` tells such lines apart.
     """
-    t = _col(text)
-    raw = F.regexp_extract_all(F.concat(F.lit(","), t), F.lit(CSV_FIELD_PATTERN), 1)
-    return F.transform(raw, _unquote)
+    return F.transform(raw_csv_fields(text), _unquote)
+
+
+def ends_unclosed(raw_fields: Column | str) -> Column:
+    """True when the last raw CSV field opens a quote that never closes.
+
+    A quote that never closes takes the rest of the line, so it can only
+    be the last field: this is ``not has_closed_quotes`` without scanning
+    the line a second time.
+    """
+    f = _col(raw_fields)
+    return F.get(f, F.size(f) - 1).rlike(rf"\A{_UNCLOSED}")
 
 
 def first_csv_field(text: Column | str) -> Column:
@@ -128,12 +142,13 @@ def csv_rows(lines: DataFrame, *keep: str) -> DataFrame:
     Header lines are left out; blank lines and lines with an unclosed quote
     are kept so that callers can decide what to do with them.
     """
+    rows = compute_once(lines.select(*keep, line_text("line").alias("text")), raw=raw_csv_fields("text"))
     rows = compute_once(
-        lines.select(*keep, line_text("line").alias("text")),
-        fields=csv_fields("text"),
-        closed=has_closed_quotes("text"),
+        rows.select(*keep, "text", "raw"),
+        fields=F.transform("raw", _unquote),
+        closed=~ends_unclosed("raw"),
         blank=is_blank_line("text"),
-    )
+    ).drop("raw")
     return rows.where(~(strip_bom(F.get(F.col("fields"), F.lit(0))) == HEADER_FIELD))
 
 
