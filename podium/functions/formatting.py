@@ -19,7 +19,7 @@ def float_text(c: Column | str) -> Column:
     return _col(c).cast("float").cast("string")
 
 
-def share_label(part: Column | str, total: Column | str, label: str) -> Column:
+def format_share(part: Column | str, total: Column | str, label: str) -> Column:
     """``<label>: 33.33%`` from integer counts, or ``No athletes`` when ``total`` is 0.
 
     The percentage is rounded half up from the exact fraction
@@ -41,3 +41,13 @@ def share_label(part: Column | str, total: Column | str, label: str) -> Column:
 def percentage(part: Column | str, total: Column | str) -> Column:
     """``100 * part / total`` as a double, null when ``total`` is 0."""
     return F.try_divide(_col(part).cast("double") * 100.0, _col(total).cast("double"))
+
+
+
+def format_record(template: str, *cols: Column | str) -> Column:
+    """Report text from a ``%s`` template and columns already printed as text.
+
+    ``format_record("{max height = %s, athlete = %s}", float_text("h"), "name")``
+    gives ``{max height = 200.0, athlete = BRAGA Bruno}``.
+    """
+    return F.format_string(template, *[_col(c) for c in cols])

@@ -24,7 +24,7 @@ def strip_quotes(c: Column | str) -> Column:
     return F.translate(_col(c), '"', "")
 
 
-def trim_control(c: Column | str) -> Column:
+def trim_text(c: Column | str) -> Column:
     """Strip characters up to U+0020 (spaces, tabs, control characters) from both ends.
 
     Spark's own ``trim`` removes only spaces, so tabs would survive it.
@@ -67,7 +67,7 @@ def gender_reading(c: Column | str, trim: bool = True) -> Column:
     they are not.
     """
     c = _col(c)
-    v = F.lower(trim_control(c) if trim else c)
+    v = F.lower(trim_text(c) if trim else c)
     return F.when(v.isin("male", "female"), v)
 
 
@@ -79,3 +79,8 @@ def clean_country(c: Column | str) -> Column:
     """
     v = strip_quotes(c)
     return F.when(~v.isin("", "0"), v)
+
+
+def match_category(c: Column | str, value: str) -> Column:
+    """Case-insensitive equality with ``value`` (no trimming)."""
+    return F.lower(_col(c)) == value.lower()

@@ -40,7 +40,7 @@ def positive_number(c: Column | str) -> Column:
     return F.when(v > 0, v)
 
 
-def parse_iso_date(c: Column | str) -> Column:
+def parse_date(c: Column | str) -> Column:
     """Text to date when it is exactly ``yyyy-MM-dd`` and a real calendar day."""
     c = _col(c)
     return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))

@@ -80,3 +80,16 @@ def top_n(
     """
     head = df.orderBy(*order).limit(n)
     return head.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def top_per_group(df: DataFrame, keys: Sequence[str], by: str, tie_break: str) -> DataFrame:
+    """Arg-max: the row with the largest ``by`` per group, the smallest ``tie_break`` on a tie.
+
+    The result has the keys, ``by`` and ``tie_break``.
+    """
+    return best_per_group(df, keys, [(by, "desc"), (tie_break, "asc")])
+
+
+def sort_by_key(df: DataFrame, key: str) -> DataFrame:
+    """Order rows by key (byte order of the text), keeping duplicates; used when writing."""
+    return df.orderBy(F.col(key).asc())

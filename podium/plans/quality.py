@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.functions.text import trim_spaces
-from podium.functions.values import parse_iso_date, parse_number, positive_number
+from podium.functions.values import parse_date, parse_number, positive_number
 from podium.operators.once import compute_once
 from podium.operators.ranking import best_per_group
 from podium.sources.roster_lines import POSITION, csv_lines, csv_rows, field, first_csv_field, line_text
@@ -56,7 +56,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(~field(f, POSITION["code"]).rlike(_DIGITS), "bad_code")
         .when(_bad_measure(field(f, POSITION["height"])), "bad_height")
         .when(_bad_measure(field(f, POSITION["weight"])), "bad_weight")
-        .when(parse_iso_date(field(f, POSITION["birth_date"])).isNull(), "bad_birth_date")
+        .when(parse_date(field(f, POSITION["birth_date"])).isNull(), "bad_birth_date")
     )
     return compute_once(rows, reason=reason)
 

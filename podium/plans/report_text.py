@@ -30,7 +30,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.functions.formatting import float_text
+from podium.functions.formatting import float_text, format_record
 from podium.functions.values import GAMES_OPENING_DAY
 from podium.plans import roster_jobs as rj
 from podium.sinks.text import (
@@ -67,11 +67,13 @@ JOB_NAMES = (
 )
 
 
+# Record printed for the tallest athlete of a country.
+TALLEST_TEMPLATE = "{max height = %s, athlete = %s}"
+
+
 def tallest_record(height: Column | str, name: Column | str) -> Column:
     """``{max height = H, athlete = NAME}``."""
-    h = F.col(height) if isinstance(height, str) else height
-    n = F.col(name) if isinstance(name, str) else name
-    return F.concat(F.lit("{max height = "), float_text(h), F.lit(", athlete = "), n, F.lit("}"))
+    return format_record(TALLEST_TEMPLATE, float_text(height), name)
 
 
 def age_stage_lines(ages: DataFrame) -> DataFrame:

@@ -24,18 +24,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.functions.formatting import share_label
-from podium.functions.text import strip_quotes, trim_control
+from podium.functions.formatting import format_share
+from podium.functions.text import strip_quotes, trim_text
 from podium.functions.values import (
     GAMES_OPENING_DAY,
     age_years,
     bmi,
-    parse_iso_date,
+    parse_date,
     parse_number,
     positive_number,
 )
-from podium.operators.aggregates import count_by, global_max, global_mean, global_min
+from podium.operators.aggregates import category_share, count_by, global_max, global_mean, global_min
+from podium.operators.filters import filter_min_fields
 from podium.operators.once import compute_once
+from podium.operators.projection import project_fields, project_last_field
 from podium.operators.ranking import best_per_group
 from podium.sources.roster_lines import (
     POSITION,
@@ -58,14 +60,10 @@ def split_roster_lines(lines: DataFrame) -> DataFrame:
     ``''`` stands for a field the line is too short to hold, so no value is
     ever null; ``birth_date`` is the last field whatever the line width.
     """
-    rows = split_rows(lines, "line_id")
-    f = F.col("fields")
-    cols = [F.coalesce(field(f, POSITION[c]), F.lit("")).alias(c) for c in _SPLIT_COLUMNS]
-    return rows.select(
-        "line_id",
-        F.size(f).cast("int").alias("n_fields"),
-        *cols,
-        F.coalesce(last_field(f), F.lit("")).alias("birth_date"),
+    rows = project_last_field(split_rows(lines, "line_id"), "birth_date")
+    named = project_fields(rows, {c: POSITION[c] for c in _SPLIT_COLUMNS})
+    return named.select(
+        "line_id", F.size("fields").cast("int").alias("n_fields"), *_SPLIT_COLUMNS, "birth_date"
     )
 
 
@@ -84,13 +82,13 @@ def parse_roster_csv(lines: DataFrame) -> DataFrame:
 
 def athletes_per_country(lines: DataFrame) -> DataFrame:
     """Lines per country (field 7 without quotes, untrimmed); repeats all count."""
-    rows = split_rows(lines).where(F.size("fields") >= 8)
+    rows = filter_min_fields(split_rows(lines), 8)
     country = strip_quotes(field("fields", 7)).alias("country")
     return count_by(rows.select(country).where(F.col("country") != ""), "country", name="athletes")
 
 
 def _heights(lines: DataFrame) -> DataFrame:
-    rows = split_rows(lines).where(F.size("fields") >= 13)
+    rows = filter_min_fields(split_rows(lines), 13)
     return rows.select(parse_number(field("fields", 12)).alias("h"))
 
 
@@ -102,13 +100,13 @@ def min_height(lines: DataFrame) -> DataFrame:
 
 def max_weight(lines: DataFrame) -> DataFrame:
     """Largest positive numeric weight, no upper bound; no row if none."""
-    rows = split_rows(lines).where(F.size("fields") >= 14)
+    rows = filter_min_fields(split_rows(lines), 14)
     w = positive_number(field("fields", 13))
     return global_max(rows.select(w.alias("w")), "w", "max_weight")
 
 
 def _birth_dates(lines: DataFrame) -> DataFrame:
-    rows = compute_once(split_rows(lines), birth=parse_iso_date(strip_quotes(last_field("fields"))))
+    rows = compute_once(split_rows(lines), birth=parse_date(strip_quotes(last_field("fields"))))
     return rows.where(F.col("birth").isNotNull())
 
 
@@ -123,20 +121,14 @@ def mean_height(lines: DataFrame) -> DataFrame:
 
 
 def _gender_share(lines: DataFrame, target: str, trim: bool, name: str, label: str) -> DataFrame:
-    rows = split_rows(lines).where(F.size("fields") >= 10)
+    rows = filter_min_fields(split_rows(lines), 10)
     raw_country, raw_gender = field("fields", 9), field("fields", 4)
     rows = rows.where(~raw_country.isin("", "0") & (raw_gender != ""))
-    country = strip_quotes(trim_control(raw_country) if trim else raw_country)
-    gender = F.lower(trim_control(raw_gender) if trim else raw_gender)
-    counts = rows.groupBy(country.alias("country")).agg(
-        F.count_if(gender == target).alias("part"),
-        F.count_if(gender.isin("male", "female")).alias("total"),
-    )
-    return counts.select(
-        "country",
-        F.try_divide(F.col("part") * 100.0, F.col("total").cast("double")).alias(name),
-        share_label("part", "total", label).alias("label"),
-    )
+    country = strip_quotes(trim_text(raw_country) if trim else raw_country)
+    gender = F.lower(trim_text(raw_gender) if trim else raw_gender)
+    rows = rows.select(country.alias("country"), gender.alias("gender"))
+    shares = category_share(rows, ["country"], "gender", target, ("male", "female"), name)
+    return shares.select("country", name, format_share("part", "total", label).alias("label"))
 
 
 def female_share_by_country(lines: DataFrame) -> DataFrame:
@@ -155,7 +147,7 @@ def male_share_by_country(lines: DataFrame) -> DataFrame:
 
 def tallest_by_country(lines: DataFrame) -> DataFrame:
     """Tallest athlete per country; any numeric height counts; ties go to the smallest name."""
-    rows = split_rows(lines).where(F.size("fields") >= 13)
+    rows = filter_min_fields(split_rows(lines), 13)
     cand = compute_once(
         rows.select(strip_quotes(field("fields", 7)).alias("country"), field("fields", 1).alias("name"), "fields"),
         max_height=parse_number(field("fields", 12)),
@@ -184,7 +176,7 @@ def mean_of_ages(ages: DataFrame) -> DataFrame:
 
 def athlete_bmi(lines: DataFrame) -> DataFrame:
     """BMI of every line with positive numeric height (cm) and weight (kg); repeats kept."""
-    rows = split_rows(lines).where(F.size("fields") >= 14)
+    rows = filter_min_fields(split_rows(lines), 14)
     h, w = positive_number(field("fields", 12)), positive_number(field("fields", 13))
     rows = compute_once(rows, bmi=bmi(h, w))
     return rows.where(F.col("bmi").isNotNull()).select(field("fields", 2).alias("name"), "bmi")

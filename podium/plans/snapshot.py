@@ -30,7 +30,7 @@ from podium.functions.text import (
     collapse_spaces,
     gender_reading,
     strip_quotes,
-    trim_control,
+    trim_text,
     trim_spaces,
 )
 from podium.functions.values import (
@@ -38,7 +38,7 @@ from podium.functions.values import (
     age_years,
     bmi,
     bmi_category,
-    parse_iso_date,
+    parse_date,
     positive_number,
 )
 from podium.operators.aggregates import count_by, gender_counts
@@ -60,7 +60,7 @@ def discipline_list(disciplines: Column | str) -> Column:
 
 def cleaned_athletes(athletes: DataFrame, as_of: str | None = GAMES_OPENING_DAY) -> DataFrame:
     """The snapshot with the cleaned columns every report reads."""
-    birth = parse_iso_date("birth_date")
+    birth = parse_date("birth_date")
     return athletes.select(
         "athlete_code",
         "name",
@@ -209,7 +209,7 @@ def country_nationality_mismatch(athletes: DataFrame) -> DataFrame:
     """Athletes per (country, nationality) pair whose two values differ ignoring case."""
 
     def clean(c: str) -> Column:
-        v = trim_control(strip_quotes(c))
+        v = trim_text(strip_quotes(c))
         return F.when(~v.isin("", "0"), v)
 
     rows = athletes.select(clean("country").alias("country"), clean("nationality").alias("nationality"))
@@ -224,7 +224,7 @@ def country_nationality_mismatch(athletes: DataFrame) -> DataFrame:
 def name_key(name: Column | str) -> Column:
     """A name folded for matching: no comma after the surname, single spaces, upper case."""
     n = F.col(name) if isinstance(name, str) else name
-    return F.upper(trim_control(collapse_spaces(trim_control(F.translate(n, ",", " ")))))
+    return F.upper(trim_text(collapse_spaces(trim_text(F.translate(n, ",", " ")))))
 
 
 def shared_names(athletes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from podium.functions.text import strip_bom
-from podium.sources.roster_lines import HEADER_FIELD, ROSTER_LAYOUT
+from podium.sources.roster_lines import HEADER_FIELD, ROSTER_LAYOUT, line_text, split_fields
 
 # All-text schema of a roster file, in field order.
 ROSTER_CSV_SCHEMA = StructType([StructField(name, StringType()) for name in ROSTER_LAYOUT])
@@ -32,6 +32,15 @@ def read_roster_text(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def scan_delimited(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the files at ``path`` cut at every comma (quotes not honoured) as ``fields``.
+
+    Trailing empty fields are dropped; header lines are kept, since a
+    generic delimited file has no header rule.
+    """
+    return read_roster_text(spark, path).select(split_fields(line_text("line")).alias("fields"))
+
+
 def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
     """Roster files at ``path`` read as CSV into the named text fields.
 

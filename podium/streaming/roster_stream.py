@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
 
+from podium.operators.filters import filter_min_fields
 from podium.operators.ranking import best_per_group
 from podium.plans import quality
 from podium.plans.roster_jobs import athlete_bmi
@@ -131,7 +132,7 @@ def run_until_caught_up(
 
 def athletes_per_country_stream(lines: DataFrame) -> tuple[DataFrame, str, list[str] | None]:
     """Running line count per country (plain split field 7, quotes removed)."""
-    rows = split_rows(lines).where(F.size("fields") >= 8)
+    rows = filter_min_fields(split_rows(lines), 8)
     country = strip_quotes(field("fields", 7)).alias("country")
     counts = rows.select(country).where(F.col("country") != "").groupBy("country").agg(
         F.count(F.lit(1)).alias("athletes")
@@ -141,7 +142,7 @@ def athletes_per_country_stream(lines: DataFrame) -> tuple[DataFrame, str, list[
 
 def tallest_by_country_stream(lines: DataFrame) -> tuple[DataFrame, str, list[str] | None]:
     """Running tallest line per country; ties to the smallest name, so order does not matter."""
-    rows = split_rows(lines).where(F.size("fields") >= 13)
+    rows = filter_min_fields(split_rows(lines), 13)
     cand = rows.select(
         strip_quotes(field("fields", 7)).alias("country"),
         field("fields", 1).alias("name"),
