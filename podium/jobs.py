@@ -10,7 +10,8 @@ Run with ``spark-submit -m``-style invocation, for example::
 a ``roster_lines`` Parquet table with ``--format parquet``) and writes one
 folder per job. ``quarantine`` splits roster lines into a quarantine table
 of failing lines with reasons and a clean table of athlete fields, and logs
-the count per reason.
+the count per reason. ``upsert-roster`` merges newly arrived roster line
+files into the current roster, one row per athlete code.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from podium.plans.report_text import run_roster_jobs
 from podium.session import build_session
 from podium.sinks.text import guard_output
 from podium.sources.text_files import read_roster_text
+from podium.streaming.roster_stream import run_stream_report
 
 log = logging.getLogger("podium.jobs")
 
@@ -64,6 +66,20 @@ def run_quarantine(
     return counts
 
 
+def upsert_roster(
+    spark: SparkSession, arrivals: str, work_dir: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """Merge every roster file not yet processed into the current roster and return it.
+
+    Files are taken from ``arrivals`` in batches; the stream checkpoint in
+    ``work_dir`` records which files were merged, so a rerun after a stop
+    merges no file twice and ends with the same table as one pass over all
+    lines. Within a batch and across batches, the line with the latest
+    ``loaded_at`` (larger ``line_id`` on a tie) wins for each code.
+    """
+    return run_stream_report(spark, "current_roster_stream", arrivals, work_dir, files_per_batch)
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="podium.jobs")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -78,10 +94,18 @@ def main(argv: list[str] | None = None) -> int:
     qua.add_argument("--format", choices=("text", "parquet"), default="text")
     qua.add_argument("--quarantine-out", required=True)
     qua.add_argument("--clean-out", required=True)
+    ups = sub.add_parser("upsert-roster", help="merge newly arrived roster files into the current roster")
+    ups.add_argument("--input", required=True, help="folder where roster_lines Parquet files arrive")
+    ups.add_argument("--work", required=True, help="folder for the checkpoint and current-roster versions")
+    ups.add_argument("--files-per-batch", type=int, default=None)
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO)
     spark = build_session("podium-" + args.command)
+    if args.command == "upsert-roster":
+        current = upsert_roster(spark, args.input, args.work, args.files_per_batch)
+        log.info("current roster holds %d athlete codes", current.count())
+        return 0
     lines = read_lines(spark, args.input, args.format)
     if args.command == "reports":
         out = run_roster_jobs(spark, lines, args.input, args.output_root, args.as_of, args.share_files)

@@ -99,3 +99,19 @@ def test_restart_neither_loses_nor_doubles(spark, table, tmp_path):
             again = run_stream_report(spark, "athletes_per_country_stream", str(source), work)
             assert _rows(again) == _rows(got)
     assert _rows(got) == _rows(rj.athletes_per_country(table))
+
+
+def test_upsert_roster_merges_each_file_once(spark, table, tmp_path):
+    from podium.jobs import upsert_roster
+
+    staged = str(tmp_path / "staged")
+    table.repartition(3).write.mode("overwrite").parquet(staged)
+    parts = sorted(p for p in os.listdir(staged) if p.endswith(".parquet"))
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    work = str(tmp_path / "work")
+    for part in parts:
+        os.link(os.path.join(staged, part), arrivals / part)
+        upsert_roster(spark, str(arrivals), work)
+    current = upsert_roster(spark, str(arrivals), work)
+    assert _rows(current) == _rows(quality.latest_athlete_lines(table))
