@@ -22,7 +22,7 @@ from podium.functions.text import trim_spaces
 from podium.functions.values import parse_date, parse_number, positive_number
 from podium.operators.once import compute_once
 from podium.operators.ranking import best_per_group
-from podium.sources.roster_lines import POSITION, csv_lines, csv_rows, field, first_csv_field, line_text
+from podium.sources.roster_lines import POSITION, csv_field_at, csv_lines, csv_rows, field, first_csv_field, line_text
 
 # Number of fields of a complete roster line.
 FULL_WIDTH = len(POSITION)
@@ -211,8 +211,8 @@ def conflicting_athlete_records(lines: DataFrame) -> DataFrame:
 def unknown_delegation_codes(lines: DataFrame, files: DataFrame, delegations: DataFrame) -> DataFrame:
     """Delegation codes seen in lines or the file manifest but missing from the delegation list."""
     line_codes = (
-        csv_rows(lines)
-        .select(trim_spaces(field("fields", POSITION["country_code"])).alias("delegation_code"))
+        csv_lines(lines)
+        .select(trim_spaces(csv_field_at("text", POSITION["country_code"])).alias("delegation_code"))
         .where(F.col("delegation_code").isNotNull() & (F.col("delegation_code") != ""))
         .groupBy("delegation_code")
         .agg(F.count(F.lit(1)).alias("lines"))

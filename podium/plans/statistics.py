@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from podium.functions.text import gender_reading, trim_spaces
 from podium.functions.values import GAMES_OPENING_DAY, positive_number
 from podium.plans.snapshot import _per_discipline, _with_country, cleaned_athletes
-from podium.sources.roster_lines import POSITION, csv_rows, field
+from podium.operators.once import compute_once
+from podium.sources.roster_lines import POSITION, csv_field_at, csv_lines
 
 # Sketch accuracy: relative rank error 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
@@ -57,10 +58,10 @@ def approx_height_quantiles_by_country(athletes: DataFrame) -> DataFrame:
 
 def approx_distinct_names_by_country(lines: DataFrame) -> DataFrame:
     """Lines and approximate distinct upper-cased names per delegation code (CSV field 6)."""
-    rows = csv_rows(lines).where(F.size("fields") >= POSITION["country_code"] + 1)
-    named = rows.select(
-        trim_spaces(field("fields", POSITION["country_code"])).alias("delegation"),
-        F.upper(trim_spaces(field("fields", POSITION["name"]))).alias("name"),
+    rows = compute_once(csv_lines(lines), code=csv_field_at("text", POSITION["country_code"]))
+    named = rows.where(F.col("code").isNotNull()).select(
+        trim_spaces("code").alias("delegation"),
+        F.upper(trim_spaces(csv_field_at("text", POSITION["name"]))).alias("name"),
     ).where((F.col("delegation") != "") & (F.col("name") != ""))
     return named.groupBy("delegation").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -121,6 +121,18 @@ def first_csv_field(text: Column | str) -> Column:
     return _unquote(raw)
 
 
+def csv_field_at(text: Column | str, position: int) -> Column:
+    """CSV field ``position`` (from 0) alone, null when the line has fewer fields.
+
+    Only the line's prefix up to that field is matched, so reports that
+    need one early field do not pay for cutting the whole line.
+    """
+    any_field = rf"(?:{_QUOTED}|{_UNCLOSED}|[^,]*+)"
+    pattern = rf"\A(?:{any_field},){{{position}}}({any_field})"
+    found = F.regexp_extract_all(_col(text), F.lit(pattern), 1)
+    return _unquote(F.get(found, F.lit(0)))
+
+
 def is_csv_header(text: Column | str) -> Column:
     """True when the first CSV field, without a leading U+FEFF, is ``code``."""
     return strip_bom(first_csv_field(text)) == HEADER_FIELD

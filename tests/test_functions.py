@@ -121,3 +121,14 @@ def test_csv_split_matches_lenient_csv_reader(spark, lines):
             if not ok:
                 # A quote that never closes takes the rest of the line.
                 assert fields == (lenient or [""]), text
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(LINE, min_size=1, max_size=30), st.integers(0, 5))
+def test_single_field_matches_full_split(spark, lines, position):
+    from podium.sources.roster_lines import csv_field_at
+
+    df = spark.createDataFrame([(t,) for t in lines], "v string")
+    got = df.select(csv_field_at("v", position), csv_fields("v")).collect()
+    for one, every in got:
+        assert one == (every[position] if position < len(every) else None)
