@@ -127,7 +127,7 @@ def csv_field_at(text: Column | str, position: int) -> Column:
     Only the line's prefix up to that field is matched, so reports that
     need one early field do not pay for cutting the whole line.
     """
-    any_field = rf"(?:{_QUOTED}|{_UNCLOSED}|[^,]*+)"
+    any_field = rf"(?:{_QUOTED}|{_UNCLOSED}|[^,\"][^,]*+|)"
     pattern = rf"\A(?:{any_field},){{{position}}}({any_field})"
     found = F.regexp_extract_all(_col(text), F.lit(pattern), 1)
     return _unquote(F.get(found, F.lit(0)))
