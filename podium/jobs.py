@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.values import GAMES_OPENING_DAY
 from podium.plans import quality
-from podium.plans.report_text import run_roster_jobs
+from podium.plans.roster_runner import run_roster_jobs
 from podium.session import build_session
 from podium.sinks.text import guard_output
 from podium.sources.text_files import read_roster_text

@@ -1,4 +1,4 @@
-"""The text lines each roster job writes, and the job runner that writes them.
+"""The text lines each roster job writes.
 
 Line formats (``<TAB>`` is a tab; numbers print as the shortest decimal
 that reads back to the same 32-bit float, always with a point):
@@ -26,20 +26,13 @@ they are.
 
 from __future__ import annotations
 
-import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.formatting import float_text, format_record
 from podium.functions.values import GAMES_OPENING_DAY
 from podium.plans import roster_jobs as rj
-from podium.sinks.text import (
-    guard_output,
-    key_value_lines,
-    materialize_stage,
-    write_lines,
-    write_partitioned,
-)
+from podium.sinks.text import key_value_lines, write_lines
 from podium.sources.text_files import read_key_value
 
 # Fixed labels of the single-value reports.
@@ -127,72 +120,6 @@ def all_reports_text(lines: DataFrame, as_of: str | None = GAMES_OPENING_DAY) ->
     return result
 
 
-def run_roster_jobs(
-    spark: SparkSession,
-    lines: DataFrame,
-    input_path: str,
-    output_root: str,
-    as_of: str | None = GAMES_OPENING_DAY,
-    share_files: int = 1,
-) -> dict[str, str]:
-    """Write every roster job's report to ``output_root/<job>``; returns the folders.
-
-    ``mean_age`` and ``mean_bmi`` read the per-athlete stages written by
-    ``athlete_ages`` and ``athlete_bmi``, and only once those stages are
-    complete; a complete stage left by an earlier, stopped run is reused.
-    The gender-share reports are spread over ``share_files`` files by
-    country. No output folder may overlap the input.
-    """
-    out = {job: os.path.join(output_root, job) for job in JOB_NAMES}
-    for path in (output_root, *out.values()):
-        guard_output(path, input_path)
-    texts = job_lines(lines, as_of)
-    simple = (
-        "athletes_per_country",
-        "min_height",
-        "max_weight",
-        "youngest_birth_date",
-        "mean_height",
-        "tallest_by_country",
-    )
-    for job in simple:
-        write_lines(texts[job], out[job], (input_path,))
-    for job, name, pct in (
-        ("female_share_by_country", "female_share_by_country", "label"),
-        ("male_share_by_country", "male_share_by_country", "label"),
-    ):
-        share = getattr(rj, name)(lines)
-        write_partitioned(share, out[job], "country", pct, share_files, (input_path,))
-
-    materialize_stage(
-        spark, rj.athlete_ages(lines, as_of), out["athlete_ages"], "name", "age", "name", (input_path,)
-    )
-    ages = read_key_value(spark, out["athlete_ages"]).select(F.col("value").alias("age"))
-    write_lines(
-        key_value_lines(rj.mean_of_ages(ages), F.lit(MEAN_AGE_LABEL), float_text("mean_age")),
-        out["mean_age"],
-        (input_path,),
-    )
-
-    bmis = rj.athlete_bmi(lines)
-    materialize_stage(
-        spark,
-        bmis,
-        out["athlete_bmi"],
-        F.concat(F.col("name"), F.lit(BMI_NAME_SUFFIX)),
-        float_text("bmi"),
-        None,
-        (input_path,),
-    )
-    stage = read_key_value(spark, out["athlete_bmi"]).select(F.col("value").alias("bmi"))
-    write_lines(
-        key_value_lines(rj.mean_of_bmis(stage), F.lit(MEAN_BMI_LABEL), float_text("mean_bmi")),
-        out["mean_bmi"],
-        (input_path,),
-    )
-    return out
-
-
 def key_value_roundtrip(
     spark: SparkSession, lines: DataFrame, folder: str, as_of: str | None = GAMES_OPENING_DAY
 ) -> DataFrame:

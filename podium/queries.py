@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.values import GAMES_OPENING_DAY
-from podium.plans import quality, report_text, roster_jobs, snapshot, statistics
+from podium.plans import quality, report_text, roster_jobs, shared_pass, snapshot, statistics
 from podium.session import new_work_dir
 from podium.streaming import roster_stream
 from podium.sources.tables import (
@@ -234,7 +234,7 @@ def gender_value_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_reports_text(spark: SparkSession, tables_dir: str, as_of: str = GAMES_OPENING_DAY) -> DataFrame:
     """Every report line the ten roster jobs write, tagged with the job."""
-    return report_text.all_reports_text(_lines(spark, tables_dir), as_of)
+    return shared_pass.all_reports_text(_lines(spark, tables_dir), as_of)
 
 
 def key_value_roundtrip(spark: SparkSession, tables_dir: str, as_of: str = GAMES_OPENING_DAY) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from podium.jobs import run_quarantine
 from podium.plans import roster_jobs as rj
-from podium.plans.report_text import JOB_NAMES, all_reports_text, key_value_roundtrip, run_roster_jobs
+from podium.plans.report_text import JOB_NAMES, all_reports_text, key_value_roundtrip
+from podium.plans.roster_runner import run_roster_jobs
 from podium.sinks.text import (
     OverlappingPathError,
     guard_output,
