@@ -98,8 +98,7 @@ def report_records(lines: DataFrame, as_of: str | None = GAMES_OPENING_DAY) -> D
         _record("mean_age", birth.isNotNull(), num=age_years(birth, as_of)),
         _record("mean_bmi", (n >= 14) & positive, num=bmi(h, w)),
     )
-    kept = F.filter(records, lambda r: F.coalesce(r["ok"], F.lit(False)))
-    return rows.select(F.inline(kept)).drop("ok")
+    return rows.select(F.inline(records)).where(F.col("ok")).drop("ok")
 
 
 def report_summaries(lines: DataFrame, as_of: str | None = GAMES_OPENING_DAY) -> DataFrame:
