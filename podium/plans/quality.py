@@ -22,7 +22,15 @@ from podium.functions.text import trim_spaces
 from podium.functions.values import parse_date, parse_number, positive_number
 from podium.operators.once import compute_once
 from podium.operators.ranking import best_per_group
-from podium.sources.roster_lines import POSITION, csv_field_at, csv_lines, csv_rows, field, first_csv_field, line_text
+from podium.sources.roster_lines import (
+    POSITION,
+    csv_field_at,
+    csv_lines,
+    csv_rows,
+    csv_value,
+    first_csv_field,
+    line_text,
+)
 
 # Number of fields of a complete roster line.
 FULL_WIDTH = len(POSITION)
@@ -53,10 +61,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("blank"), "blank")
         .when(~F.col("closed"), "unclosed_quote")
         .when(F.size(f) < FULL_WIDTH, "short")
-        .when(~field(f, POSITION["code"]).rlike(_DIGITS), "bad_code")
-        .when(_bad_measure(field(f, POSITION["height"])), "bad_height")
-        .when(_bad_measure(field(f, POSITION["weight"])), "bad_weight")
-        .when(parse_date(field(f, POSITION["birth_date"])).isNull(), "bad_birth_date")
+        .when(~csv_value(f, POSITION["code"]).rlike(_DIGITS), "bad_code")
+        .when(_bad_measure(csv_value(f, POSITION["height"])), "bad_height")
+        .when(_bad_measure(csv_value(f, POSITION["weight"])), "bad_weight")
+        .when(parse_date(csv_value(f, POSITION["birth_date"])).isNull(), "bad_birth_date")
     )
     return compute_once(rows, reason=reason)
 
@@ -75,7 +83,7 @@ def clean_athlete_lines(lines: DataFrame) -> DataFrame:
     rows = classify_lines(lines).where(F.col("reason").isNull())
     f = F.col("fields")
     return rows.select(
-        "line_id", "file_name", "line_no", *[field(f, i).alias(name) for name, i in POSITION.items()]
+        "line_id", "file_name", "line_no", *[csv_value(f, i).alias(name) for name, i in POSITION.items()]
     )
 
 
@@ -182,14 +190,14 @@ def duplicate_lines(lines: DataFrame) -> DataFrame:
 def conflicting_athlete_records(lines: DataFrame) -> DataFrame:
     """Athlete codes whose complete lines disagree on height or weight."""
     rows = csv_rows(lines).where(F.size("fields") >= FULL_WIDTH)
-    code = field("fields", POSITION["code"])
-    h_text = trim_spaces(field("fields", POSITION["height"]))
-    w_text = trim_spaces(field("fields", POSITION["weight"]))
+    code = csv_value("fields", POSITION["code"])
+    h_text = trim_spaces(csv_value("fields", POSITION["height"]))
+    w_text = trim_spaces(csv_value("fields", POSITION["weight"]))
     measured = rows.where(code.rlike(_DIGITS)).select(
         code.try_cast("long").alias("code"),
         h_text.alias("h_text"),
         w_text.alias("w_text"),
-        positive_number(field("fields", POSITION["height"])).alias("h"),
+        positive_number(csv_value("fields", POSITION["height"])).alias("h"),
     )
     # Distinct pairs per code are counted from a per-(code, pair) pre-aggregate,
     # so no code's pairs are ever gathered in one place.

@@ -42,6 +42,7 @@ from podium.operators.ranking import best_per_group
 from podium.sources.roster_lines import (
     POSITION,
     csv_rows,
+    csv_value,
     field,
     last_field,
     split_rows,
@@ -76,7 +77,7 @@ def parse_roster_csv(lines: DataFrame) -> DataFrame:
     """
     rows = csv_rows(lines, "line_id").where(~F.col("blank") & F.col("closed"))
     f = F.col("fields")
-    cols = [field(f, POSITION[c]).alias(c) for c in _CSV_COLUMNS]
+    cols = [csv_value(f, POSITION[c]).alias(c) for c in _CSV_COLUMNS]
     return rows.select("line_id", F.size(f).cast("int").alias("n_fields"), *cols)
 
 

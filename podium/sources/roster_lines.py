@@ -148,20 +148,26 @@ def split_rows(lines: DataFrame, *keep: str) -> DataFrame:
     return rows.where(~(strip_bom(F.get(F.col("fields"), F.lit(0))) == HEADER_FIELD))
 
 
+def csv_value(fields: Column | str, position: int) -> Column:
+    """Field ``position`` (from 0) of raw CSV fields with its enclosing quotes removed.
+
+    Fields are unquoted one at a time, when read, rather than all at once
+    through a higher-order function, which Spark would evaluate outside
+    generated code.
+    """
+    return _unquote(F.get(_col(fields), F.lit(position)))
+
+
 def csv_rows(lines: DataFrame, *keep: str) -> DataFrame:
-    """Lines cut as CSV: ``text``, ``fields``, and ``closed`` and ``blank`` flags.
+    """Lines cut as CSV: ``text``, raw ``fields`` (read them with ``csv_value``), and
+    ``closed`` and ``blank`` flags.
 
     Header lines are left out; blank lines and lines with an unclosed quote
     are kept so that callers can decide what to do with them.
     """
-    rows = compute_once(lines.select(*keep, line_text("line").alias("text")), raw=raw_csv_fields("text"))
-    rows = compute_once(
-        rows.select(*keep, "text", "raw"),
-        fields=F.transform("raw", _unquote),
-        closed=~ends_unclosed("raw"),
-        blank=is_blank_line("text"),
-    ).drop("raw")
-    return rows.where(~(strip_bom(F.get(F.col("fields"), F.lit(0))) == HEADER_FIELD))
+    rows = compute_once(lines.select(*keep, line_text("line").alias("text")), fields=raw_csv_fields("text"))
+    rows = compute_once(rows, closed=~ends_unclosed("fields"), blank=is_blank_line("text"))
+    return rows.where(~(strip_bom(csv_value("fields", 0)) == HEADER_FIELD))
 
 
 def csv_lines(lines: DataFrame, *keep: str) -> DataFrame:
