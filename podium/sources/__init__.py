@@ -1 +1,2 @@
-"""sources"""
+"""Reading roster data: Parquet tables, roster text and CSV files, key/value
+text, and cutting raw lines into fields."""

@@ -1 +1 @@
-"""streaming"""
+"""Streaming versions of the roster reports with checkpointed state."""

@@ -163,8 +163,10 @@ def hourly_load_counts_stream(lines: DataFrame) -> tuple[DataFrame, str, list[st
     """Running lines per loading hour (UTC) and delegation folder of the file name."""
     delegation = F.regexp_extract("file_name", r"incoming/([^/]*)/", 1)
     has = F.col("file_name").rlike(r"incoming/[^/]*/")
+    # Whole hours since the epoch, so the hour is the UTC hour in any session time zone.
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("loaded_at") / 3600) * 3600)
     counts = lines.groupBy(
-        F.date_trunc("hour", "loaded_at").alias("hour_start"),
+        hour.alias("hour_start"),
         F.when(has, delegation).alias("delegation"),
     ).agg(F.count(F.lit(1)).alias("lines"))
     return counts, "update", ["hour_start", "delegation"]

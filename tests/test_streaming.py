@@ -46,7 +46,7 @@ def _expected(name, table):
     if name == "hourly_load_counts_stream":
         delegation = F.regexp_extract("file_name", r"incoming/([^/]*)/", 1)
         return table.groupBy(
-            F.date_trunc("hour", "loaded_at").alias("hour_start"),
+            F.timestamp_seconds(F.floor(F.unix_seconds("loaded_at") / 3600) * 3600).alias("hour_start"),
             F.when(F.col("file_name").rlike(r"incoming/[^/]*/"), delegation).alias("delegation"),
         ).agg(F.count("*").alias("lines"))
     raise KeyError(name)
