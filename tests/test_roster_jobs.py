@@ -9,6 +9,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from podium.plans import roster_jobs as rj
 from podium.plans.report_text import all_reports_text
@@ -205,3 +208,47 @@ def test_results_do_not_depend_on_partitioning(spark, golden):
     assert rows(rj.athletes_per_country(spread)) == rows(rj.athletes_per_country(golden))
     assert rows(rj.tallest_by_country(spread)) == rows(rj.tallest_by_country(golden))
     assert rows(rj.mean_bmi(spread))[0][0] == pytest.approx(rows(rj.mean_bmi(golden))[0][0])
+
+
+def test_shares_add_to_100_without_padding(spark, sf001):
+    from podium.sources.tables import read_table
+
+    table = read_table(spark, sf001, "roster_lines")
+    # Remove padding from the gender and nationality fields so both reports read the same values.
+    from pyspark.sql import functions as F
+
+    parts = F.split(F.col("line"), ",")
+    unpadded = table.select(
+        "line_id",
+        F.when(
+            F.size(parts) >= 10,
+            F.array_join(
+                F.transform(parts, lambda x, i: F.when(i.isin(4, 9), F.btrim(x, F.lit(" \t"))).otherwise(x)), ","
+            ),
+        ).otherwise(F.col("line")).alias("line"),
+    )
+    female = {r.country: r.female_pct for r in rj.female_share_by_country(unpadded).collect()}
+    male = {r.country: r.male_pct for r in rj.male_share_by_country(unpadded).collect()}
+    assert female.keys() == male.keys()
+    for country, pct in female.items():
+        if pct is not None:
+            assert pct + male[country] == pytest.approx(100.0)
+
+
+ROSTER_LINE = st.lists(
+    st.sampled_from(["", "0", "Brazil", '"Japan"', " Male", "female", "180", "0", "72kg", "2001-02-03", "x"]),
+    min_size=0,
+    max_size=18,
+).map(",".join)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(ROSTER_LINE, min_size=1, max_size=40), st.integers(1, 5))
+def test_reports_ignore_order_and_partitioning(spark, texts, parts):
+    df = lines_df(spark, texts)
+    spread = df.orderBy(F.rand(parts)).repartition(parts)
+    for job in (rj.athletes_per_country, rj.female_share_by_country, rj.male_share_by_country,
+                rj.tallest_by_country, rj.youngest_birth_date, rj.min_height):
+        assert rows(job(spread)) == rows(job(df))
+    a, b = rows(rj.mean_height(spread)), rows(rj.mean_height(df))
+    assert len(a) == len(b) and all(x[0] == pytest.approx(y[0]) for x, y in zip(a, b))

@@ -164,3 +164,12 @@ def test_quarantine_job(spark, sf0001, tmp_path):
     assert sum(counts.values()) == quarantined
     clean = spark.read.parquet(c_out)
     assert clean.count() + quarantined == rj.split_roster_lines(table).count()
+
+
+def test_command_line_reports(spark, roster_text_dir, tmp_path):
+    from podium.jobs import main
+
+    out = str(tmp_path / "cli")
+    assert main(["reports", "--input", roster_text_dir, "--output-root", out, "--as-of", AS_OF, "--share-files", "2"]) == 0
+    assert sorted(os.listdir(out)) == sorted(JOB_NAMES)
+    assert _lines_of(spark, os.path.join(out, "min_height"))[0].startswith("min height: \t")
