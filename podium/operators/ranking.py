@@ -91,5 +91,10 @@ def top_per_group(df: DataFrame, keys: Sequence[str], by: str, tie_break: str) -
 
 
 def sort_by_key(df: DataFrame, key: str) -> DataFrame:
-    """Order rows by key (byte order of the text), keeping duplicates; used when writing."""
-    return df.orderBy(F.col(key).asc())
+    """Order rows by key (byte order of the text), keeping duplicates; used when writing.
+
+    Rows with equal keys are further ordered by their position in the input,
+    which gives the range partitioner distinct sort values to split on: a key
+    held by a third of all rows is spread over many tasks instead of one.
+    """
+    return df.orderBy(F.col(key).asc(), F.monotonically_increasing_id())

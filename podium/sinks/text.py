@@ -15,6 +15,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.operators.ranking import sort_by_key
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -114,5 +116,5 @@ def materialize_stage(
     if is_complete(spark, path):
         return path
     if sort_by is not None:
-        df = df.orderBy(sort_by)
+        df = sort_by_key(df, sort_by)
     return write_key_value(df, path, key, value, inputs)

@@ -173,3 +173,23 @@ def test_command_line_reports(spark, roster_text_dir, tmp_path):
     assert main(["reports", "--input", roster_text_dir, "--output-root", out, "--as-of", AS_OF, "--share-files", "2"]) == 0
     assert sorted(os.listdir(out)) == sorted(JOB_NAMES)
     assert _lines_of(spark, os.path.join(out, "min_height"))[0].startswith("min height: \t")
+
+
+def test_sorted_stage_splits_a_hot_name(spark, tmp_path):
+    from podium.operators.ranking import sort_by_key
+
+    # Made-up stage: one empty name holds most rows.
+    rows = [("", i % 90) for i in range(3000)] + [(f"N{i:03d}", i) for i in range(300)]
+    df = spark.createDataFrame(rows, "name string, age long").repartition(6)
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    # Small test data would otherwise be merged into one partition after the shuffle.
+    spark.conf.set(key, "false")
+    try:
+        ordered = sort_by_key(df, "name")
+        sizes = [n for n in ordered.rdd.glom().map(len).collect() if n]
+        names = [r.name for r in ordered.collect()]
+    finally:
+        spark.conf.set(key, before)
+    assert max(sizes) < 3000
+    assert names == sorted(names)
