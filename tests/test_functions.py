@@ -112,15 +112,15 @@ def test_csv_split_matches_lenient_csv_reader(spark, lines):
     got = run(spark, lines, csv_fields)
     closed = run(spark, lines, has_closed_quotes)
     for text, fields, ok in zip(lines, got, closed):
+        # Fields always equal the lenient reader's; an empty line is one empty field.
+        assert fields == (next(csv.reader([text])) or [""]), text
         try:
-            strict = next(csv.reader([text], strict=True))
+            next(csv.reader([text], strict=True))
             assert ok, text
-            assert fields == (strict or [""]), text
-        except csv.Error:
-            lenient = next(csv.reader([text]))
-            if not ok:
-                # A quote that never closes takes the rest of the line.
-                assert fields == (lenient or [""]), text
+        except csv.Error as err:
+            # The strict reader names only the first problem of a line.
+            if "unexpected end of data" in str(err):
+                assert not ok, text
 
 
 @settings(max_examples=30, deadline=None)
