@@ -242,3 +242,27 @@ def unknown_delegation_codes(lines: DataFrame, files: DataFrame, delegations: Da
         )
     )
 
+
+
+def athletes_per_country_csv(lines: DataFrame) -> DataFrame:
+    """Lines per country with quoted commas honoured (CSV field 7, untrimmed).
+
+    Unlike the plain-split head count, a quoted ``"SURNAME, Given"`` does
+    not move the line to a wrong country. Header and blank lines, lines
+    with fewer than 8 CSV fields and empty countries are left out.
+    """
+    rows = compute_once(csv_lines(lines), country=csv_field_at("text", POSITION["country"]))
+    counted = rows.where(~F.col("blank") & F.col("country").isNotNull() & (F.col("country") != ""))
+    return counted.groupBy("country").agg(F.count(F.lit(1)).alias("athletes"))
+
+
+def current_athletes_per_country(lines: DataFrame) -> DataFrame:
+    """Athletes per country on the current roster: one latest line per athlete code.
+
+    Re-deliveries and corrections of the same athlete count once, under the
+    country of the athlete's current line (CSV field 7, untrimmed).
+    """
+    current = latest_athlete_lines(lines)
+    countries = current.select(csv_field_at("line", POSITION["country"]).alias("country"))
+    counted = countries.where(F.col("country").isNotNull() & (F.col("country") != ""))
+    return counted.groupBy("country").agg(F.count(F.lit(1)).alias("athletes"))

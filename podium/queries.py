@@ -316,3 +316,13 @@ def current_roster_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_athlete_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roster lines that pass every quarantine check, as named athlete fields."""
     return quality.clean_athlete_lines(_lines(spark, tables_dir))
+
+
+def athletes_per_country_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster lines per country with quoted commas honoured."""
+    return quality.athletes_per_country_csv(_lines(spark, tables_dir))
+
+
+def current_athletes_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Athletes per country on the current roster, one line per athlete code."""
+    return quality.current_athletes_per_country(_lines(spark, tables_dir))
