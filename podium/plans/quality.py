@@ -266,3 +266,35 @@ def current_athletes_per_country(lines: DataFrame) -> DataFrame:
     countries = current.select(csv_field_at("line", POSITION["country"]).alias("country"))
     counted = countries.where(F.col("country").isNotNull() & (F.col("country") != ""))
     return counted.groupBy("country").agg(F.count(F.lit(1)).alias("athletes"))
+
+
+def reloaded_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Lines loaded more than once (same file and line number), with the reload delay.
+
+    One row per (file_name, line_no) loaded at least twice: loads, first and
+    last ``loaded_at``, the file's announced ``delivered_at`` (null when the
+    file was not announced) and ``delay_hours`` from delivery to the last
+    load. Loads are counted per line before the manifest is joined, so the
+    join sees one row per reloaded line and one per file.
+    """
+    per_line = (
+        lines.groupBy("file_name", "line_no")
+        .agg(
+            F.count(F.lit(1)).alias("loads"),
+            F.min("loaded_at").alias("first_loaded_at"),
+            F.max("loaded_at").alias("last_loaded_at"),
+        )
+        .where(F.col("loads") >= 2)
+    )
+    manifest = files.select("file_name", "delivered_at")
+    joined = per_line.join(manifest, "file_name", "left")
+    delay = (F.unix_micros("last_loaded_at") - F.unix_micros("delivered_at")) / 3.6e9
+    return joined.select(
+        "file_name",
+        "line_no",
+        "loads",
+        "first_loaded_at",
+        "last_loaded_at",
+        "delivered_at",
+        delay.alias("delay_hours"),
+    )

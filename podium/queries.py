@@ -326,3 +326,8 @@ def athletes_per_country_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_athletes_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Athletes per country on the current roster, one line per athlete code."""
     return quality.current_athletes_per_country(_lines(spark, tables_dir))
+
+
+def reloaded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster lines loaded more than once, with the delay since the file's delivery."""
+    return quality.reloaded_lines(_lines(spark, tables_dir), _files(spark, tables_dir))
