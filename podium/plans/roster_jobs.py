@@ -35,7 +35,7 @@ from podium.functions.values import (
     positive_number,
 )
 from podium.operators.aggregates import category_share, count_by, global_max, global_mean, global_min
-from podium.operators.filters import filter_min_fields
+from podium.operators.filters import filter_min_fields, filter_present, filter_range
 from podium.operators.once import compute_once
 from podium.operators.projection import project_fields, project_last_field
 from podium.operators.ranking import best_per_group
@@ -85,7 +85,7 @@ def athletes_per_country(lines: DataFrame) -> DataFrame:
     """Lines per country (field 7 without quotes, untrimmed); repeats all count."""
     rows = filter_min_fields(split_rows(lines), 8)
     country = strip_quotes(field("fields", 7)).alias("country")
-    return count_by(rows.select(country).where(F.col("country") != ""), "country", name="athletes")
+    return count_by(filter_present(rows.select(country), "country"), "country", name="athletes")
 
 
 def _heights(lines: DataFrame) -> DataFrame:
@@ -95,8 +95,8 @@ def _heights(lines: DataFrame) -> DataFrame:
 
 def min_height(lines: DataFrame) -> DataFrame:
     """Smallest numeric height strictly between 0 and 500 cm; no row if none."""
-    h = F.col("h")
-    return global_min(_heights(lines).where((h > 0) & (h < MIN_HEIGHT_CEILING)), "h", "min_height")
+    plausible = filter_range(_heights(lines), ["h"], above=0.0, below=MIN_HEIGHT_CEILING)
+    return global_min(plausible, "h", "min_height")
 
 
 def max_weight(lines: DataFrame) -> DataFrame:
@@ -118,13 +118,13 @@ def youngest_birth_date(lines: DataFrame) -> DataFrame:
 
 def mean_height(lines: DataFrame) -> DataFrame:
     """Mean of positive numeric heights, no upper bound; no row if none."""
-    return global_mean(_heights(lines).where(F.col("h") > 0), "h", "mean_height")
+    return global_mean(filter_range(_heights(lines), ["h"], above=0.0), "h", "mean_height")
 
 
 def _gender_share(lines: DataFrame, target: str, trim: bool, name: str, label: str) -> DataFrame:
     rows = filter_min_fields(split_rows(lines), 10)
     raw_country, raw_gender = field("fields", 9), field("fields", 4)
-    rows = rows.where(~raw_country.isin("", "0") & (raw_gender != ""))
+    rows = filter_present(filter_present(rows, raw_country, ["0"]), raw_gender)
     country = strip_quotes(trim_text(raw_country) if trim else raw_country)
     gender = F.lower(trim_text(raw_gender) if trim else raw_gender)
     rows = rows.select(country.alias("country"), gender.alias("gender"))

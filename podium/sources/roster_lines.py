@@ -60,9 +60,14 @@ def split_fields(text: Column | str) -> Column:
     return F.split(F.rtrim(_col(text), F.lit(",")), ",")
 
 
+def is_header_field(first: Column | str) -> Column:
+    """True when a line's first field, without a leading U+FEFF, is ``code``."""
+    return strip_bom(_col(first)) == HEADER_FIELD
+
+
 def is_split_header(text: Column | str) -> Column:
     """True when the text before the first comma, without a leading U+FEFF, is ``code``."""
-    return strip_bom(F.substring_index(_col(text), ",", 1)) == HEADER_FIELD
+    return is_header_field(F.substring_index(_col(text), ",", 1))
 
 
 def field(fields: Column | str, position: int | Column) -> Column:
@@ -135,7 +140,7 @@ def csv_field_at(text: Column | str, position: int) -> Column:
 
 def is_csv_header(text: Column | str) -> Column:
     """True when the first CSV field, without a leading U+FEFF, is ``code``."""
-    return strip_bom(first_csv_field(text)) == HEADER_FIELD
+    return is_header_field(first_csv_field(text))
 
 
 def split_rows(lines: DataFrame, *keep: str) -> DataFrame:
@@ -145,7 +150,7 @@ def split_rows(lines: DataFrame, *keep: str) -> DataFrame:
     is the text before the first comma.
     """
     rows = compute_once(lines.select(*keep, line_text("line").alias("text")), fields=split_fields("text"))
-    return rows.where(~(strip_bom(F.get(F.col("fields"), F.lit(0))) == HEADER_FIELD))
+    return rows.where(~is_header_field(F.get(F.col("fields"), F.lit(0))))
 
 
 def csv_value(fields: Column | str, position: int) -> Column:
@@ -167,7 +172,7 @@ def csv_rows(lines: DataFrame, *keep: str) -> DataFrame:
     """
     rows = compute_once(lines.select(*keep, line_text("line").alias("text")), fields=raw_csv_fields("text"))
     rows = compute_once(rows, closed=~ends_unclosed("fields"), blank=is_blank_line("text"))
-    return rows.where(~(strip_bom(csv_value("fields", 0)) == HEADER_FIELD))
+    return rows.where(~is_header_field(csv_value("fields", 0)))
 
 
 def csv_lines(lines: DataFrame, *keep: str) -> DataFrame:
@@ -181,4 +186,4 @@ def csv_lines(lines: DataFrame, *keep: str) -> DataFrame:
         first=first_csv_field("text"),
         blank=is_blank_line("text"),
     )
-    return rows.where(~(strip_bom(F.col("first")) == HEADER_FIELD)).drop("first")
+    return rows.where(~is_header_field("first")).drop("first")

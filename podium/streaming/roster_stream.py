@@ -29,9 +29,9 @@ from podium.operators.ranking import best_per_group
 from podium.plans import quality
 from podium.plans.roster_jobs import athlete_bmi
 from podium.sinks.text import SUCCESS_MARKER
-from podium.functions.text import is_blank_line, strip_bom, strip_quotes
+from podium.functions.text import is_blank_line, strip_quotes
 from podium.functions.values import parse_number
-from podium.sources.roster_lines import field, first_csv_field, line_text, split_rows
+from podium.sources.roster_lines import field, is_csv_header, line_text, split_rows
 
 _VERSION_DIGITS = 20
 
@@ -238,7 +238,7 @@ def lines_per_file_stream(lines: DataFrame) -> tuple[DataFrame, str, list[str] |
         "file_name",
         "line_no",
         "loaded_at",
-        (strip_bom(first_csv_field(text)) == "code").alias("is_header"),
+        is_csv_header(text).alias("is_header"),
         is_blank_line(text).alias("is_blank"),
     )
     counts = flagged.groupBy("file_name").applyInPandasWithState(
