@@ -181,43 +181,97 @@ _FILE_STATE = (
     "lines long, header_lines long, blank_lines long, "
     "first_loaded_at timestamp, last_loaded_at timestamp, seen binary"
 )
+_FILE_PARTIAL = "file_name string, " + _FILE_STATE
 _FILE_OUT = (
     "file_name string, lines long, distinct_lines long, header_lines long, blank_lines long, "
     "first_loaded_at timestamp, last_loaded_at timestamp"
 )
 
 
+def _or_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Union of two packed bitmaps of possibly different lengths."""
+    if len(a) < len(b):
+        a, b = b, a
+    out = a.copy()
+    out[: len(b)] |= b
+    return out
+
+
+def _bitmap(numbers: np.ndarray) -> np.ndarray:
+    """Packed bitmap with the bit of every non-negative line number set."""
+    numbers = numbers[numbers >= 0]
+    if not len(numbers):
+        return np.zeros(0, dtype=np.uint8)
+    bits = np.zeros(int(numbers.max()) + 1, dtype=np.uint8)
+    bits[numbers] = 1
+    return np.packbits(bits)
+
+
+def _combine_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side combine: one partial row per file and input partition.
+
+    Counts are summed, load times reduced to first and last, and the line
+    numbers seen kept as a packed bitmap, so the shuffle to the stateful
+    step carries one small row per file and task however many lines a file
+    has in the batch.
+    """
+    acc: dict[str, list] = {}
+    for pdf in batches:
+        for name, g in pdf.groupby("file_name", sort=False):
+            numbers = g["line_no"].dropna().astype(np.int64).to_numpy()
+            part = [
+                len(g),
+                int(g["is_header"].sum()),
+                int(g["is_blank"].sum()),
+                g["loaded_at"].min(),
+                g["loaded_at"].max(),
+                _bitmap(numbers),
+            ]
+            if name in acc:
+                prev = acc[name]
+                part = [
+                    prev[0] + part[0],
+                    prev[1] + part[1],
+                    prev[2] + part[2],
+                    min(prev[3], part[3]),
+                    max(prev[4], part[4]),
+                    _or_bits(prev[5], part[5]),
+                ]
+            acc[name] = part
+    if acc:
+        yield pd.DataFrame(
+            [(name, *vals[:5], vals[5].tobytes()) for name, vals in acc.items()],
+            columns=["file_name", "lines", "header_lines", "blank_lines",
+                     "first_loaded_at", "last_loaded_at", "seen"],
+        )
+
+
 def _count_file_lines(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Per-file running counts; line numbers seen are kept as a bitmap, so state stays small."""
+    """Per-file running counts from the partial rows; the state holds one bitmap per file."""
     if state.exists:
         lines, headers, blanks, first, last, seen = state.get
-        bits = np.unpackbits(np.frombuffer(bytes(seen), dtype=np.uint8))
+        bits = np.frombuffer(bytes(seen), dtype=np.uint8)
     else:
         lines = headers = blanks = 0
         first = last = None
         bits = np.zeros(0, dtype=np.uint8)
     for pdf in batches:
-        lines += len(pdf)
-        headers += int(pdf["is_header"].sum())
-        blanks += int(pdf["is_blank"].sum())
-        lo, hi = pdf["loaded_at"].min(), pdf["loaded_at"].max()
+        lines += int(pdf["lines"].sum())
+        headers += int(pdf["header_lines"].sum())
+        blanks += int(pdf["blank_lines"].sum())
+        lo, hi = pdf["first_loaded_at"].min(), pdf["last_loaded_at"].max()
         first = lo if first is None or lo < first else first
         last = hi if last is None or hi > last else last
-        numbers = pdf["line_no"].dropna().astype(np.int64).to_numpy()
-        numbers = numbers[numbers >= 0]
-        if len(numbers):
-            need = int(numbers.max()) + 1
-            if need > len(bits):
-                bits = np.concatenate([bits, np.zeros(need - len(bits), dtype=np.uint8)])
-            bits[numbers] = 1
-    state.update((lines, headers, blanks, first, last, np.packbits(bits).tobytes()))
+        for seen_part in pdf["seen"]:
+            bits = _or_bits(bits, np.frombuffer(bytes(seen_part), dtype=np.uint8))
+    state.update((lines, headers, blanks, first, last, bits.tobytes()))
     yield pd.DataFrame(
         {
             "file_name": [key[0]],
             "lines": [lines],
-            "distinct_lines": [int(bits.sum())],
+            "distinct_lines": [int(np.unpackbits(bits).sum())],
             "header_lines": [headers],
             "blank_lines": [blanks],
             "first_loaded_at": [first],
@@ -230,8 +284,10 @@ def lines_per_file_stream(lines: DataFrame) -> tuple[DataFrame, str, list[str] |
     """Running received, distinct, header and blank line counts and load times per file.
 
     Distinct line numbers need to remember which numbers each file has
-    already shown; a per-file bitmap does that in one bit per line number,
-    and only files touched by a batch are updated.
+    already shown; a per-file bitmap does that in one bit per line number.
+    Each input partition first combines its lines into one partial row per
+    file (a stateless step), and the stateful step merges partials, so a
+    file with many lines in one batch is not gathered row by row in one task.
     """
     text = line_text("line")
     flagged = lines.select(
@@ -241,7 +297,8 @@ def lines_per_file_stream(lines: DataFrame) -> tuple[DataFrame, str, list[str] |
         is_csv_header(text).alias("is_header"),
         is_blank_line(text).alias("is_blank"),
     )
-    counts = flagged.groupBy("file_name").applyInPandasWithState(
+    partials = flagged.mapInPandas(_combine_in_partition, _FILE_PARTIAL)
+    counts = partials.groupBy("file_name").applyInPandasWithState(
         _count_file_lines, _FILE_OUT, _FILE_STATE, "Update", "NoTimeout"
     )
     return counts, "update", ["file_name"]
