@@ -193,3 +193,24 @@ def test_sorted_stage_splits_a_hot_name(spark, tmp_path):
         spark.conf.set(key, before)
     assert max(sizes) < 3000
     assert names == sorted(names)
+
+
+def test_command_line_quarantine_and_upsert(spark, sf0001, tmp_path):
+    from podium.jobs import main
+    from podium.plans import quality
+
+    table_path = os.path.join(sf0001, "roster_lines.parquet")
+    q_out, c_out = str(tmp_path / "q"), str(tmp_path / "c")
+    assert main(["quarantine", "--input", table_path, "--format", "parquet",
+                 "--quarantine-out", q_out, "--clean-out", c_out]) == 0
+    table = read_table(spark, sf0001, "roster_lines")
+    assert spark.read.parquet(q_out).count() == quality.quarantine_bad_lines(table).count()
+
+    arrivals = tmp_path / "arrivals"
+    table.repartition(2).write.parquet(str(arrivals))
+    work = str(tmp_path / "work")
+    assert main(["upsert-roster", "--input", str(arrivals), "--work", work]) == 0
+    from podium.streaming.roster_stream import read_published
+
+    current = read_published(spark, os.path.join(work, "published"))
+    assert current.count() == quality.latest_athlete_lines(table).count()
