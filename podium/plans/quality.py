@@ -3,11 +3,12 @@
 These reports find what is wrong with a delivery before the head-count and
 measurement reports are trusted: lines that cannot serve as athlete
 records, files whose received lines differ from what was announced, lines
-delivered twice, athletes whose deliveries disagree, and delegation codes
-nobody has registered. They also keep the current line per athlete code
-from repeated and corrected deliveries.
+delivered twice or loaded again later, athletes whose deliveries disagree,
+and delegation codes nobody has registered. They also keep the current
+line per athlete code from repeated and corrected deliveries, and count
+athletes per country with quotes honoured and over the current roster.
 
-All of them cut lines as CSV (quotes honoured). Every aggregation is a
+Reports that read fields cut lines as CSV (quotes honoured). Every aggregation is a
 ``groupBy`` with partial aggregation before the shuffle; joins are between
 already aggregated tables (one row per file or per code), so their size
 follows the number of files or codes, not the number of lines.
