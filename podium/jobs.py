@@ -11,7 +11,9 @@ a ``roster_lines`` Parquet table with ``--format parquet``) and writes one
 folder per job. ``quarantine`` splits roster lines into a quarantine table
 of failing lines with reasons and a clean table of athlete fields, and logs
 the count per reason. ``upsert-roster`` merges newly arrived roster line
-files into the current roster, one row per athlete code.
+files into the current roster, one row per athlete code. ``fit-weights``
+saves the per-gender weight-on-height line and ``impute-weights`` applies a
+saved line to athletes without a usable weight.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.values import GAMES_OPENING_DAY
-from podium.plans import quality
+from podium.plans import quality, statistics
 from podium.plans.roster_runner import run_roster_jobs
 from podium.session import build_session
 from podium.sinks.text import guard_output
@@ -66,6 +68,18 @@ def run_quarantine(
     return counts
 
 
+def save_weight_fit(spark: SparkSession, athletes_path: str, fit_out: str) -> str:
+    """Fit weight on height per gender over the snapshot and save the coefficients.
+
+    The saved table (one row per recognised gender) is what
+    ``impute-weights`` applies, so estimates stay fixed until the fit is
+    refreshed.
+    """
+    guard_output(fit_out, athletes_path)
+    statistics.weight_on_height_fit(spark.read.parquet(athletes_path)).write.mode("overwrite").parquet(fit_out)
+    return fit_out
+
+
 def upsert_roster(
     spark: SparkSession, arrivals: str, work_dir: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -98,10 +112,26 @@ def main(argv: list[str] | None = None) -> int:
     ups.add_argument("--input", required=True, help="folder where roster_lines Parquet files arrive")
     ups.add_argument("--work", required=True, help="folder for the checkpoint and current-roster versions")
     ups.add_argument("--files-per-batch", type=int, default=None)
+    fit = sub.add_parser("fit-weights", help="fit weight on height per gender and save the coefficients")
+    fit.add_argument("--athletes", required=True, help="athlete snapshot as Parquet")
+    fit.add_argument("--fit-out", required=True)
+    imp = sub.add_parser("impute-weights", help="estimate missing weights with saved coefficients")
+    imp.add_argument("--athletes", required=True, help="athlete snapshot as Parquet")
+    imp.add_argument("--fit", required=True, help="coefficients saved by fit-weights")
+    imp.add_argument("--out", required=True)
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO)
     spark = build_session("podium-" + args.command)
+    if args.command == "fit-weights":
+        save_weight_fit(spark, args.athletes, args.fit_out)
+        return 0
+    if args.command == "impute-weights":
+        guard_output(args.out, args.athletes, args.fit)
+        athletes = spark.read.parquet(args.athletes)
+        fitted = spark.read.parquet(args.fit)
+        statistics.impute_missing_weight(athletes, fitted).write.mode("overwrite").parquet(args.out)
+        return 0
     if args.command == "upsert-roster":
         current = upsert_roster(spark, args.input, args.work, args.files_per_batch)
         log.info("current roster holds %d athlete codes", current.count())

@@ -214,3 +214,16 @@ def test_command_line_quarantine_and_upsert(spark, sf0001, tmp_path):
 
     current = read_published(spark, os.path.join(work, "published"))
     assert current.count() == quality.latest_athlete_lines(table).count()
+
+
+def test_saved_fit_drives_imputation(spark, sf0001, tmp_path):
+    from podium.jobs import main
+    from podium.plans import statistics
+
+    athletes = os.path.join(sf0001, "athletes.parquet")
+    fit_out, imputed = str(tmp_path / "fit"), str(tmp_path / "imputed")
+    assert main(["fit-weights", "--athletes", athletes, "--fit-out", fit_out]) == 0
+    assert main(["impute-weights", "--athletes", athletes, "--fit", fit_out, "--out", imputed]) == 0
+    want = statistics.impute_missing_weight(read_table(spark, sf0001, "athletes"))
+    got = spark.read.parquet(imputed)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
