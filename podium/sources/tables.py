@@ -10,12 +10,24 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 ROSTER_LINES = "roster_lines"
 ROSTER_FILES = "roster_files"
 ATHLETES = "athletes"
 DELEGATIONS = "delegations"
 
+# Columns of a roster-lines table: one row per delivered line.
+ROSTER_LINES_SCHEMA = StructType(
+    [
+        StructField("line_id", LongType()),
+        StructField("file_name", StringType()),
+        StructField("line_no", IntegerType()),
+        StructField("line", StringType()),
+        StructField("loaded_at", TimestampType()),
+    ]
+)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``tables_dir``."""

@@ -32,6 +32,7 @@ from podium.sinks.text import SUCCESS_MARKER
 from podium.functions.text import is_blank_line, strip_quotes
 from podium.functions.values import parse_number
 from podium.sources.roster_lines import field, is_csv_header, line_text, split_rows
+from podium.sources.tables import ROSTER_LINES_SCHEMA
 
 _VERSION_DIGITS = 20
 
@@ -46,10 +47,10 @@ def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None
     """Roster lines arriving as Parquet files under ``path`` (a folder or one file).
 
     A streaming file source watches a folder; for a single file it watches
-    the file's folder, limited to that file name.
+    the file's folder, limited to that file name. The schema is fixed, so
+    the stream can start before the first file arrives.
     """
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(ROSTER_LINES_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     _, p, fs = _fs(spark, path)

@@ -115,3 +115,18 @@ def test_upsert_roster_merges_each_file_once(spark, table, tmp_path):
         upsert_roster(spark, str(arrivals), work)
     current = upsert_roster(spark, str(arrivals), work)
     assert _rows(current) == _rows(quality.latest_athlete_lines(table))
+
+
+def test_stream_starts_on_an_empty_folder(spark, table, tmp_path):
+    arrivals = tmp_path / "arrivals"
+    arrivals.mkdir()
+    work = str(tmp_path / "work")
+    first = run_stream_report(spark, "athletes_per_country_stream", str(arrivals), work)
+    assert first.count() == 0
+    staged = str(tmp_path / "staged")
+    table.write.parquet(staged)
+    for part in os.listdir(staged):
+        if part.endswith(".parquet"):
+            os.link(os.path.join(staged, part), arrivals / part)
+    got = run_stream_report(spark, "athletes_per_country_stream", str(arrivals), work)
+    assert _rows(got) == _rows(rj.athletes_per_country(table))
