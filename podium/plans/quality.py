@@ -219,9 +219,11 @@ def conflicting_athlete_records(lines: DataFrame) -> DataFrame:
 
 def unknown_delegation_codes(lines: DataFrame, files: DataFrame, delegations: DataFrame) -> DataFrame:
     """Delegation codes seen in lines or the file manifest but missing from the delegation list."""
+    coded = compute_once(
+        csv_lines(lines), delegation_code=trim_spaces(csv_field_at("text", POSITION["country_code"]))
+    )
     line_codes = (
-        csv_lines(lines)
-        .select(trim_spaces(csv_field_at("text", POSITION["country_code"])).alias("delegation_code"))
+        coded.select("delegation_code")
         .where(F.col("delegation_code").isNotNull() & (F.col("delegation_code") != ""))
         .groupBy("delegation_code")
         .agg(F.count(F.lit(1)).alias("lines"))

@@ -58,11 +58,14 @@ def approx_height_quantiles_by_country(athletes: DataFrame) -> DataFrame:
 
 def approx_distinct_names_by_country(lines: DataFrame) -> DataFrame:
     """Lines and approximate distinct upper-cased names per delegation code (CSV field 6)."""
-    rows = compute_once(csv_lines(lines), code=csv_field_at("text", POSITION["country_code"]))
-    named = rows.where(F.col("code").isNotNull()).select(
-        trim_spaces("code").alias("delegation"),
-        F.upper(trim_spaces(csv_field_at("text", POSITION["name"]))).alias("name"),
-    ).where((F.col("delegation") != "") & (F.col("name") != ""))
+    rows = compute_once(
+        csv_lines(lines),
+        delegation=trim_spaces(csv_field_at("text", POSITION["country_code"])),
+        name=F.upper(trim_spaces(csv_field_at("text", POSITION["name"]))),
+    )
+    named = rows.where(
+        F.col("delegation").isNotNull() & (F.col("delegation") != "") & (F.col("name") != "")
+    ).select("delegation", "name")
     return named.groupBy("delegation").agg(
         F.count(F.lit(1)).alias("lines"),
         F.approx_count_distinct("name", DISTINCT_RSD).alias("distinct_names"),
