@@ -59,3 +59,12 @@ def test_continent_join_sees_one_row_per_code(spark, sf001):
     # Athletes are aggregated per code before the join with the delegation list.
     join = text.index("Join")
     assert "HashAggregate" in text[join:]
+
+
+@pytest.mark.parametrize("name", ["min_height", "tallest_by_country", "quarantine_bad_lines"])
+def test_line_cut_runs_in_generated_code(spark, sf001, name):
+    df = getattr(q, name)(spark, sf001)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    # Operators inside whole-stage code generation print with a "*(n)" prefix.
+    assert re.search(r"\*\(\d+\) Generate inline", final), final
