@@ -1,11 +1,13 @@
 """Command-line entry points for the batch roster jobs.
 
-Run with ``spark-submit -m``-style invocation, for example::
+Run with ``spark-submit``, shipping the package alongside, for example::
 
-    spark-submit --py-files podium.zip -m podium.jobs reports \\
+    spark-submit --py-files podium.zip podium/jobs.py reports \\
         --input hdfs:///rosters/incoming --output-root hdfs:///rosters/reports \\
         --as-of 2024-07-26 --share-files 8
 
+or, where the package is installed, ``python -m podium.jobs reports ...``.
+
 ``reports`` runs the ten roster jobs over a folder of roster text files (or
 a ``roster_lines`` Parquet table with ``--format parquet``) and writes one
 folder per job. ``quarantine`` splits roster lines into a quarantine table
