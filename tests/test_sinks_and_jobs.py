@@ -144,11 +144,16 @@ def test_csv_file_reader_honours_quotes(spark, tmp_path):
     folder = tmp_path / "csv"
     folder.mkdir()
     # Made-up roster lines; the second name holds a quoted comma.
-    (folder / "roster.csv").write_text(
+    header = (
         "code,name,name_short,name_tv,gender,function,country_code,country,country_full,nationality,"
         "nationality_full,nationality_code,height,weight,disciplines,events,birth_date\n"
-        '1,"SILVA, Jo",S J,x,Female,x,BRA,Brazil,x,Brazil,x,x,160,64,judo,ev,2000-07-26\n'
-        "2,ALVES Ana,A A,x,Female,x,BRA,Brazil,x,Brazil,x,x,161,60,judo,ev,2001-01-01\n",
+    )
+    (folder / "roster.csv").write_text(
+        "\ufeff" + header
+        + '1,"SILVA, Jo",S J,x,Female,x,BRA,Brazil,x,Brazil,x,x,160,64,judo,ev,2000-07-26\n'
+        + "\n"
+        + header
+        + "2,ALVES Ana,A A,x,Female,x,BRA,Brazil,x,Brazil,x,x,161,60,judo,ev,2001-01-01\r\n",
         encoding="utf-8",
     )
     df = read_roster_csv(spark, str(folder))
