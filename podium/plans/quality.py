@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.functions.text import trim_spaces
+from podium.functions.text import is_blank_line, trim_spaces
 from podium.functions.values import parse_date, parse_number, positive_number
 from podium.operators.once import compute_once
 from podium.operators.ranking import best_per_group
@@ -30,6 +30,7 @@ from podium.sources.roster_lines import (
     csv_rows,
     csv_value,
     first_csv_field,
+    is_csv_header,
     line_text,
 )
 
@@ -301,3 +302,27 @@ def reloaded_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         "delivered_at",
         delay.alias("delay_hours"),
     )
+
+
+def lines_per_file(lines: DataFrame) -> DataFrame:
+    """Per roster file: rows, distinct line numbers, header and blank rows, first and last load.
+
+    The batch counterpart of the streaming per-file report, for backfills
+    and checks: the same final table from one aggregation over all lines.
+    """
+    text = line_text("line")
+    flagged = lines.select(
+        "file_name",
+        "line_no",
+        "loaded_at",
+        is_csv_header(text).alias("is_header"),
+        is_blank_line(text).alias("is_blank"),
+    )
+    return flagged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("line_no").alias("distinct_lines"),
+        F.count_if("is_header").alias("header_lines"),
+        F.count_if("is_blank").alias("blank_lines"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )

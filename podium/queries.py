@@ -331,3 +331,8 @@ def current_athletes_per_country(spark: SparkSession, tables_dir: str) -> DataFr
 def reloaded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roster lines loaded more than once, with the delay since the file's delivery."""
     return quality.reloaded_lines(_lines(spark, tables_dir), _files(spark, tables_dir))
+
+
+def lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received, distinct, header and blank lines and load times per roster file."""
+    return quality.lines_per_file(_lines(spark, tables_dir))
