@@ -232,3 +232,14 @@ def test_saved_fit_drives_imputation(spark, sf0001, tmp_path):
     want = statistics.impute_missing_weight(read_table(spark, sf0001, "athletes"))
     got = spark.read.parquet(imputed)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_scan_delimited_cuts_every_comma(spark, tmp_path):
+    from podium.sources.text_files import scan_delimited
+
+    folder = tmp_path / "plain"
+    folder.mkdir()
+    # Made-up lines: a quoted comma, trailing empty fields, a comma-only line and a CRLF end.
+    (folder / "a.csv").write_text('1,"A, B",x,,\n,,,\n\n2,C,y\r\n', encoding="utf-8")
+    got = sorted(tuple(r.fields) for r in scan_delimited(spark, str(folder)).collect())
+    assert got == sorted([("1", '"A', ' B"', "x"), ("",), ("",), ("2", "C", "y")])
