@@ -130,3 +130,20 @@ def test_stream_starts_on_an_empty_folder(spark, table, tmp_path):
             os.link(os.path.join(staged, part), arrivals / part)
     got = run_stream_report(spark, "athletes_per_country_stream", str(arrivals), work)
     assert _rows(got) == _rows(rj.athletes_per_country(table))
+
+
+@pytest.mark.parametrize("name", ["hourly_load_counts_stream", "lines_per_file_stream"])
+def test_stream_times_do_not_depend_on_session_zone(spark, shuffled_files, tmp_path, name):
+    key = "spark.sql.session.timeZone"
+    before = spark.conf.get(key)
+    utc = run_stream_report(spark, name, shuffled_files, str(tmp_path / "utc"))
+    utc_rows = _rows(utc.select(*[F.unix_micros(c).alias(c) if c.endswith(("_at", "_start")) else c for c in utc.columns]))
+    spark.conf.set(key, "America/Sao_Paulo")
+    try:
+        other = run_stream_report(spark, name, shuffled_files, str(tmp_path / "other"))
+        other_rows = _rows(
+            other.select(*[F.unix_micros(c).alias(c) if c.endswith(("_at", "_start")) else c for c in other.columns])
+        )
+    finally:
+        spark.conf.set(key, before)
+    assert other_rows == utc_rows
