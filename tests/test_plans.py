@@ -68,3 +68,17 @@ def test_line_cut_runs_in_generated_code(spark, sf001, name):
     final = df._jdf.queryExecution().executedPlan().toString()
     # Operators inside whole-stage code generation print with a "*(n)" prefix.
     assert re.search(r"\*\(\d+\) Generate inline", final), final
+
+
+@pytest.mark.parametrize(
+    "name, columns",
+    [
+        ("duplicate_lines", "struct<file_name:string,line:string,loaded_at:timestamp>"),
+        ("conflicting_athlete_records", "struct<line:string>"),
+        ("unknown_delegation_codes", "struct<line:string>"),
+        ("file_completeness_check", "struct<file_name:string,line_no:int>"),
+    ],
+)
+def test_quality_scans_read_only_needed_columns(spark, sf001, name, columns):
+    text = plan(getattr(q, name)(spark, sf001))
+    assert f"ReadSchema: {columns}" in text, text
