@@ -69,8 +69,8 @@ def load_pieces(model: str) -> Pieces:
     texts = [b"" if special[i] else bytes([int(processor.id_to_piece(i)[3:5], 16)]) if byte[i] else processor.id_to_piece(i).replace("▁", " ").encode() for i in range(n)]
     scores = np.array([processor.get_score(i) for i in range(n)])
     plain = np.array([i for i in range(n) if texts[i] and not byte[i]])
-    if (np.diff(np.sort(scores[plain])[::-1][1:200]) == -1).all():
-        ranks = np.maximum(-scores, 0) + 1
+    if (scores[plain] == np.floor(scores[plain])).all():
+        ranks = np.clip(-scores, 1, n)
         scores = -np.log(ranks) - np.log(np.log(len(plain)))
     power, _ = _powers(max(map(len, texts)))
     hashes = np.array([(_CODES[list(texts[i])] * power[: len(texts[i])]).sum() for i in plain], np.uint64)
