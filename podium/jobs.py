@@ -15,7 +15,8 @@ of failing lines with reasons and a clean table of athlete fields, and logs
 the count per reason. ``upsert-roster`` merges newly arrived roster line
 files into the current roster, one row per athlete code. ``fit-weights``
 saves the per-gender weight-on-height line and ``impute-weights`` applies a
-saved line to athletes without a usable weight.
+saved line to athletes without a usable weight. ``parse-csv`` cuts roster
+files into named fields and saves them.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ from podium.plans import quality, statistics
 from podium.plans.roster_runner import run_roster_jobs
 from podium.session import build_session
 from podium.sinks.text import guard_output
-from podium.sources.text_files import read_roster_text
+from podium.sources.text_files import read_roster_csv, read_roster_text
 from podium.streaming.roster_stream import run_stream_report
 
 log = logging.getLogger("podium.jobs")
@@ -53,8 +54,8 @@ def run_quarantine(
     The counts are read back from the written quarantine table, which is
     small next to the input, rather than by scanning the input again.
     """
-    for out in (quarantine_out, clean_out):
-        guard_output(out, input_path)
+    guard_output(quarantine_out, input_path)
+    guard_output(clean_out, input_path, quarantine_out)
     with_ids = lines
     for name, value in (("line_id", F.monotonically_increasing_id()), ("line_no", F.lit(None).cast("int"))):
         if name not in with_ids.columns:
@@ -99,6 +100,9 @@ def upsert_roster(
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="podium.jobs")
     sub = parser.add_subparsers(dest="command", required=True)
+    csv = sub.add_parser("parse-csv", help="cut roster files into named fields, honouring quoted commas")
+    csv.add_argument("--input", required=True)
+    csv.add_argument("--out", required=True, help="folder for the fields as Parquet")
     rep = sub.add_parser("reports", help="run the ten roster jobs")
     rep.add_argument("--input", required=True)
     rep.add_argument("--format", choices=("text", "parquet"), default="text")
@@ -125,6 +129,10 @@ def main(argv: list[str] | None = None) -> int:
 
     logging.basicConfig(level=logging.INFO)
     spark = build_session("podium-" + args.command)
+    if args.command == "parse-csv":
+        guard_output(args.out, args.input)
+        read_roster_csv(spark, args.input).write.mode("overwrite").parquet(args.out)
+        return 0
     if args.command == "fit-weights":
         save_weight_fit(spark, args.athletes, args.fit_out)
         return 0

@@ -7,12 +7,13 @@ input size; it is kept in memory while the report folders are written
 from it, and recomputed from the input if an executor holding it is lost.
 
 ``mean_age`` and ``mean_bmi`` are computed from the per-athlete stages
-after those are written completely, and a complete stage left by a stopped
-run is reused.
+after those are written completely. A complete stage left by a stopped run is
+reused if the input files and the as-of day are still the same.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark import StorageLevel
@@ -26,6 +27,7 @@ from podium.plans.report_text import BMI_NAME_SUFFIX, JOB_NAMES, MEAN_AGE_LABEL,
 from podium.plans.shared_pass import report_summaries, summary_lines
 from podium.sinks.text import (
     guard_output,
+    input_version,
     key_value_lines,
     materialize_stage,
     write_lines,
@@ -72,8 +74,10 @@ def run_roster_jobs(
     finally:
         texts.unpersist()
 
+    # Ages as of today change from day to day.
+    version = input_version(spark, input_path, str(as_of or dt.date.today()))
     materialize_stage(
-        spark, rj.athlete_ages(lines, as_of), out["athlete_ages"], "name", "age", "name", (input_path,)
+        spark, rj.athlete_ages(lines, as_of), out["athlete_ages"], "name", "age", "name", (input_path,), version
     )
     ages = read_key_value(spark, out["athlete_ages"]).select(F.col("value").alias("age"))
     write_lines(
@@ -90,6 +94,7 @@ def run_roster_jobs(
         float_text("bmi"),
         None,
         (input_path,),
+        version,
     )
     stage = read_key_value(spark, out["athlete_bmi"]).select(F.col("value").alias("bmi"))
     write_lines(

@@ -5,12 +5,12 @@ when a report has no key), one output folder per report, replaced on
 rerun. Spark writes a folder through its output committer and marks it
 with ``_SUCCESS`` only once every task has committed, so a folder with that
 marker is known to be complete; a rerun after a stop reuses such a stage
-instead of computing it again.
+instead of computing it again, as long as its input and settings are the same.
 """
 
 from __future__ import annotations
 
-import os
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +24,17 @@ class OverlappingPathError(ValueError):
     """An output folder would overwrite (part of) an input."""
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    """The path and its file system, as Spark itself would resolve them."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def _normalise(path: str) -> str:
-    if "://" in path or path.startswith("file:"):
-        return path.rstrip("/")
-    return "file:" + os.path.abspath(path).rstrip("/")
+    """One spelling for every way of naming a folder: with its file system, without ``..``."""
+    hadoop_path, fs = _hadoop_path(SparkSession.builder.getOrCreate(), path)
+    uri = fs.makeQualified(hadoop_path).toUri().normalize()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}".rstrip("/")
 
 
 def guard_output(output: str, *inputs: str) -> None:
@@ -92,10 +99,18 @@ def write_partitioned(
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a folder that Spark finished writing."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hadoop_path, SUCCESS_MARKER)))
+    hadoop_path, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hadoop_path, SUCCESS_MARKER)))
+
+
+def input_version(spark: SparkSession, path: str, *settings: object) -> str:
+    """A checksum of the files at ``path`` (names, sizes and times) and of the settings of a run."""
+    hadoop_path, fs = _hadoop_path(spark, path)
+    found, files = fs.listFiles(hadoop_path, True), []
+    while found.hasNext():
+        status = found.next()
+        files.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha256(repr((sorted(files), settings)).encode()).hexdigest()
 
 
 def materialize_stage(
@@ -106,15 +121,23 @@ def materialize_stage(
     value: Column | str,
     sort_by: str | None = None,
     inputs: tuple[str, ...] = (),
+    version: str | None = None,
 ) -> str:
-    """Write a per-athlete stage as key/value text unless a complete one is already there.
+    """Write a per-athlete stage as key/value text, or resume after a complete one of the same ``version``.
 
-    A stage left half-written by a stopped run has no ``_SUCCESS`` marker
-    and is written again; a complete one is kept, so a rerun resumes after
-    it. ``sort_by`` orders the lines across the files of the folder.
+    ``version`` tells what the stage was made from (see ``input_version``) and is
+    kept in an empty file beside the data. A stage of another version, without
+    one, or left half-written by a stopped run is written again. ``sort_by``
+    orders the lines across the files of the folder.
     """
-    if is_complete(spark, path):
+    jvm = spark.sparkContext._jvm
+    folder, fs = _hadoop_path(spark, path)
+    mark = jvm.org.apache.hadoop.fs.Path(folder, f"_made_from_{version}")
+    if version is not None and is_complete(spark, path) and fs.exists(mark):
         return path
     if sort_by is not None:
         df = sort_by_key(df, sort_by)
-    return write_key_value(df, path, key, value, inputs)
+    write_key_value(df, path, key, value, inputs)
+    if version is not None:
+        fs.create(mark, True).close()
+    return path

@@ -89,7 +89,7 @@ def has_closed_quotes(text: Column | str) -> Column:
 
 def _unquote(f: Column) -> Column:
     body = F.regexp_extract(f, r'\A"((?:[^"]++|"")*+)"?', 1)
-    tail = F.regexp_extract(f, r'\A"(?:[^"]++|"")*+"(.*)', 1)
+    tail = F.regexp_extract(f, r'(?s)\A"(?:[^"]++|"")*+"(.*)', 1)
     return F.when(
         f.startswith('"'), F.concat(F.replace(body, F.lit('""'), F.lit('"')), tail)
     ).otherwise(f)

@@ -11,14 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from podium.functions.text import strip_bom
-from podium.sources.roster_lines import HEADER_FIELD, ROSTER_LAYOUT, line_text, split_fields
-
-# All-text schema of a roster file, in field order.
-ROSTER_CSV_SCHEMA = StructType([StructField(name, StringType()) for name in ROSTER_LAYOUT])
 
+from podium.sources.roster_lines import ROSTER_LAYOUT, csv_rows, csv_value, line_text, split_fields
 
 def read_roster_text(spark: SparkSession, path: str) -> DataFrame:
     """Lines of the roster files at ``path``: ``line`` and ``file_name``.
@@ -42,36 +36,26 @@ def scan_delimited(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_roster_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Roster files at ``path`` read as CSV into the named text fields.
+    """Roster files at ``path`` cut as CSV into the named text fields.
 
-    Quoted fields may hold commas and ``""`` stands for one quote. Header
-    lines, at the top of a file or anywhere inside it, are dropped rather
-    than counted; so are blank lines.
+    The rules are those for lines held in a table: quoted fields may hold
+    commas and ``""`` stands for one quote; header lines anywhere in a file, blank or
+    comma-only lines and lines whose quote never closes are left out. Empty fields stay empty, and
+    fields that a line is too short to hold are null.
     """
-    df = (
-        spark.read.schema(ROSTER_CSV_SCHEMA)
-        .option("header", "false")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    code = F.coalesce(strip_bom(F.col("code")), F.lit(""))
-    return df.where(code != HEADER_FIELD)
+    rows = csv_rows(read_roster_text(spark, path)).where(~F.col("blank") & F.col("closed"))
+    return rows.select(*[csv_value("fields", n).alias(name) for n, name in enumerate(ROSTER_LAYOUT)])
 
 
 def read_key_value(spark: SparkSession, path: str) -> DataFrame:
     """``key<TAB>value`` text lines as ``key`` string and ``value`` double.
 
-    Each line is cut at its last tab, so keys may hold tabs, semicolons or
-    any other character. A value that is not a number reads as null.
+    Each line is cut at its last tab and lines end at ``\\n`` alone, so keys may
+    hold tabs, carriage returns or any other character but ``\\n``. A value that is not a number reads as null.
     """
-    text = spark.read.text(path)
-    parts = F.regexp_extract(F.col("value"), r"\A(.*)\t([^\t]*)\z", 1), F.regexp_extract(
-        F.col("value"), r"\A.*\t([^\t]*)\z", 1
-    )
-    has_tab = F.col("value").contains("\t")
+    text = spark.read.option("lineSep", "\n").text(path)
+    value = F.substring_index("value", "\t", -1)
+    key = F.substring("value", F.lit(1), F.length("value") - F.length(value) - 1)
     return text.select(
-        F.when(has_tab, parts[0]).alias("key"),
-        F.when(has_tab, parts[1]).otherwise(F.col("value")).try_cast("double").alias("value"),
+        F.when(F.contains("value", F.lit("\t")), key).alias("key"), value.try_cast("double").alias("value")
     )

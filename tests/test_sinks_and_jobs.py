@@ -39,7 +39,26 @@ def _lines_of(spark, folder):
     return sorted(r.value for r in spark.read.text(folder).collect())
 
 
-def test_guard_refuses_overlap(tmp_path):
+def test_guard_refuses_every_spelling_of_a_folder(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    for spelling in (folder, "file:" + folder, "file://" + folder, folder + "/", str(tmp_path / "x" / ".." / "in")):
+        with pytest.raises(OverlappingPathError):
+            guard_output(spelling, folder)
+        with pytest.raises(OverlappingPathError):
+            guard_output(folder + "/sub", spelling)
+
+
+def test_quarantine_keeps_its_input_when_refused(spark, tmp_path):
+    folder = str(tmp_path / "in")
+    spark.createDataFrame([("1,x",)], "line string").write.parquet(folder)
+    lines = spark.read.parquet(folder)
+    for outputs in ((str(tmp_path / "q"), "file://" + folder), (str(tmp_path / "q"), "file://" + str(tmp_path / "q"))):
+        with pytest.raises(OverlappingPathError):
+            run_quarantine(spark, lines, folder, *outputs)
+    assert lines.count() == 1
+
+
+def test_guard_refuses_overlap(spark, tmp_path):
     guard_output(str(tmp_path / "out"), str(tmp_path / "in"))
     for out, inp in [
         (tmp_path / "in", tmp_path / "in"),
@@ -53,7 +72,7 @@ def test_guard_refuses_overlap(tmp_path):
 def test_key_value_round_trip(spark, tmp_path):
     # Made-up names with a tab, a semicolon and non-ASCII letters.
     df = spark.createDataFrame(
-        [("ALVES Ana", 24), ("A;B", 3), ("Ñandú Ωmega", 40), ("tab\there", 7), ("", 1)],
+        [("ALVES Ana", 24), ("A;B", 3), ("Ñandú Ωmega", 40), ("tab\there", 7), ("", 1), ("a\u0085b\u2028c\u2029d\re", 9)],
         "name string, age long",
     )
     folder = str(tmp_path / "kv")
@@ -77,16 +96,37 @@ def test_partitioned_files_are_sorted_and_bounded(spark, tmp_path):
     assert len(_lines_of(spark, folder)) == 200
 
 
-def test_stage_is_reused_once_complete(spark, tmp_path):
+def test_stage_is_reused_only_for_the_same_version(spark, tmp_path):
     folder = str(tmp_path / "stage")
     first = spark.createDataFrame([("a", 1)], "name string, age long")
-    materialize_stage(spark, first, folder, "name", "age", "name")
-    assert is_complete(spark, folder)
     second = spark.createDataFrame([("b", 2)], "name string, age long")
-    materialize_stage(spark, second, folder, "name", "age", "name")
+    materialize_stage(spark, first, folder, "name", "age", "name", version="v1")
+    assert is_complete(spark, folder)
+    materialize_stage(spark, second, folder, "name", "age", "name", version="v1")
+    assert _lines_of(spark, folder) == ["a\t1"]
+    materialize_stage(spark, second, folder, "name", "age", "name", version="v2")
+    assert _lines_of(spark, folder) == ["b\t2"]
+    materialize_stage(spark, first, folder, "name", "age", "name")
     assert _lines_of(spark, folder) == ["a\t1"]
 
 
+def test_rerun_with_new_input_or_day_changes_the_means(spark, tmp_path):
+    source, out = tmp_path / "rosters", str(tmp_path / "reports")
+    source.mkdir()
+    # Made-up roster lines.
+    row = "{},N{},n,t,Male,Athlete,BRA,Brazil,B,Brazil,B,BRA,200,{},judo,ev,{}\n"
+    (source / "a.csv").write_text(row.format(1, 1, 80, "2000-07-26"))
+
+    def means(as_of):
+        run_roster_jobs(spark, read_roster_text(spark, str(source)), str(source), out, as_of)
+        return [_lines_of(spark, os.path.join(out, job))[0].split("\t")[1] for job in ("mean_age", "mean_bmi")]
+
+    assert means("2024-07-26") == ["24.0", "20.0"]
+    assert means("2030-07-26") == ["30.0", "20.0"]
+    (source / "b.csv").write_text(row.format(2, 2, 160, "2002-07-26"))
+    assert means("2030-07-26") == ["29.0", "30.0"]
+
+
 def test_stage_left_incomplete_is_rewritten(spark, tmp_path):
     folder = tmp_path / "stage"
     folder.mkdir()
@@ -153,6 +193,8 @@ def test_csv_file_reader_honours_quotes(spark, tmp_path):
         + '1,"SILVA, Jo",S J,x,Female,x,BRA,Brazil,x,Brazil,x,x,160,64,judo,ev,2000-07-26\n'
         + "\n"
         + header
+        + ',,,,\n'
+        + '3,"never closed,x,x\n'
         + "2,ALVES Ana,A A,x,Female,x,BRA,Brazil,x,Brazil,x,x,161,60,judo,ev,2001-01-01\r\n",
         encoding="utf-8",
     )
