@@ -103,7 +103,9 @@ def publish_upsert(published: str, keys: list[str]) -> Callable[[DataFrame, int]
         merged = batch
         if earlier:
             previous = spark.read.parquet(_version_path(published, earlier[-1]))
-            merged = previous.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
+            changed = batch.select(*[F.col(k).alias(f"changed_{k}") for k in keys])
+            same = [F.equal_null(F.col(k), F.col(f"changed_{k}")) for k in keys]
+            merged = previous.join(changed, same, "left_anti").unionByName(batch)
         merged.write.mode("overwrite").parquet(_version_path(published, batch_id))
 
     return sink
@@ -189,44 +191,25 @@ _FILE_OUT = (
 )
 
 
-def _or_bits(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Union of two packed bitmaps of possibly different lengths."""
-    if len(a) < len(b):
-        a, b = b, a
-    out = a.copy()
-    out[: len(b)] |= b
-    return out
-
-
-def _bitmap(numbers: np.ndarray) -> np.ndarray:
-    """Packed bitmap with the bit of every non-negative line number set."""
-    numbers = numbers[numbers >= 0]
-    if not len(numbers):
-        return np.zeros(0, dtype=np.uint8)
-    bits = np.zeros(int(numbers.max()) + 1, dtype=np.uint8)
-    bits[numbers] = 1
-    return np.packbits(bits)
-
-
 def _combine_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Map-side combine: one partial row per file and input partition.
 
     Counts are summed, load times reduced to first and last, and the line
-    numbers seen kept as a packed bitmap, so the shuffle to the stateful
+    numbers seen kept once each, so the shuffle to the stateful
     step carries one small row per file and task however many lines a file
     has in the batch.
     """
     acc: dict[str, list] = {}
     for pdf in batches:
         for name, g in pdf.groupby("file_name", sort=False):
-            numbers = g["line_no"].dropna().astype(np.int64).to_numpy()
+            numbers = g["line_no"].dropna().astype(np.int32).to_numpy()
             part = [
                 len(g),
                 int(g["is_header"].sum()),
                 int(g["is_blank"].sum()),
                 g["loaded_at"].min(),
                 g["loaded_at"].max(),
-                _bitmap(numbers),
+                np.unique(numbers),
             ]
             if name in acc:
                 prev = acc[name]
@@ -236,7 +219,7 @@ def _combine_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
                     prev[2] + part[2],
                     min(prev[3], part[3]),
                     max(prev[4], part[4]),
-                    _or_bits(prev[5], part[5]),
+                    np.union1d(prev[5], part[5]),
                 ]
             acc[name] = part
     if acc:
@@ -250,14 +233,14 @@ def _combine_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFr
 def _count_file_lines(
     key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
 ) -> Iterator[pd.DataFrame]:
-    """Per-file running counts from the partial rows; the state holds one bitmap per file."""
+    """Per-file running counts from the partial rows; the state holds the line numbers seen."""
     if state.exists:
         lines, headers, blanks, first, last, seen = state.get
-        bits = np.frombuffer(bytes(seen), dtype=np.uint8)
+        numbers = np.frombuffer(bytes(seen), dtype=np.int32)
     else:
         lines = headers = blanks = 0
         first = last = None
-        bits = np.zeros(0, dtype=np.uint8)
+        numbers = np.zeros(0, dtype=np.int32)
     for pdf in batches:
         lines += int(pdf["lines"].sum())
         headers += int(pdf["header_lines"].sum())
@@ -266,13 +249,13 @@ def _count_file_lines(
         first = lo if first is None or lo < first else first
         last = hi if last is None or hi > last else last
         for seen_part in pdf["seen"]:
-            bits = _or_bits(bits, np.frombuffer(bytes(seen_part), dtype=np.uint8))
-    state.update((lines, headers, blanks, first, last, bits.tobytes()))
+            numbers = np.union1d(numbers, np.frombuffer(bytes(seen_part), dtype=np.int32))
+    state.update((lines, headers, blanks, first, last, numbers.tobytes()))
     yield pd.DataFrame(
         {
             "file_name": [key[0]],
             "lines": [lines],
-            "distinct_lines": [int(np.unpackbits(bits).sum())],
+            "distinct_lines": [len(numbers)],
             "header_lines": [headers],
             "blank_lines": [blanks],
             "first_loaded_at": [first],
@@ -285,7 +268,7 @@ def lines_per_file_stream(lines: DataFrame) -> tuple[DataFrame, str, list[str] |
     """Running received, distinct, header and blank line counts and load times per file.
 
     Distinct line numbers need to remember which numbers each file has
-    already shown; a per-file bitmap does that in one bit per line number.
+    already shown: four bytes for each, whatever the numbers are.
     Each input partition first combines its lines into one partial row per
     file (a stateless step), and the stateful step merges partials, so a
     file with many lines in one batch is not gathered row by row in one task.

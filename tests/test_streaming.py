@@ -147,3 +147,27 @@ def test_stream_times_do_not_depend_on_session_zone(spark, shuffled_files, tmp_p
     finally:
         spark.conf.set(key, before)
     assert other_rows == utc_rows
+
+
+def test_upsert_replaces_rows_with_null_keys(spark, tmp_path):
+    from podium.streaming.roster_stream import publish_upsert, read_published
+
+    sink = publish_upsert(str(tmp_path / "table"), ["hour", "delegation"])
+    for batch, count in enumerate((2, 3)):
+        sink(spark.createDataFrame([(1, None, count), (2, "BRA", count)], "hour int, delegation string, lines int"), batch)
+    assert sorted(tuple(r) for r in read_published(spark, str(tmp_path / "table")).collect()) == [(1, None, 3), (2, "BRA", 3)]
+
+
+def test_file_line_numbers_count_whatever_they_are(spark, tmp_path):
+    import datetime as dt
+
+    from podium.plans.quality import lines_per_file
+    from podium.sources.tables import ROSTER_LINES_SCHEMA
+    from podium.streaming.roster_stream import run_stream_report
+
+    at = dt.datetime(2024, 7, 1)
+    rows = [(n, "incoming/BRA/a.csv", no, "1,x", at) for n, no in enumerate((1, 1, -5, 2**31 - 1, None))]
+    lines = spark.createDataFrame(rows, ROSTER_LINES_SCHEMA)
+    lines.write.parquet(str(tmp_path / "in"))
+    streamed = run_stream_report(spark, "lines_per_file_stream", str(tmp_path / "in"), str(tmp_path / "work")).collect()
+    assert [r.distinct_lines for r in streamed] == [r.distinct_lines for r in lines_per_file(lines).collect()] == [3]
