@@ -11,7 +11,6 @@ and moves only the four centres through the driver.
 
 from __future__ import annotations
 
-import decimal
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -34,9 +33,6 @@ DISTINCT_RSD = 0.01
 # Starting centres (height cm, weight kg) of the four body-type clusters.
 CLUSTER_START = ((160.0, 55.0), (170.0, 65.0), (180.0, 80.0), (190.0, 100.0))
 MAX_ROUNDS = 100
-# Exact sums: measures are added as decimals so a round's centres do not
-# depend on the order in which partitions are summed.
-_EXACT = "decimal(38,10)"
 
 
 def approx_height_quantiles_by_country(athletes: DataFrame) -> DataFrame:
@@ -162,43 +158,39 @@ def body_measure_clusters(
 
     Each round assigns every point to its nearest centre and moves each
     centre to the mean of its points (a centre with no points stays). The
-    loop stops when the centres stop moving, which happens exactly when the
-    assignment stops changing, or after ``max_rounds`` rounds. Sums are
-    exact decimals, so the result does not depend on partitioning.
+    loop stops when no assignment changes, or after ``max_rounds`` rounds.
+    Athletes with the same two measures are counted once, up front, so a round
+    reads far fewer rows than there are athletes.
     """
     spark = athletes.sparkSession
     points = athletes.select(
         positive_number("height").alias("h"), positive_number("weight").alias("w")
     ).where(F.col("h").isNotNull() & F.col("w").isNotNull())
-    points = points.persist()
+    pairs = points.groupBy("h", "w").agg(F.count(F.lit(1)).alias("n")).persist()
     centres = [tuple(map(float, c)) for c in start]
     counts = [0] * len(centres)
+    before = None
     try:
         for _ in range(max_rounds):
             stats = (
-                points.groupBy(_nearest(centres).alias("cluster"))
+                pairs.groupBy(_nearest(centres).alias("cluster"))
                 .agg(
-                    F.sum(F.col("h").cast(_EXACT)).alias("sh"),
-                    F.sum(F.col("w").cast(_EXACT)).alias("sw"),
-                    F.count(F.lit(1)).alias("n"),
+                    F.sum(F.col("h") * F.col("n")).alias("sh"),
+                    F.sum(F.col("w") * F.col("n")).alias("sw"),
+                    F.sum("n").alias("n"),
+                    F.expr("bit_xor(xxhash64(h, w))").alias("members"),
                 )
                 .collect()
             )
-            moved = list(centres)
-            counts = [0] * len(centres)
-            for r in stats:
-                n = int(r["n"])
-                counts[r["cluster"]] = n
-                moved[r["cluster"]] = (
-                    float(decimal.Decimal(r["sh"]) / n),
-                    float(decimal.Decimal(r["sw"]) / n),
-                )
-            done = moved == centres
-            centres = moved
-            if done:
+            assigned = {r["cluster"]: (r["n"], r["members"]) for r in stats}
+            if assigned == before:
                 break
+            before, counts = assigned, [0] * len(centres)
+            for r in stats:
+                counts[r["cluster"]] = r["n"]
+                centres[r["cluster"]] = (r["sh"] / r["n"], r["sw"] / r["n"])
     finally:
-        points.unpersist()
+        pairs.unpersist()
     rows = [(i, c[0], c[1], counts[i]) for i, c in enumerate(centres)]
     return spark.createDataFrame(
         rows, "cluster int, centre_height double, centre_weight double, athletes long"

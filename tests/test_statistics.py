@@ -143,3 +143,9 @@ def test_gender_predictions_cover_unrecognised(athletes):
     unrecognised = cleaned_athletes(athletes).where("gender is null").count()
     assert got.count() == unrecognised
     assert set(r.predicted_gender for r in got.collect()) <= {"male", "female"}
+
+
+def test_clusters_take_very_large_numbers(spark):
+    rows = [("9" * 30, "80"), ("181", "80"), ("181", "80"), ("160", "55")]
+    got = st.body_measure_clusters(spark.createDataFrame(rows, "height string, weight string")).collect()
+    assert sum(r.athletes for r in got) == 4
