@@ -3,8 +3,7 @@
 Jobs that write intermediate tables (saved stages, streaming checkpoints,
 round-trip checks) put them under the cluster's checkpoint folder, the
 shared location named by ``spark.checkpoint.dir``, so that a lost executor
-or a restarted job finds them again. Nothing is written to a machine-local
-temporary folder.
+or a restarted job finds them again.
 """
 
 from __future__ import annotations
@@ -51,11 +50,15 @@ WAREHOUSE_DIR_KEY = "spark.sql.warehouse.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for work tables: the session's checkpoint folder.
 
-    When the session names none, the SQL warehouse folder is used instead;
-    it too is storage that every executor and a restarted driver can see.
+    A session on one machine may name none and then works below the SQL
+    warehouse folder. On a cluster that folder may be local to the driver, so
+    a missing setting is an error there.
     """
     root = spark.sparkContext.getCheckpointDir() or spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that every executor can reach")
         root = os.path.join(spark.conf.get(WAREHOUSE_DIR_KEY), "_podium_work")
     return root
 
