@@ -1,9 +1,10 @@
 """Every report as a function of ``(spark, tables_dir)``.
 
 ``tables_dir`` is a folder holding the roster tables as Parquet
-(``roster_lines``, ``roster_files``, ``athletes``, ``delegations``). Each
-function reads what it needs and returns the report as a lazy DataFrame;
-nothing runs until the caller acts on it.
+(``roster_lines``, ``roster_files``, ``athletes``, ``delegations``,
+``entry_lists``). Each function reads what it needs and returns the report as a
+DataFrame. Most are lazy; the streams, the key/value round trip, the clusters
+and the gender model run jobs when called.
 """
 
 from __future__ import annotations
@@ -11,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.values import GAMES_OPENING_DAY
-from podium.plans import quality, report_text, roster_jobs, shared_pass, snapshot, statistics
+from podium.plans import participation, quality, report_text, roster_jobs, shared_pass, snapshot, statistics
 from podium.session import new_work_dir
 from podium.streaming import roster_stream
 from podium.sources.tables import (
     ATHLETES,
     DELEGATIONS,
+    ENTRY_LISTS,
     ROSTER_FILES,
     ROSTER_LINES,
     read_table,
@@ -336,3 +338,18 @@ def reloaded_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def lines_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Received, distinct, header and blank lines and load times per roster file."""
     return quality.lines_per_file(_lines(spark, tables_dir))
+
+
+def weekly_roster_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Athletes added, dropped and re-measured between squad lists, per delegation and week."""
+    return participation.weekly_roster_changes(read_table(spark, tables_dir, ENTRY_LISTS))
+
+
+def participation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Athletes per delegation, discipline and gender with all subtotals."""
+    return participation.participation_table(_athletes(spark, tables_dir))
+
+
+def event_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of events that share athletes."""
+    return participation.event_clashes(_athletes(spark, tables_dir))

@@ -16,6 +16,7 @@ ROSTER_LINES = "roster_lines"
 ROSTER_FILES = "roster_files"
 ATHLETES = "athletes"
 DELEGATIONS = "delegations"
+ENTRY_LISTS = "entry_lists"
 
 # Columns of a roster-lines table: one row per delivered line.
 ROSTER_LINES_SCHEMA = StructType(

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("roster_lines", "roster_files", "athletes", "delegations")
+TABLES = ("roster_lines", "roster_files", "athletes", "delegations", "entry_lists")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -132,3 +132,12 @@ def test_single_field_matches_full_split(spark, lines, position):
     got = df.select(csv_field_at("v", position), csv_fields("v")).collect()
     for one, every in got:
         assert one == (every[position] if position < len(every) else None)
+
+
+def test_numeric_filter_and_category_match(spark):
+    from podium.functions.text import match_category
+    from podium.operators.filters import filter_numeric
+
+    df = spark.createDataFrame([(" 181 ", "Male"), ("1e2", "MALE"), (None, "male "), ("72kg", None)], "height string, gender string")
+    assert [r.height for r in filter_numeric(df, "height").collect()] == [" 181 "]
+    assert df.where(match_category("gender", "male")).count() == 2
