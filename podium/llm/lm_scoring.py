@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm.word_hashes import STEP, Words, mix, words_of
+from podium.llm.word_hashes import STEP, Words, mix, slices, words_of
 
 # Slots for words and, after them, for pairs of words.
 WORD_SLOTS = 1 << 18
@@ -45,7 +45,7 @@ def slots(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(WORD_SLOTS + PAIR_SLOTS, np.int64)
-    for batch in batches:
+    for batch in slices(batches):
         word, pair, follows = slots(words_of(batch["text"]))
         total += np.bincount(np.concatenate([word, pair[follows]]), minlength=len(total))
     rows = [total[i : i + RANGE].tobytes() for i in range(0, len(total), RANGE)]
@@ -82,7 +82,7 @@ def word_losses(counts: np.ndarray, word: np.ndarray, pair: np.ndarray, follows:
 def _losses(models):
     def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, background = models.value
-        for batch in batches:
+        for batch in slices(batches):
             words = words_of(batch["text"])
             found = slots(words)
             n, row = np.diff(words.first), np.repeat(np.arange(batch.num_rows), np.diff(words.first))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.components import connected_components
 from podium.llm.jaccard_groups import linked_texts
-from podium.llm.word_hashes import STEP, Words, mix, shingles, words_of
+from podium.llm.word_hashes import STEP, Words, mix, shingles, slices, words_of
 from podium.llm.work_tables import WorkTables
 
 # Paragraphs shorter than this are stock lines rather than passages.
@@ -83,7 +83,7 @@ PLACE = ("doc_id", "at", "size")
 def _passage_keys(width: int, bands: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         powers = np.multiply.accumulate(np.full(WINDOW_WORDS, STEP))
-        for batch in batches:
+        for batch in slices(batches):
             ids, words = batch["doc_id"].to_numpy(), words_of(batch["text"])
             first, owner = paragraphs(words)
             long = np.flatnonzero(np.diff(first) >= LEAST_WORDS)
@@ -121,13 +121,19 @@ def _passage_keys(width: int, bands: int):
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of the passage at word ``at``, ``size`` words long, of each row."""
-    for batch in batches:
-        words = words_of(batch["text"])
-        at = words.first[:-1] + batch["at"].to_numpy()
-        start, end = words.start[at], words.end[at + batch["size"].to_numpy() - 1]
+    """The text of each row's ``passages``: the one at word ``at`` is ``size`` words long."""
+    for batch in slices(batches):
+        words, lists = words_of(batch["text"]), batch["passages"]
+        items = lists.flatten()
+        cluster, ids, at, size = (items.field(n) for n in ("cluster", "id", "at", "size"))
+        row = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
+        # Rows that repeat a doc_id with another text may be shorter.
+        whole = at.to_numpy() + size.to_numpy() <= np.diff(words.first)[row]
+        cluster, ids, at, size, row = *(c.filter(pa.array(whole)) for c in (cluster, ids, at, size)), row[whole]
+        first = words.first[row] + at.to_numpy()
+        start, end = words.start[first], words.end[first + size.to_numpy() - 1]
         texts = [words.data[a:b].tobytes().decode() for a, b in zip(start.tolist(), end.tolist())]
-        yield pa.record_batch({"cluster": batch["cluster"], "id": batch["id"], "text": pa.array(texts, pa.string())})
+        yield pa.record_batch({"cluster": cluster, "id": ids, "text": pa.array(texts, pa.string())})
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -160,7 +166,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, width: int = 5, perc
     groups = connected_components(spark, alike.select("a", "b"))
     clusters = groups.select(F.col("node").alias("id"), F.col("component").alias("cluster"))
     clusters = clusters.unionByName(groups.select(F.col("component").alias("id"), F.col("component").alias("cluster")).distinct())
-    wanted = places.join(clusters, "id").join(named, "doc_id").select("cluster", "id", "at", "size", "text")
+    passages = places.join(clusters, "id").groupBy("doc_id").agg(F.collect_list(F.struct("cluster", "id", "at", "size")).alias("passages"))
+    wanted = named.join(passages, "doc_id").select("text", "passages")
     members = tables.save(wanted.mapInArrow(_cut_passages, "cluster long, id long, text string"))
     linked = connected_components(spark, linked_texts(members, width, percent))
     tables.drop(members)
@@ -191,6 +198,8 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 at, parts = int(words.offsets[i]), []
                 for span in sorted(spans, key=lambda s: s["at"]):
                     a = int(words.first[i]) + span["at"]
+                    if a + span["size"] > words.first[i + 1]:
+                        continue
                     parts.append(words.data[at : words.start[a]].tobytes())
                     at = int(words.end[a + span["size"] - 1])
                 texts[i] = b"".join([*parts, words.data[at : words.offsets[i + 1]].tobytes()]).decode()

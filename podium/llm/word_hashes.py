@@ -10,6 +10,7 @@ Two different words share a hash with a chance of about 2^-64.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -17,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Text of a batch worked on at a time; bounds a task's memory, whatever the number of rows in a batch.
+SLICE_BYTES = 8 << 20
 # Bytes hashed in one go; bounds the temporary arrays whatever the texts' lengths.
 PIECE_BYTES = 1 << 16
 BASE = 0x9E3779B97F4A7C15
@@ -59,6 +62,17 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)), at
 
 
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each holds little ``text``, or a single row."""
+    for batch in batches:
+        _, offsets = text_buffer(batch["text"])
+        i = 0
+        while i < batch.num_rows:
+            j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + SLICE_BYTES, "right")) - 1)
+            yield batch.slice(i, j - i)
+            i = j
+
+
 @lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     def table(base: int) -> np.ndarray:
