@@ -12,9 +12,10 @@ H grows with size. For each band the cheaper of two allocations is taken:
   It costs more keys but rarely brings unlike documents together, which
   pays off for short texts that share stock phrases.
 
-Documents that share a key form candidate groups, and those are compared
-exactly. Keys are reduced to one row for each batch of documents before the
-shuffle, so a key that a third of all documents hold stays small.
+The spare segments also tell how many keys two similar documents share at
+least, which rules out those that merely have a passage in common. The rest form
+candidate groups, and those are compared exactly. Copies within a batch of documents are
+indexed once.
 """
 
 from __future__ import annotations
@@ -31,17 +32,21 @@ from pyspark.sql import functions as F
 
 from podium.llm.components import connected_components
 from podium.llm.jaccard_groups import linked_texts
-from podium.llm.word_hashes import distinct_per_row, mix, shingles, take_rows, words_of
+from podium.llm.word_hashes import distinct_per_row, mix, shingles, slices, take_rows, words_of
 from podium.llm.work_tables import WorkTables
 
 # Each size band ends at this multiple of the one before.
-BAND_GROWTH = 1.5
+BAND_GROWTH = 1.25
 # Cost of one chance meeting of unlike documents, in index keys, and the share
 # of shingles such documents may have in common through stock phrases.
-MEETING_COST = 50
+MEETING_COST = 5
 STOCK_SHARE = 0.5
 
 
+# Keeps a band's number and a count of keys in one integer.
+NEED_RANGE = 64
+
+
 class Band(NamedTuple):
     """How sets of up to ``cap`` shingles are indexed."""
 
@@ -89,14 +94,14 @@ def _slot_sums(values: np.ndarray, slots: np.ndarray, n: int) -> np.ndarray:
     return low.astype(np.uint64) + (high.astype(np.uint64) << np.uint64(32))
 
 
-def index_keys(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index keys of the sets and, for each key, its set's position."""
+def index_keys(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Index keys of the sets, each one's set, and its group: a band and how many of its keys a similar set shares."""
     bands = plan_bands(percent)
     caps = np.array([b.cap for b in bands])
     sizes = np.diff(first)
     home = np.searchsorted(caps, sizes)
     reach = np.searchsorted(caps, sizes * 100 // percent)
-    keys, owners = [], []
+    keys, owners, groups = [], [], []
     for number in range(int(home.min(initial=0)), int(reach.max(initial=-1)) + 1):
         rows = np.flatnonzero((sizes > 0) & (home <= number) & (number <= reach))
         if not len(rows):
@@ -111,63 +116,72 @@ def index_keys(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
         if band.deletion:
             keys.append(mix(np.concatenate([sums + salts, sums[slots] - held + salts[slots]])))
             owners.append(rows[np.concatenate([np.arange(n) // band.segments, owner])])
+            groups.append(np.full(len(owners[-1]), number * NEED_RANGE + 1))
             continue
         empty = np.bincount(slots, minlength=n).reshape(len(rows), -1) == 0
         # Up to `spare` equal segments can be given up, so empty ones are: they'd bring unlike sets together.
-        used = (~empty | (empty.sum(1) > band.spare)[:, None]).ravel()
+        missing = empty.sum(1)
+        used = (~empty | (missing > band.spare)[:, None]).ravel()
+        need = band.spare + 1 - np.where(missing > band.spare, 0, missing)
+        row = (np.arange(n) // band.segments)[used]
         keys.append(mix(sums + salts)[used])
-        owners.append(rows[(np.arange(n) // band.segments)[used]])
+        owners.append(rows[row])
+        groups.append(number * NEED_RANGE + need[row])
     if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(owners)
-
-
-def first_holders(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys with their smallest id, and the other ids with the one each is tied to."""
-    order = np.lexsort((ids, keys))
-    keys, ids = keys[order], ids[order]
-    heads = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, bool)
-    lead = ids[heads][np.cumsum(heads) - 1] if len(keys) else ids
-    tied = np.unique(np.stack([ids, lead], 1)[ids != lead], axis=0)
-    return keys[heads], ids[heads], tied[:, 0], tied[:, 1]
-
-
-KEY_SCHEMA = "key long, id long, lead long"
-
-
-def key_batch(keys: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
-    """Rows ``(key, id, null)`` for distinct keys and ``(null, id, lead)`` for ids already tied to another."""
-    keys, holders, ids, leads = first_holders(keys, ids)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(keys), np.concatenate(owners), np.concatenate(groups)
+
+
+KEY_SCHEMA = "key long, id long, grouped int, lead long"
+
+
+def key_batch(ids: np.ndarray, values: np.ndarray, first: np.ndarray, percent: int) -> pa.RecordBatch:
+    """Rows ``(key, id, group, null)`` for distinct sets and ``(null, id, null, lead)`` for copies of one in the batch."""
+    order = np.argsort(ids, kind="stable")
+    whole = np.zeros(len(ids), np.uint64)
+    filled = np.diff(first) > 0
+    if filled.any():
+        whole[filled] = np.add.reduceat(values, first[:-1][filled])
+    _, example, copy = np.unique(whole[order], return_index=True, return_inverse=True)
+    lead = np.empty(len(ids), np.int64)
+    lead[order] = order[example[copy]]
+    copies = np.flatnonzero(filled & (lead != np.arange(len(ids))))
+    keys, owners, groups = index_keys(values, first, percent)
+    kept = lead[owners] == owners
+    keys, owners, groups = keys[kept], owners[kept], groups[kept]
+    none = lambda n, kind=pa.int64(): pa.nulls(n, kind)
     return pa.record_batch(
         {
-            "key": pa.concat_arrays([pa.array(keys.view(np.int64)), pa.nulls(len(ids), pa.int64())]),
-            "id": pa.array(np.concatenate([holders, ids]), pa.int64()),
-            "lead": pa.concat_arrays([pa.nulls(len(keys), pa.int64()), pa.array(leads, pa.int64())]),
+            "key": pa.concat_arrays([pa.array(keys.view(np.int64)), none(len(copies))]),
+            "id": pa.array(ids[np.concatenate([owners, copies])], pa.int64()),
+            "grouped": pa.concat_arrays([pa.array(groups, pa.int32()), none(len(copies), pa.int32())]),
+            "lead": pa.concat_arrays([none(len(keys)), pa.array(ids[lead[copies]], pa.int64())]),
         }
     )
 
 
 def tie_by_key(keyed: DataFrame) -> DataFrame:
-    """Edges ``id``, ``lead`` that connect all ids sharing a key."""
-    lead = F.coalesce("lead", F.min("id").over(Window.partitionBy("key")))
-    spread = keyed.where("key is not null").select("id", lead.alias("lead"))
+    """Edges ``id``, ``lead`` that connect documents sharing a key, of those that share enough keys to be similar to any."""
+    by_key, by_set = Window.partitionBy("key"), Window.partitionBy("id", "grouped")
+    shared = keyed.where("key is not null").withColumn("n", F.count("*").over(by_key)).where("n > 1")
+    enough = shared.withColumn("n", F.count("*").over(by_set)).where(F.col("n") >= F.col("grouped") % NEED_RANGE)
+    spread = enough.select("id", F.min("id").over(by_key).alias("lead"))
     return spread.unionByName(keyed.where("key is null").select("id", "lead")).where("id != lead").distinct()
 
 
 def _document_keys(width: int, percent: int):
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words = words_of(batch["text"])
             values, first = distinct_per_row(*shingles(words.hashes, words.first, width))
-            found, owner = index_keys(values, first, percent)
-            yield key_batch(found, batch["id"].to_numpy()[owner])
+            yield key_batch(batch["id"].to_numpy(), values, first, percent)
 
     return keys
 
 
 def _set_sizes(width: int):
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             words = words_of(batch["text"])
             _, first = distinct_per_row(*shingles(words.hashes, words.first, width))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_shingles": pa.array(np.diff(first), pa.int64())})
