@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.components import connected_components
 from podium.llm.jaccard_groups import linked_texts
+from podium.llm.likely_rows import split_by_ids
 from podium.llm.word_hashes import distinct_per_row, mix, shingles, slices, take_rows, words_of
 from podium.llm.work_tables import WorkTables
 
@@ -205,7 +206,8 @@ def near_copy_components(spark: SparkSession, docs: DataFrame, width: int = 5, p
     groups = connected_components(spark, ties)
     leads = groups.select(F.col("component").alias("id"), F.col("component").alias("cluster")).distinct()
     clusters = groups.select(F.col("node").alias("id"), F.col("component").alias("cluster")).unionByName(leads)
-    members = tables.save(named.join(clusters, "id").select("cluster", "id", "text"))
+    likely, _ = split_by_ids(named, "id", clusters)
+    members = tables.save(likely.join(clusters, "id").select("cluster", "id", "text"))
     found = connected_components(spark, linked_texts(members, width, percent))
     tables.drop(members)
     return found
@@ -231,4 +233,5 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, width: int = 5, perce
     Rows without a ``doc_id`` stay; of rows that repeat one, all stay or go together.
     """
     found = near_copy_components(spark, docs, width, percent)
-    return docs.join(found, docs.doc_id == found.node, "left_anti")
+    likely, others = split_by_ids(docs, "doc_id", found)
+    return likely.join(found, likely.doc_id == found.node, "left_anti").union(others)
