@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from podium.llm.components import connected_components
 from podium.llm.jaccard_groups import linked_texts
+from podium.llm.likely_rows import split_by_ids
 from podium.llm.word_hashes import STEP, Words, mix, shingles, slices, words_of
 from podium.llm.work_tables import WorkTables
 
@@ -167,7 +168,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, width: int = 5, perc
     clusters = groups.select(F.col("node").alias("id"), F.col("component").alias("cluster"))
     clusters = clusters.unionByName(groups.select(F.col("component").alias("id"), F.col("component").alias("cluster")).distinct())
     passages = places.join(clusters, "id").groupBy("doc_id").agg(F.collect_list(F.struct("cluster", "id", "at", "size")).alias("passages"))
-    wanted = named.join(passages, "doc_id").select("text", "passages")
+    likely, _ = split_by_ids(named, "doc_id", places.select("doc_id"))
+    wanted = likely.join(passages, "doc_id").select("text", "passages")
     members = tables.save(wanted.mapInArrow(_cut_passages, "cluster long, id long, text string"))
     linked = connected_components(spark, linked_texts(members, width, percent))
     tables.drop(members)
@@ -214,12 +216,14 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, width: int = 5, percent
     """
     found = repeated_passages(spark, docs, width, percent).where("not kept")
     spans = found.groupBy(F.col("doc_id").alias("spans_of")).agg(F.collect_list(F.struct("at", "size")).alias("spans"))
-    joined = docs.join(spans, docs.doc_id == spans.spans_of, "left").select(*[docs[c] for c in docs.columns], "spans")
+    spans = WorkTables(spark, "paragraphs").save(spans)
+    likely, others = split_by_ids(docs, "doc_id", spans)
+    joined = likely.join(spans, likely.doc_id == spans.spans_of, "left").select(*[likely[c] for c in docs.columns], "spans")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema) + ", cut boolean"
     table = joined.withColumn("cut", F.col("spans").isNotNull()).mapInArrow(_remove, schema)
     table = table.where("not cut or text rlike '[^\\\\s]'")
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
         table = table.withColumn("n_chars", F.when(F.col("cut"), length).otherwise(F.col("n_chars")))
-    return table.select(docs.columns)
+    return table.select(docs.columns).union(others)
 
