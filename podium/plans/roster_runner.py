@@ -1,7 +1,7 @@
 """Writing the ten roster reports, one output folder per report.
 
-The aggregating reports all come from one pass over the input
-(``shared_pass.report_summaries``). Their summary table has one row per
+The aggregating reports all come from one summary table
+(``shared_pass.report_summaries``). It has one row per
 report key (country, nationality or none), so it is small whatever the
 input size; it is kept in memory while the report folders are written
 from it, and recomputed from the input if an executor holding it is lost.

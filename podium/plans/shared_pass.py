@@ -1,13 +1,14 @@
-"""All ten roster reports from one pass over the roster lines.
+"""All ten roster reports from few passes over the roster lines.
 
 Run one by one, the ten reports read the roster lines ten times. Here each
-line is cut once and turned into up to ten tagged records, one per report
+line is cut once and turned into up to nine tagged records, one per report
 it counts in, with the report's key (country, nationality, or none) and the
-value it contributes. A single ``groupBy(job, key)`` then computes every
-report at once: counts, extremes, means, gender counts and the tallest
-athlete, with partial aggregation in every task, so the shuffle carries one
-row per report key and task. The per-athlete age and BMI stages are plain
-projections and are read separately.
+value it contributes. A single ``groupBy(job, key)`` then computes these
+reports at once: counts, extremes, means and gender counts, with partial
+aggregation in every task, so the shuffle carries one row per report key and
+task. The tallest athlete per country is read separately: it keeps a name, and
+aggregating text would make Spark sort the records of all reports. The
+per-athlete age and BMI stages are plain projections with their own reads.
 
 The selection rules are exactly those of ``roster_jobs``; the tests check
 that both give the same report lines.
@@ -18,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.functions.formatting import float_text, format_record, format_share
+from podium.functions.formatting import float_text, format_share
 from podium.functions.text import strip_quotes, trim_text
 from podium.functions.values import GAMES_OPENING_DAY, age_years, bmi, parse_date, parse_number
 from podium.operators.once import compute_once
@@ -29,9 +30,9 @@ from podium.plans.report_text import (
     MEAN_BMI_LABEL,
     MEAN_HEIGHT_LABEL,
     MIN_HEIGHT_LABEL,
-    TALLEST_TEMPLATE,
     age_stage_lines,
     bmi_stage_lines,
+    tallest_record,
 )
 from podium.sources.roster_lines import field, last_field, split_rows
 
@@ -43,7 +44,6 @@ def _record(
     num: Column | None = None,
     day: Column | None = None,
     gender: Column | None = None,
-    name: Column | None = None,
 ) -> Column:
     def value(c: Column | None, data_type: str) -> Column:
         return (F.lit(None) if c is None else c).cast(data_type)
@@ -55,12 +55,11 @@ def _record(
         value(num, "double").alias("num"),
         value(day, "date").alias("day"),
         value(gender, "string").alias("gender"),
-        value(name, "string").alias("name"),
     )
 
 
 def report_records(lines: DataFrame, as_of: str | None = GAMES_OPENING_DAY) -> DataFrame:
-    """One tagged record per (line, report it counts in): job, key, num, day, gender, name."""
+    """One tagged record per (line, report it counts in): job, key, num, day, gender."""
     rows = split_rows(lines)
     f = F.col("fields")
     rows = compute_once(
@@ -88,21 +87,14 @@ def report_records(lines: DataFrame, as_of: str | None = GAMES_OPENING_DAY) -> D
             gender=F.lower(trim_text(raw_gender)),
         ),
         _record("male_share_by_country", share_ok, key=strip_quotes(raw_nat), gender=F.lower(raw_gender)),
-        _record(
-            "tallest_by_country",
-            h.isNotNull() & (field(f, 1) != ""),
-            key=country,
-            num=h,
-            name=field(f, 1),
-        ),
         _record("mean_age", birth.isNotNull(), num=age_years(birth, as_of)),
         _record("mean_bmi", (n >= 14) & positive, num=bmi(h, w)),
     )
     return rows.select(F.inline(records)).where(F.col("ok")).drop("ok")
 
 
-def report_summaries(lines: DataFrame, as_of: str | None = GAMES_OPENING_DAY) -> DataFrame:
-    """Every aggregating roster report as rows of (job, key) with their aggregates."""
+def count_summaries(lines: DataFrame, as_of: str | None = GAMES_OPENING_DAY) -> DataFrame:
+    """The reports made of counts, extremes and means, as rows of (job, key) with their aggregates."""
     g = F.col("gender")
     return report_records(lines, as_of).groupBy("job", "key").agg(
         F.count(F.lit(1)).alias("n"),
@@ -112,10 +104,20 @@ def report_summaries(lines: DataFrame, as_of: str | None = GAMES_OPENING_DAY) ->
         F.max("day").alias("max_day"),
         F.count_if(g == "female").alias("women"),
         F.count_if(g == "male").alias("men"),
-        F.min(F.struct((-F.col("num")).alias("neg"), F.col("name").alias("name"))).alias("best"),
     )
 
 
+def report_summaries(lines: DataFrame, as_of: str | None = GAMES_OPENING_DAY) -> DataFrame:
+    """Every aggregating roster report as rows of (job, key) with their aggregates."""
+    tallest = rj.tallest_by_country(lines).select(
+        F.lit("tallest_by_country").alias("job"),
+        F.col("country").alias("key"),
+        F.col("max_height").alias("max_num"),
+        "name",
+    )
+    return count_summaries(lines, as_of).unionByName(tallest, allowMissingColumns=True)
+
+
 def summary_lines(summaries: DataFrame) -> DataFrame:
     """The report lines of the aggregating reports: ``job``, ``key``, ``value`` and ``line``.
 
@@ -141,10 +143,7 @@ def summary_lines(summaries: DataFrame) -> DataFrame:
         .when(job.isin("mean_height", "mean_age", "mean_bmi"), float_text("mean_num"))
         .when(job == "female_share_by_country", format_share("women", recognised, "Female"))
         .when(job == "male_share_by_country", format_share("men", recognised, "Male"))
-        .when(
-            job == "tallest_by_country",
-            format_record(TALLEST_TEMPLATE, float_text(-F.col("best.neg")), F.col("best.name")),
-        )
+        .when(job == "tallest_by_country", tallest_record("max_num", "name"))
     )
     keyed = summaries.select("job", label_key.alias("key"), value.alias("value"))
     line = F.when(F.col("key").isNull(), F.col("value")).otherwise(
@@ -154,7 +153,7 @@ def summary_lines(summaries: DataFrame) -> DataFrame:
 
 
 def all_reports_text(lines: DataFrame, as_of: str | None = GAMES_OPENING_DAY) -> DataFrame:
-    """Every line the ten roster jobs write, from one aggregating pass plus the two stages."""
+    """Every line the ten roster jobs write, from the summaries and the two stages."""
     ages = age_stage_lines(rj.athlete_ages(lines, as_of)).select(F.lit("athlete_ages").alias("job"), "line")
     bmis = bmi_stage_lines(rj.athlete_bmi(lines)).select(F.lit("athlete_bmi").alias("job"), "line")
     aggregated = summary_lines(report_summaries(lines, as_of)).select("job", "line")

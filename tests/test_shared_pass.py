@@ -26,7 +26,13 @@ def test_one_pass_on_golden_lines(spark):
     assert _lines(shared_pass.all_reports_text(golden, AS_OF)) == _lines(report_text.all_reports_text(golden, AS_OF))
 
 
-def test_one_pass_reads_lines_three_times(spark, sf001):
+def test_counts_are_aggregated_without_sorting(spark, sf001):
+    table = read_table(spark, sf001, "roster_lines")
+    plan = shared_pass.count_summaries(table, AS_OF)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
+def test_lines_are_read_for_counts_tallest_and_each_stage(spark, sf001):
     table = read_table(spark, sf001, "roster_lines")
     plan = shared_pass.all_reports_text(table, AS_OF)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan parquet") == 3
+    assert plan.count("FileScan parquet") == 4
