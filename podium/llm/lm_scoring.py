@@ -1,14 +1,14 @@
 """Scoring documents by cross-entropy difference between two language models.
 
 One model is estimated on texts of the kind wanted, the other on all
-documents. Both are bigram models over the same hashed vocabulary, and the
+documents. Both are bigram models over the same vocabulary, and the
 background counts are scaled to the size of the target's, so that smoothing treats
 them alike. A document's score is the mean difference of its words' losses: the
 lower, the more it reads like the target.
 
-Counts cover every word of every document. Each task adds up its own in arrays of fixed
-size, and those are summed in steps by range of slots, so what is sent follows the number of tasks
-and what the scorer holds has a fixed size.
+Every word and every pair of words has a count of its own, in tables that grow with the corpus.
+The most frequent ones, a bounded number, are also sent to all tasks: those are looked up on the spot,
+and only the others are joined, so no join has a key that many rows share.
 """
 
 from __future__ import annotations
@@ -17,86 +17,120 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm.word_hashes import STEP, Words, mix, slices, words_of
+from podium.llm.word_hashes import Words, slices, words_of
+from podium.llm.work_tables import WorkTables
 
-# Slots for words and, after them, for pairs of words.
-WORD_SLOTS = 1 << 18
-PAIR_SLOTS = 1 << 21
-# Slots summed as one row, and tasks whose rows are summed at once.
-RANGE = 1 << 13
-FAN_IN = 32
+# Words, and pairs of words, that every task holds.
+MOST_FREQUENT = 1 << 19
 # Weight of the word's own frequency in a pair's, and of one unseen word.
 PAIR_PRIOR = 2.0
 WORD_PRIOR = 0.1
+# Losses are added up as whole multiples of 1 / UNIT, so that the order of rows makes no difference.
+UNIT = 1 << 24
+TURN = 17
 
 
-def slots(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots of the words and of each with the word before it, and which words have one before them."""
-    before = np.concatenate([np.zeros(1, np.uint64), words.hashes[:-1]])[: len(words.hashes)]
-    follows = np.ones(len(words.hashes), bool)
-    follows[words.first[:-1][np.diff(words.first) > 0]] = False
-    pair = mix(before * STEP + words.hashes) % np.uint64(PAIR_SLOTS)
-    return (words.hashes % np.uint64(WORD_SLOTS)).astype(np.int64), pair.astype(np.int64) + WORD_SLOTS, follows
+def pair_codes(words: Words) -> np.ndarray:
+    """A code for each word with the word before it; the first word of a text is its own code."""
+    before = np.zeros_like(words.hashes)
+    before[1:] = words.hashes[:-1]
+    before[words.first[:-1][np.diff(words.first) > 0]] = 0
+    return (before << np.uint64(TURN) | before >> np.uint64(64 - TURN)) ^ words.hashes
+
+
+def _word_before() -> Column:
+    """The hash of the first word of ``pair``, whose second is ``word``; 0 at the start of a text."""
+    turned = F.col("pair").bitwiseXOR(F.col("word"))
+    return F.shiftrightunsigned(turned, TURN).bitwiseOR(F.shiftleft(turned, 64 - TURN))
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(WORD_SLOTS + PAIR_SLOTS, np.int64)
     for batch in slices(batches):
-        word, pair, follows = slots(words_of(batch["text"]))
-        total += np.bincount(np.concatenate([word, pair[follows]]), minlength=len(total))
-    rows = [total[i : i + RANGE].tobytes() for i in range(0, len(total), RANGE)]
-    task = np.full(len(rows), TaskContext.get().partitionId(), np.int64)
-    yield pa.record_batch({"part": pa.array(task), "slots": pa.array(range(len(rows)), pa.int32()), "counts": pa.array(rows, pa.binary())})
-
-
-def _add(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(row.as_py(), np.int64) for row in table["counts"])
-    return pa.table({"part": table["part"][:1], "slots": table["slots"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
-
-
-def count_words(texts: DataFrame) -> np.ndarray:
-    """Counts of all words and pairs of words in ``text``, by slot."""
-    schema = "part long, slots int, counts binary"
-    counts = texts.select("text").mapInArrow(_count, schema)
-    for _ in range(2):
-        counts = counts.withColumn("part", F.floor(F.col("part") / FAN_IN)).groupBy("part", "slots").applyInArrow(_add, schema)
-    total = np.zeros(WORD_SLOTS + PAIR_SLOTS, np.int64)
-    for row in counts.withColumn("part", F.lit(0).cast("long")).groupBy("part", "slots").applyInArrow(_add, schema).toLocalIterator():
-        total[row.slots * RANGE : (row.slots + 1) * RANGE] = np.frombuffer(row.counts, np.int64)
-    return total
-
-
-def word_losses(counts: np.ndarray, word: np.ndarray, pair: np.ndarray, follows: np.ndarray) -> np.ndarray:
-    """Each word's negative log-probability after the word before it."""
-    words = counts[:WORD_SLOTS]
-    alone = (words[word] + WORD_PRIOR) / (words.sum() + WORD_PRIOR * WORD_SLOTS)
-    before = np.concatenate([[0], words[word[:-1]]])[: len(word)]
-    after = (counts[pair] + PAIR_PRIOR * alone) / (before + PAIR_PRIOR)
-    return -np.log(np.where(follows, after, alone))
-
-
-def _losses(models):
-    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, background = models.value
+        words = words_of(batch["text"])
+        pair, at, n = np.unique(pair_codes(words), return_index=True, return_counts=True)
+        yield pa.record_batch({"pair": pa.array(pair.view(np.int64)), "word": pa.array(words.hashes[at].view(np.int64)), "n": pa.array(n, pa.int64())})
+
+
+def count_pairs(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """How often each ``pair`` occurs in ``docs`` (``every``) and in ``target`` (``wanted``)."""
+    every, wanted = (texts.select("text").mapInArrow(_count, "pair long, word long, n long") for texts in (docs, target))
+    none = F.lit(0).cast("long")
+    both = every.select("pair", "word", F.col("n").alias("every"), none.alias("wanted")).unionByName(
+        wanted.select("pair", "word", none.alias("every"), F.col("n").alias("wanted"))
+    )
+    return both.groupBy("pair", "word").agg(F.sum("every").alias("every"), F.sum("wanted").alias("wanted"))
+
+
+def most_frequent(counts: DataFrame) -> Column:
+    """Whether a row of ``counts`` is among the MOST_FREQUENT by ``every``; of equally frequent rows all are or none."""
+    least, held = 1 << 62, 0
+    for row in counts.groupBy("every").count().orderBy(F.desc("every")).toLocalIterator():
+        held += row["count"]
+        if held > MOST_FREQUENT:
+            break
+        least = row.every
+    return F.col("every") >= least
+
+
+def _with_word_counts(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """``pairs`` with the counts of their words: ``of_word`` and ``of_before``, null at the start of a text."""
+    counts = F.struct("every", "wanted")
+    frequent = words.where(most_frequent(words))
+    rows = pairs.withColumn("before", _word_before())
+    for name in ("word", "before"):
+        rows = rows.join(F.broadcast(frequent.select(F.col("word").alias(name), counts.alias(f"of_{name}"))), name, "left")
+    complete = F.col("of_word").isNotNull() & (F.col("of_before").isNotNull() | (F.col("before") == 0))
+    rest = rows.where(~complete)
+    for name in ("word", "before"):
+        # Rows that have the count already are spread by their pair, which is no word's hash.
+        wanted = F.when(F.col(f"of_{name}").isNull() & (F.col(name) != 0), F.col(name)).otherwise(F.col("pair"))
+        found = words.select(F.col("word").alias("key"), counts.alias("found"))
+        missing = F.col(f"of_{name}").isNull() & (F.col(name) != 0)
+        rest = rest.withColumn("key", wanted).join(found, "key", "left")
+        rest = rest.withColumn(f"of_{name}", F.when(missing, F.col("found")).otherwise(F.col(f"of_{name}"))).drop("key", "found")
+    return rows.where(complete).unionByName(rest)
+
+
+def pair_losses(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Negative log-probability of each pair's second word after its first, in both models, in units of 1 / UNIT."""
+    total = words.agg(F.count("*").alias("n"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("every", "wanted")]).first()
+    scale = {"wanted": 1.0, "every": max(1, total.wanted) / max(1, total.every)}
+
+    def loss(model: str) -> Column:
+        count = lambda c: F.col(c) * F.lit(scale[model])
+        alone = (count(f"of_word.{model}") + WORD_PRIOR) / F.lit(total[model] * scale[model] + WORD_PRIOR * total.n)
+        after = (count(model) + PAIR_PRIOR * alone) / (count(f"of_before.{model}") + PAIR_PRIOR)
+        return F.round(-F.log(F.when(F.col("before") == 0, alone).otherwise(after)) * UNIT).cast("long")
+
+    return _with_word_counts(pairs, words).select("pair", "every", loss("wanted").alias("target"), loss("every").alias("background"))
+
+
+def _look_up(frequent):
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, *losses = frequent.value
         for batch in slices(batches):
             words = words_of(batch["text"])
-            found = slots(words)
-            n, row = np.diff(words.first), np.repeat(np.arange(batch.num_rows), np.diff(words.first))
-            mean = [np.bincount(row, word_losses(m, *found), batch.num_rows) / np.maximum(n, 1) for m in (target, background)]
+            codes, n = pair_codes(words).view(np.int64), np.diff(words.first)
+            row = np.repeat(np.arange(batch.num_rows), n)
+            at = np.minimum(np.searchsorted(pairs, codes), max(0, len(pairs) - 1))
+            known = pairs[at] == codes if len(pairs) else np.zeros(len(codes), bool)
+            target, background = (np.bincount(row[known], x[at[known]], batch.num_rows).astype(np.int64) for x in losses)
+            bounds = np.concatenate([[0], np.cumsum(~known)])[words.first].astype(np.int32)
             yield pa.record_batch(
                 {
+                    "row": batch["row"],
                     "doc_id": batch["doc_id"],
                     "n_words": pa.array(n, pa.int64()),
-                    **{k: pa.array(v, mask=n == 0) for k, v in zip(("target_loss", "background_loss"), mean)},
-                    "score": pa.array(mean[0] - mean[1]),
+                    "target": pa.array(target),
+                    "background": pa.array(background),
+                    "others": pa.ListArray.from_arrays(pa.array(bounds), pa.array(codes[~known])),
                 }
             )
 
-    return losses
+    return look_up
 
 
 def score_by_difference(spark: SparkSession, docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -106,8 +140,24 @@ def score_by_difference(spark: SparkSession, docs: DataFrame, target: DataFrame)
     nats; ``score`` is the first less the second. A text without words has no losses and scores 0.
     Repeated rows each keep a row and count each.
     """
-    wanted, every = count_words(target).astype(np.float32), count_words(docs).astype(np.float32)
-    every *= max(1.0, float(wanted[:WORD_SLOTS].sum())) / max(1.0, float(every[:WORD_SLOTS].sum()))
+    tables = WorkTables(spark, "scoring")
+    pairs = tables.save(count_pairs(docs, target))
+    words = tables.save(pairs.groupBy("word").agg(F.sum("every").alias("every"), F.sum("wanted").alias("wanted")))
+    losses = tables.save(pair_losses(pairs, words))
+    tables.drop(pairs)
+    tables.drop(words)
+    is_frequent = most_frequent(losses)
+    held = losses.where(is_frequent).select("pair", "target", "background").toArrow().sort_by("pair")
+    frequent = spark.sparkContext.broadcast(tuple(held[c].to_numpy() for c in held.column_names))
+
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_words long, target_loss double, background_loss double, score double"
-    return docs.select("doc_id", "text").mapInArrow(_losses(spark.sparkContext.broadcast((wanted, every))), schema)
+    schema = f"row long, doc_id {kind}, n_words long, target long, background long, others array<long>"
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    rows = tables.save(numbered.mapInArrow(_look_up(frequent), schema))
+    others = rows.select("row", F.explode("others").alias("pair")).join(losses.where(~is_frequent), "pair")
+    sums = others.groupBy("row").agg(F.sum("target").alias("more_target"), F.sum("background").alias("more_background"))
+    mean = lambda c: (F.col(c) + F.coalesce(f"more_{c}", F.lit(0))) / F.when(F.col("n_words") > 0, F.col("n_words") * F.lit(float(UNIT)))
+    scored = rows.drop("others").join(sums, "row", "left").select(
+        "doc_id", "n_words", mean("target").alias("target_loss"), mean("background").alias("background_loss")
+    )
+    return scored.withColumn("score", F.coalesce(F.col("target_loss") - F.col("background_loss"), F.lit(0.0)))
