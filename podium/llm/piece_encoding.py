@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from podium.llm.known_words import KnownWords
@@ -198,6 +199,19 @@ def _decode(model: str):
     return decode
 
 
+def _round_trip(model: str):
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = load_pieces(model)
+        known = KnownWords(stretch_encoder(pieces))
+        for batch in batches:
+            ids = encode_texts(batch["text"], pieces, known)
+            decoded = decode_texts(ids, pieces)
+            same = pc.equal(decoded, pc.fill_null(batch["text"], "").cast(pa.string()))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "piece_ids": ids, "text": decoded, "unchanged": same})
+
+    return round_trip
+
+
 def encode_pieces(docs: DataFrame, model: str) -> DataFrame:
     """``doc_id`` and ``piece_ids`` of every row; a null or empty text has no ids. Repeated rows each keep a row."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -208,3 +222,13 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """``doc_id`` and ``text`` of every row of ``piece_ids``; a text without ids is empty."""
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "piece_ids").mapInArrow(_decode(model), f"doc_id {kind}, text string")
+
+
+def round_trip_pieces(docs: DataFrame, model: str) -> DataFrame:
+    """``doc_id``, ``piece_ids``, the ``text`` they decode to and whether it is ``unchanged``, for every row of ``docs``.
+
+    A null text reads as empty.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, piece_ids array<int>, text string, unchanged boolean"
+    return docs.select("doc_id", "text").mapInArrow(_round_trip(model), schema)

@@ -15,7 +15,7 @@ from podium.llm.lm_scoring import score_by_difference
 from podium.llm.ngram_join import join_near_copies
 from podium.llm.packing import pack_documents
 from podium.llm.paragraph_dedup import repeated_passages
-from podium.llm.piece_encoding import decode_pieces, encode_pieces
+from podium.llm.piece_encoding import round_trip_pieces
 from podium.llm.secret_scan import find_secrets
 from podium.llm.top_products import top_products
 from podium.llm.toxicity import fit_toxicity, score_toxicity
@@ -68,10 +68,9 @@ def repeated_paragraphs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's piece ids and the text they decode to."""
-    model = vocabulary("piece_bpe_32k.model")
-    encoded = encode_pieces(read_table(spark, tables_dir, "documents"), model)
-    return encoded.withColumn("n_pieces", F.size("piece_ids"))
+    """Every document's piece ids, the text they decode to and whether it is the document's."""
+    found = round_trip_pieces(read_table(spark, tables_dir, "documents"), vocabulary("piece_bpe_32k.model"))
+    return found.withColumn("n_pieces", F.size("piece_ids"))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
