@@ -78,11 +78,21 @@ def word_starts(data: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def ends_in_space(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether each span of ``data`` ends in white space."""
+    last, second, third = (np.where(end - k >= start, data[np.maximum(end - k, 0)], 0) for k in (1, 2, 3))
+    found = np.isin(last, [9, 10, 11, 12, 13, 32]) | (second == 0xC2) & np.isin(last, [0x85, 0xA0])
+    general = (second == 0x80) & ((last <= 0x8A) | np.isin(last, [0xA8, 0xA9, 0xAF])) | (second == 0x81) & (last == 0x9F)
+    found |= (third == 0xE2) & general | (third == 0xE1) & (second == 0x9A) & (last == 0x80)
+    return found | (third == 0xE3) & (second == 0x80) & (last == 0x80)
+
+
 def word_encoder(vocabulary: str):
     """A function from new words (spans of a buffer) to their token ids and each word's number of ids.
 
     Words that start with white space are joined into one text and told apart again by the length of
-    their tokens. Others would run into the one before, so those go one by one.
+    their tokens. Others would run into the one before, and those that end in white space, as the last of a
+    text may, into the one after, so those go one by one.
     """
     encoding, sizes = load_encoding(vocabulary)
 
@@ -91,7 +101,7 @@ def word_encoder(vocabulary: str):
         return np.array(ids, np.uint32)
 
     def encode_words(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        joined = np.isin(data[start], [9, 10, 11, 12, 13, 32])
+        joined = np.isin(data[start], [9, 10, 11, 12, 13, 32]) & ~ends_in_space(data, start, end)
         text, bounds = take_spans(data, start[joined], end[joined])
         ids = encode(text)
         counts = np.zeros(len(start), np.int64)
