@@ -109,7 +109,7 @@ def _passage_keys(width: int, bands: int):
             lead = np.flatnonzero(head)[np.cumsum(head) - 1]
             yield pa.record_batch(
                 {
-                    "key": pa.array(key.view(np.int64), mask=~head),
+                    "key": pa.array(key.view(np.int64)),
                     **{n: pa.array(v, t) for n, v, t in (("doc_id", doc, pa.int64()), ("at", at, pa.int32()), ("size", size, pa.int32()))},
                     **{
                         f"lead_{n}": pa.array(v[lead], t, mask=head)
@@ -152,12 +152,16 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, width: int = 5, perc
     schema = "key long, doc_id long, at int, size int, lead_doc_id long, lead_at int, lead_size int"
     rows = named.mapInArrow(_passage_keys(width, tune_bands(percent)), schema)
     place, lead = F.struct(*PLACE), F.struct(*[F.col(f"lead_{c}").alias(c) for c in PLACE])
-    keyed = rows.where("key is not null").select("key", place.alias("own"))
-    spread = keyed.select("own", F.min("own").over(Window.partitionBy("key")).alias("lead"))
-    tied = rows.where("key is null").select(place.alias("own"), lead.alias("lead"))
+    key = F.when(F.col("size") == 0, F.col("key"))
+    keyed = rows.where("lead_doc_id is null").select("key", "size", place.alias("own"))
+    spread = keyed.select(key.alias("key"), "own", F.min("own").over(Window.partitionBy("key")).alias("lead"), F.lit(False).alias("tied"))
+    tied = rows.where("lead_doc_id is not null").select(key.alias("key"), place.alias("own"), lead.alias("lead"), F.lit(True).alias("tied"))
     pairs = tables.save(spread.unionByName(tied).where("own != lead").distinct())
 
-    windows = pairs.where("own.size = 0 and own.doc_id != lead.doc_id")
+    # What leads a window in its slice of texts may itself repeat an earlier document.
+    leads = pairs.where("own.size = 0 and not tied").select("key", F.col("own").alias("lead"), F.col("lead").alias("first"))
+    windows = pairs.where("own.size = 0").join(leads, ["key", "lead"], "left").select("own", F.coalesce("first", "lead").alias("lead"))
+    windows = windows.where("own.doc_id != lead.doc_id").distinct()
     exact = windows.select("own.*", F.lit(False).alias("kept")).unionByName(windows.select("lead.*", F.lit(True).alias("kept")))
     exact = exact.distinct().withColumn("size", F.lit(WINDOW_WORDS))
 
