@@ -9,6 +9,7 @@ A passage may also be repeated in the middle of longer paragraphs. So running
 text is covered by short windows that start at words chosen by content,
 densely enough that any repeated passage of REPEATED_WORDS words holds one whole. A window has
 a single band over all its words, since only exact repeats are wanted there.
+Windows that match are then extended, word by word, to where the two texts part.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ LEAST_WORDS = 25
 WINDOW_WORDS = 25
 # A repeat of this many words is found wherever it stands.
 REPEATED_WORDS = 50
+# A repeat goes on for fewer words than this beyond its first and last window.
+MARGIN = REPEATED_WORDS - WINDOW_WORDS
 
 
 def tune_bands(percent: int, recall: float = 0.995, rows: int = 4) -> int:
@@ -137,13 +140,54 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"cluster": cluster, "id": ids, "text": pa.array(texts, pa.string())})
 
 
+def _margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the words before (nearest first) and after each window that starts at one of a row's ``starts``; 0 beyond the text."""
+    reach = np.concatenate([-1 - np.arange(MARGIN), WINDOW_WORDS + np.arange(MARGIN)])
+    for batch in slices(batches):
+        words, lists = words_of(batch["text"]), batch["starts"]
+        at, row = lists.flatten().to_numpy(), np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
+        # Rows that repeat a doc_id with another text may be shorter.
+        whole = at + WINDOW_WORDS <= np.diff(words.first)[row]
+        at, row = at[whole], row[whole]
+        place = (words.first[row] + at)[:, None] + reach
+        inside = (place >= words.first[row, None]) & (place < words.first[row + 1, None])
+        near = np.where(inside, words.hashes[np.where(inside, place, 0)], 0) if len(at) else np.zeros((0, 2 * MARGIN), np.uint64)
+        yield pa.record_batch(
+            {"doc_id": batch["doc_id"].take(pa.array(row)), "at": pa.array(at, pa.int32()), "near": pa.array([n.tobytes() for n in near], pa.binary())}
+        )
+
+
+def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Both places of each matching pair of windows, with all the words around them that are the same in both texts."""
+    for batch in batches:
+        own, lead = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, 2, MARGIN) for c in ("own_near", "lead_near"))
+        before, after = np.logical_and.accumulate((own == lead) & (own != 0), axis=2).sum(2).T
+        size = pa.array(WINDOW_WORDS + before + after, pa.int32())
+        for name, kept in (("own", False), ("lead", True)):
+            at = pa.array(batch[f"{name}_at"].to_numpy() - before, pa.int32())
+            yield pa.record_batch({"doc_id": batch[f"{name}_id"], "at": at, "size": size, "kept": pa.array([kept] * len(size))})
+
+
+def _whole_repeats(tables: WorkTables, named: DataFrame, windows: DataFrame) -> DataFrame:
+    """The full stretches that the texts of matching ``windows`` (``own``, ``lead``) have in common."""
+    places = windows.select("own.doc_id", "own.at").unionByName(windows.select("lead.doc_id", "lead.at")).distinct()
+    starts = places.groupBy(F.col("doc_id").alias("starts_of")).agg(F.collect_list("at").alias("starts"))
+    likely, _ = split_by_ids(named, "doc_id", places.select("doc_id"))
+    wanted = likely.join(starts, likely.doc_id == starts.starts_of).select("doc_id", "text", "starts")
+    near = tables.save(wanted.mapInArrow(_margins, "doc_id long, at int, near binary"))
+    pairs = windows.select(*[F.col(f"{n}.{c}").alias(f"{n}_{k}") for n in ("own", "lead") for c, k in (("doc_id", "id"), ("at", "at"))])
+    for name in ("own", "lead"):
+        pairs = pairs.join(near.select(*[F.col(c).alias(f"{name}_{k}") for c, k in (("doc_id", "id"), ("at", "at"), ("near", "near"))]), [f"{name}_id", f"{name}_at"])
+    return pairs.mapInArrow(_extend, "doc_id long, at int, size int, kept boolean").distinct()
+
+
 def repeated_passages(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Passages that occur in more than one document: ``doc_id``, ``at``, ``size`` and ``kept``.
 
     ``docs`` has ``doc_id`` and ``text``. A passage is ``size`` words from word ``at``
     (from 0) of its document. Paragraphs of LEAST_WORDS words or more repeat each other when their
     sets of ``width``-word shingles have a Jaccard similarity of ``percent`` in a hundred or more;
-    shorter stretches, when WINDOW_WORDS words in a row are the same. ``kept`` marks the first
+    shorter stretches, when WINDOW_WORDS words in a row are the same; those reach as far as the texts agree. ``kept`` marks the first
     occurrence, by ``doc_id`` and place. Overlapping passages of one document are joined. Null and empty
     texts and rows without a ``doc_id`` have none.
     """
@@ -161,9 +205,8 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, width: int = 5, perc
     # What leads a window in its slice of texts may itself repeat an earlier document.
     leads = pairs.where("own.size = 0 and not tied").select("key", F.col("own").alias("lead"), F.col("lead").alias("first"))
     windows = pairs.where("own.size = 0").join(leads, ["key", "lead"], "left").select("own", F.coalesce("first", "lead").alias("lead"))
-    windows = windows.where("own.doc_id != lead.doc_id").distinct()
-    exact = windows.select("own.*", F.lit(False).alias("kept")).unionByName(windows.select("lead.*", F.lit(True).alias("kept")))
-    exact = exact.distinct().withColumn("size", F.lit(WINDOW_WORDS))
+    windows = tables.save(windows.where("own.doc_id != lead.doc_id").distinct())
+    exact = _whole_repeats(tables, named, windows)
 
     node = lambda c: F.xxhash64(f"{c}.doc_id", f"{c}.at")
     alike = pairs.where("own.size > 0").select(node("own").alias("a"), node("lead").alias("b"), "own", "lead")
