@@ -11,10 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from podium.llm.language_mixture import fit_languages, identify_languages
 from podium.llm.lm_scoring import score_by_difference
+from podium.llm.middle_fill import fill_in_middle, original_text
 from podium.llm.ngram_join import join_near_copies
 from podium.llm.packing import pack_documents
 from podium.llm.paragraph_dedup import repeated_passages
+from podium.llm.periodic_runs import periodic_runs
 from podium.llm.piece_encoding import round_trip_pieces
 from podium.llm.secret_scan import find_secrets
 from podium.llm.top_products import top_products
@@ -88,3 +91,39 @@ def quality_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed, and by which rule."""
     return judge_urls(read_table(spark, tables_dir, "pages"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Languages of every document, learnt from three quarters of those that name theirs."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    model = fit_languages(docs.where(~held_out))
+    return identify_languages(docs, model).withColumn("held_out", held_out)
+
+
+def middle_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of it and of the text rebuilt from it."""
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return fill_in_middle(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        digest(F.col("output")).alias("output_sha256"), digest(original_text()).alias("restored_sha256"),
+    )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many word runs each document has, its most repeated one, and digests of all runs and of the text without repeats."""
+    more = lambda best, run: F.when(
+        best["length"].isNull() | (run["length"] * best["period"] > best["length"] * run["period"]), run
+    ).otherwise(best)
+    # Runs come by start and period, so the first of equally repeated ones stays.
+    nothing = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    listed = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    found = periodic_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.reduce("runs", nothing, more).alias("best"),
+        F.sha2(F.array_join(listed, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+    return found.select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
