@@ -12,7 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.values import GAMES_OPENING_DAY
-from podium.plans import participation, quality, report_text, roster_jobs, shared_pass, snapshot, statistics
+from podium.plans import (
+    participation,
+    quality,
+    record_history,
+    report_text,
+    roster_jobs,
+    shared_pass,
+    snapshot,
+    statistics,
+    suspect_measures as suspects,
+)
 from podium.session import new_work_dir
 from podium.streaming import roster_stream
 from podium.sources.tables import (
@@ -353,3 +363,13 @@ def participation_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def event_clashes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of events that share athletes."""
     return participation.event_clashes(_athletes(spark, tables_dir))
+
+
+def athlete_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each athlete's roster line with the period in which it was current."""
+    return record_history.record_history(_lines(spark, tables_dir)).select(*record_history.COLUMNS)
+
+
+def suspect_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heights and weights far outside the usual range, with heights typed in metres corrected."""
+    return suspects.suspect_measures(_athletes(spark, tables_dir))
