@@ -24,7 +24,7 @@ from podium.plans import (
     suspect_measures as suspects,
 )
 from podium.session import new_work_dir
-from podium.streaming import roster_stream
+from podium.streaming import load_watch, roster_stream
 from podium.sources.tables import (
     ATHLETES,
     DELEGATIONS,
@@ -373,3 +373,14 @@ def athlete_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def suspect_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Heights and weights far outside the usual range, with heights typed in metres corrected."""
     return suspects.suspect_measures(_athletes(spark, tables_dir))
+
+
+def overdue_files_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Announced files that did not start to load within a day, from announcements and lines as they stream in."""
+    files, lines = (table_path(tables_dir, name) for name in (ROSTER_FILES, ROSTER_LINES))
+    return load_watch.run_overdue_files(spark, files, lines, new_work_dir(spark, "overdue_files_stream"))
+
+
+def load_bursts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each delegation's lines were loaded without longer pauses, as they stream in."""
+    return load_watch.run_load_bursts(spark, table_path(tables_dir, ROSTER_LINES), new_work_dir(spark, "load_bursts_stream"))

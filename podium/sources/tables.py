@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 ROSTER_LINES = "roster_lines"
 ROSTER_FILES = "roster_files"
@@ -29,6 +29,20 @@ ROSTER_LINES_SCHEMA = StructType(
     ]
 )
 
+# Columns of a roster-files table: one row per announced file.
+ROSTER_FILES_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType()),
+        StructField("delegation_code", StringType()),
+        StructField("batch_no", LongType()),
+        StructField("delivered_at", TimestampType()),
+        StructField("declared_lines", IntegerType()),
+        StructField("has_header", BooleanType()),
+        StructField("encoding", StringType()),
+        StructField("sender", StringType()),
+    ]
+)
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` inside ``tables_dir``."""

@@ -10,7 +10,8 @@ After each micro-batch the current table is published as a new version
 ``<published>/<batch id>``. A version is written from the batch's own
 output (and, for upserts, the previous version), so when a batch is
 replayed after a failure it rewrites exactly the same version; readers
-take the newest complete version.
+take the newest complete version. A large upserted table is kept in parts: a
+version holds only the parts that its batch changed, and a note of where the others lie.
 """
 
 from __future__ import annotations
@@ -23,18 +24,21 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import StructType
 
 from podium.operators.filters import filter_min_fields
 from podium.operators.ranking import best_per_group
 from podium.plans import quality
 from podium.plans.roster_jobs import athlete_bmi
-from podium.sinks.text import SUCCESS_MARKER
+from podium.sinks.parts import read_note, read_parts, update_parts, write_note
 from podium.functions.text import is_blank_line, strip_quotes
 from podium.functions.values import parse_number
 from podium.sources.roster_lines import field, is_csv_header, line_text, split_rows
 from podium.sources.tables import ROSTER_LINES_SCHEMA
 
 _VERSION_DIGITS = 20
+# Note in a version's folder that says where the table's parts lie; written last, so it marks a complete version.
+_PLACES = "_places"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -43,14 +47,16 @@ def _fs(spark: SparkSession, path: str):
     return jvm, p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def read_line_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Roster lines arriving as Parquet files under ``path`` (a folder or one file).
+def read_line_stream(
+    spark: SparkSession, path: str, files_per_batch: int | None = None, schema: StructType = ROSTER_LINES_SCHEMA
+) -> DataFrame:
+    """Roster lines (or rows of another ``schema``) arriving as Parquet files under ``path`` (a folder or one file).
 
     A streaming file source watches a folder; for a single file it watches
     the file's folder, limited to that file name. The schema is fixed, so
     the stream can start before the first file arrives.
     """
-    reader = spark.readStream.schema(ROSTER_LINES_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     _, p, fs = _fs(spark, path)
@@ -68,7 +74,7 @@ def published_versions(spark: SparkSession, published: str) -> list[int]:
     out = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), SUCCESS_MARKER)):
+        if name.isdigit() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), _PLACES)):
             out.append(int(name))
     return sorted(out)
 
@@ -80,33 +86,58 @@ def _version_path(published: str, batch_id: int) -> str:
 def read_published(spark: SparkSession, published: str) -> DataFrame | None:
     """The newest complete published table, or None before the first batch."""
     versions = published_versions(spark, published)
-    if not versions:
-        return None
-    return spark.read.parquet(_version_path(published, versions[-1]))
+    return read_parts(spark, _places(spark, published, versions[-1])) if versions else None
+
+
+def _places(spark: SparkSession, published: str, batch_id: int) -> dict[str, str]:
+    return read_note(spark, os.path.join(_version_path(published, batch_id), _PLACES))
 
 
 def publish_whole(published: str) -> Callable[[DataFrame, int], None]:
     """Sink for complete-mode output: each batch is the whole table."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_version_path(published, batch_id))
+        path = _version_path(published, batch_id)
+        batch.write.mode("overwrite").parquet(path)
+        write_note(batch.sparkSession, os.path.join(path, _PLACES), {"0": path})
 
     return sink
 
 
-def publish_upsert(published: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """Sink for update-mode output: changed rows replace the rows with the same keys."""
+def publish_upsert(published: str, keys: list[str], parts: int = 1) -> Callable[[DataFrame, int], None]:
+    """Sink for update-mode output: changed rows replace the rows with the same keys, in the parts that have such rows."""
+
+    def replace(standing: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if standing is None:
+            return batch
+        changed = batch.select(*[F.col(k).alias(f"changed_{k}") for k in keys])
+        same = [F.equal_null(F.col(k), F.col(f"changed_{k}")) for k in keys]
+        return standing.join(changed, same, "left_anti").unionByName(batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, path = batch.sparkSession, _version_path(published, batch_id)
         earlier = [v for v in published_versions(spark, published) if v < batch_id]
-        merged = batch
-        if earlier:
-            previous = spark.read.parquet(_version_path(published, earlier[-1]))
-            changed = batch.select(*[F.col(k).alias(f"changed_{k}") for k in keys])
-            same = [F.equal_null(F.col(k), F.col(f"changed_{k}")) for k in keys]
-            merged = previous.join(changed, same, "left_anti").unionByName(batch)
-        merged.write.mode("overwrite").parquet(_version_path(published, batch_id))
+        places = _places(spark, published, earlier[-1]) if earlier else {}
+        # Without parts to find out first, the batch is read by a single job.
+        batch = batch.persist() if parts > 1 else batch
+        try:
+            places = update_parts(spark, places, batch, keys, parts, path, replace)
+        finally:
+            batch.unpersist()
+        write_note(spark, os.path.join(path, _PLACES), places)
+
+    return sink
+
+
+def publish_view(
+    published: str, keys: list[str], view: Callable[[DataFrame], DataFrame], views: str
+) -> Callable[[DataFrame, int], None]:
+    """Like ``publish_upsert``, and after each batch publishes ``view`` of the whole table under ``views``."""
+    upsert, whole = publish_upsert(published, keys), publish_whole(views)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        upsert(batch, batch_id)
+        whole(view(read_parts(batch.sparkSession, _places(batch.sparkSession, published, batch_id))), batch_id)
 
     return sink
 
@@ -297,6 +328,9 @@ STREAMS = {
     "current_roster_stream": current_roster_stream,
 }
 
+# Parts of the published tables that are too large to be written whole after each batch.
+PARTS = {"current_roster_stream": 32}
+
 
 def run_stream_report(
     spark: SparkSession,
@@ -312,7 +346,7 @@ def run_stream_report(
     """
     stream, mode, keys = STREAMS[name](read_line_stream(spark, source, files_per_batch))
     published = os.path.join(work_dir, "published")
-    sink = publish_whole(published) if keys is None else publish_upsert(published, keys)
+    sink = publish_whole(published) if keys is None else publish_upsert(published, keys, PARTS.get(name, 1))
     run_until_caught_up(stream, mode, sink, os.path.join(work_dir, "checkpoint"))
     table = read_published(spark, published)
     if table is None:
