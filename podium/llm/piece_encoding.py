@@ -23,9 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from podium.llm.known_words import KnownWords
-from podium.llm.word_hashes import take_rows, text_buffer
+from podium.llm.word_hashes import slices, take_rows, text_buffer
 
 SLICE_BYTES = 4 << 20
+# Pieces decoded at a time.
+SLICE_PIECES = 1 << 17
 # What a byte piece costs beyond the rarest piece.
 BYTE_PENALTY = 2.0
 BASE = 0x9E3779B97F4A7C15
@@ -177,7 +179,8 @@ def decode_texts(ids: pa.Array, pieces: Pieces) -> pa.Array:
     flat = ids.values.to_numpy()
     sizes = np.diff(pieces.first)[flat]
     ends = np.concatenate([[0], np.cumsum(sizes)])[offsets]
-    data = take_rows(pieces.bytes, pieces.first, flat[: offsets[-1]])[0].tobytes()
+    parts = (flat[i : min(i + SLICE_PIECES, offsets[-1])] for i in range(0, offsets[-1], SLICE_PIECES))
+    data = b"".join(take_rows(pieces.bytes, pieces.first, part)[0].tobytes() for part in parts)
     return pa.array([data[a + 1 : b].decode(errors="replace") if b > a else "" for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())], pa.string())
 
 
@@ -185,7 +188,7 @@ def _encode(model: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model)
         known = KnownWords(stretch_encoder(pieces))
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.record_batch({"doc_id": batch["doc_id"], "piece_ids": encode_texts(batch["text"], pieces, known)})
 
     return encode
@@ -203,7 +206,7 @@ def _round_trip(model: str):
     def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = load_pieces(model)
         known = KnownWords(stretch_encoder(pieces))
-        for batch in batches:
+        for batch in slices(batches):
             ids = encode_texts(batch["text"], pieces, known)
             decoded = decode_texts(ids, pieces)
             same = pc.equal(decoded, pc.fill_null(batch["text"], "").cast(pa.string()))
