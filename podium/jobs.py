@@ -16,12 +16,15 @@ the count per reason. ``upsert-roster`` merges newly arrived roster line
 files into the current roster, one row per athlete code. ``fit-weights``
 saves the per-gender weight-on-height line and ``impute-weights`` applies a
 saved line to athletes without a usable weight. ``parse-csv`` cuts roster
-files into named fields and saves them.
+files into named fields and saves them. ``nightly-load`` does a night's whole
+work: it checks the lines that came in since the last load, sets bad ones aside,
+updates the current roster and rebuilds the reports, or changes nothing at all.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import logging
 import sys
 
@@ -30,6 +33,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.values import GAMES_OPENING_DAY
 from podium.plans import quality, statistics
+from podium.plans.nightly_load import load_night
 from podium.plans.roster_runner import run_roster_jobs
 from podium.session import build_session
 from podium.sinks.text import guard_output
@@ -125,6 +129,11 @@ def main(argv: list[str] | None = None) -> int:
     imp.add_argument("--athletes", required=True, help="athlete snapshot as Parquet")
     imp.add_argument("--fit", required=True, help="coefficients saved by fit-weights")
     imp.add_argument("--out", required=True)
+    nig = sub.add_parser("nightly-load", help="load the lines that came in since the last load")
+    nig.add_argument("--input", required=True, help="roster_lines table as Parquet")
+    nig.add_argument("--work", required=True, help="folder for the ledger and the loaded tables")
+    nig.add_argument("--until", type=dt.datetime.fromisoformat, help="load lines that came in before this time (UTC)")
+    nig.add_argument("--as-of", default=GAMES_OPENING_DAY)
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO)
@@ -146,6 +155,10 @@ def main(argv: list[str] | None = None) -> int:
         current = upsert_roster(spark, args.input, args.work, args.files_per_batch)
         log.info("current roster holds %d athlete codes", current.count())
         return 0
+    if args.command == "nightly-load":
+        if not load_night(spark, args.input, args.work, args.until, args.as_of):
+            log.info("no new lines in %s", args.input)
+        return 0
     lines = read_lines(spark, args.input, args.format)
     if args.command == "reports":
         out = run_roster_jobs(spark, lines, args.input, args.output_root, args.as_of, args.share_files)

@@ -55,11 +55,10 @@ def _bad_measure(value: Column) -> Column:
     return (value != "") & parse_number(value).isNull()
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every non-header line with ``reason`` (null for a line that passes) and its fields."""
-    rows = csv_rows(lines, "line_id", "file_name", "line_no")
+def failing_reason() -> Column:
+    """The first reason why a cut line (see ``csv_rows``) can't serve as an athlete record; null if it can."""
     f = F.col("fields")
-    reason = (
+    return (
         F.when(F.col("blank"), "blank")
         .when(~F.col("closed"), "unclosed_quote")
         .when(F.size(f) < FULL_WIDTH, "short")
@@ -68,7 +67,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(_bad_measure(csv_value(f, POSITION["weight"])), "bad_weight")
         .when(parse_date(csv_value(f, POSITION["birth_date"])).isNull(), "bad_birth_date")
     )
-    return compute_once(rows, reason=reason)
+
+
+def classify_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """Every non-header line with ``reason`` (null for a line that passes), its fields and the ``keep`` columns."""
+    return compute_once(csv_rows(lines, "line_id", "file_name", "line_no", *keep), reason=failing_reason())
 
 
 def quarantine_bad_lines(lines: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.values import GAMES_OPENING_DAY
 from podium.plans import (
+    nightly_load,
     participation,
     quality,
     record_history,
@@ -384,3 +385,10 @@ def overdue_files_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def load_bursts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each delegation's lines were loaded without longer pauses, as they stream in."""
     return load_watch.run_load_bursts(spark, table_path(tables_dir, ROSTER_LINES), new_work_dir(spark, "load_bursts_stream"))
+
+
+def nightly_roster_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What became of every line of each roster file when it was loaded."""
+    work_dir = new_work_dir(spark, "nightly_roster_load")
+    nightly_load.load_night(spark, table_path(tables_dir, ROSTER_LINES), work_dir)
+    return nightly_load.loaded_files(spark, work_dir)

@@ -163,6 +163,16 @@ def csv_value(fields: Column | str, position: int) -> Column:
     return _unquote(F.get(_col(fields), F.lit(position)))
 
 
+def cut_csv(lines: DataFrame, *keep: str) -> DataFrame:
+    """All lines cut as CSV: ``text``, raw ``fields`` (read them with ``csv_value``), and
+    ``closed``, ``blank`` and ``header`` flags.
+    """
+    rows = compute_once(lines.select(*keep, line_text("line").alias("text")), fields=raw_csv_fields("text"))
+    return compute_once(
+        rows, closed=~ends_unclosed("fields"), blank=is_blank_line("text"), header=is_header_field(csv_value("fields", 0))
+    )
+
+
 def csv_rows(lines: DataFrame, *keep: str) -> DataFrame:
     """Lines cut as CSV: ``text``, raw ``fields`` (read them with ``csv_value``), and
     ``closed`` and ``blank`` flags.
@@ -170,9 +180,7 @@ def csv_rows(lines: DataFrame, *keep: str) -> DataFrame:
     Header lines are left out; blank lines and lines with an unclosed quote
     are kept so that callers can decide what to do with them.
     """
-    rows = compute_once(lines.select(*keep, line_text("line").alias("text")), fields=raw_csv_fields("text"))
-    rows = compute_once(rows, closed=~ends_unclosed("fields"), blank=is_blank_line("text"))
-    return rows.where(~is_header_field(csv_value("fields", 0)))
+    return cut_csv(lines, *keep).where(~F.col("header")).drop("header")
 
 
 def csv_lines(lines: DataFrame, *keep: str) -> DataFrame:
