@@ -1,14 +1,15 @@
 """Scoring documents by cross-entropy difference between two language models.
 
-One model is estimated on texts of the kind wanted, the other on all
-documents. Both are bigram models over the same vocabulary, and the
-background counts are scaled to the size of the target's, so that smoothing treats
-them alike. A document's score is the mean difference of its words' losses: the
-lower, the more it reads like the target.
-
-Every word and every pair of words has a count of its own, in tables that grow with the corpus.
-The most frequent ones, a bounded number, are also sent to all tasks: those are looked up on the spot,
-and only the others are joined, so no join has a key that many rows share.
+One model is estimated on texts of the kind wanted, the other on a background
+sample of about as many documents. Both are bigram models over the same vocabulary, and what
+differs in the samples' sizes is scaled away, so that smoothing treats them alike. A document's score is the
+mean difference of its words' losses: the lower, the more it reads like the target.
+
+A loss is a sum of terms: one for the word, one for the word before it, and one for the
+pair, if both samples together have it more than once. So a single table of terms, which grows with the
+samples, serves for words and pairs. The most frequent terms, a bounded number, are sent to all tasks and looked up
+on the spot. Only the others are joined, so no join has a key that many rows share. A bitmap of fixed size tells
+most codes without a term apart before that join; with more terms than it has room for, more codes take part.
 """
 
 from __future__ import annotations
@@ -20,113 +21,136 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm.word_hashes import Words, slices, words_of
+from podium.llm.word_hashes import STEP, mix, slices, words_of
 from podium.llm.work_tables import WorkTables
 
-# Words, and pairs of words, that every task holds.
+# Terms that every task holds.
 MOST_FREQUENT = 1 << 19
+# Bits that tell which codes may have a term.
+BITS = 1 << 26
 # Weight of the word's own frequency in a pair's, and of one unseen word.
 PAIR_PRIOR = 2.0
 WORD_PRIOR = 0.1
+# Pairs that occur less often in both samples together count as unseen.
+LEAST_PAIRS = 2
 # Losses are added up as whole multiples of 1 / UNIT, so that the order of rows makes no difference.
 UNIT = 1 << 24
-TURN = 17
+# Stands before the first and after the last word of a text.
+EDGE = np.uint64(0x5851F42D4C957F2D)
+# Counts of the target are kept in the upper half of a number, those of the background in the lower.
+HALF = 32
 
 
-def pair_codes(words: Words) -> np.ndarray:
-    """A code for each word with the word before it; the first word of a text is its own code."""
-    before = np.zeros_like(words.hashes)
-    before[1:] = words.hashes[:-1]
-    before[words.first[:-1][np.diff(words.first) > 0]] = 0
-    return (before << np.uint64(TURN) | before >> np.uint64(64 - TURN)) ^ words.hashes
+def text_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Codes of each text's words and closing edge, of each one's pair with the word before it, and how many each text has."""
+    found = words_of(texts)
+    counts = np.diff(found.first)
+    filled = counts > 0
+    words = np.insert(found.hashes, found.first[1:][filled], EDGE)
+    # What comes before a text's first word is the edge that closes the text before it.
+    before = np.concatenate([[EDGE], words[:-1]])[: len(words)]
+    return words, mix(before * STEP + words), counts + filled
 
 
-def _word_before() -> Column:
-    """The hash of the first word of ``pair``, whose second is ``word``; 0 at the start of a text."""
-    turned = F.col("pair").bitwiseXOR(F.col("word"))
-    return F.shiftrightunsigned(turned, TURN).bitwiseOR(F.shiftleft(turned, 64 - TURN))
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches):
-        words = words_of(batch["text"])
-        pair, at, n = np.unique(pair_codes(words), return_index=True, return_counts=True)
-        yield pa.record_batch({"pair": pa.array(pair.view(np.int64)), "word": pa.array(words.hashes[at].view(np.int64)), "n": pa.array(n, pa.int64())})
-
-
-def count_pairs(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """How often each ``pair`` occurs in ``docs`` (``every``) and in ``target`` (``wanted``)."""
-    every, wanted = (texts.select("text").mapInArrow(_count, "pair long, word long, n long") for texts in (docs, target))
-    none = F.lit(0).cast("long")
-    both = every.select("pair", "word", F.col("n").alias("every"), none.alias("wanted")).unionByName(
-        wanted.select("pair", "word", none.alias("every"), F.col("n").alias("wanted"))
+def _counter(unit: int, pairs: bool):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words, codes, _ = text_codes(batch["text"])
+            codes, at, n = np.unique(codes if pairs else words, return_index=True, return_counts=True)
+            columns = {"code": codes.view(np.int64), "word": words[at].view(np.int64), "n": n.astype(np.int64) * unit}
+            yield pa.record_batch({c: pa.array(v) for c, v in columns.items() if pairs or c != "word"})
+
+    return count
+
+
+def _counts(samples: tuple[DataFrame, DataFrame], pairs: bool) -> DataFrame:
+    keys = ["code", "word"] if pairs else ["code"]
+    schema = ", ".join(f"{c} long" for c in [*keys, "n"])
+    target, background = (s.select("text").mapInArrow(_counter(unit, pairs), schema) for s, unit in zip(samples, (1 << HALF, 1)))
+    return target.unionByName(background).groupBy(*keys).agg(F.sum("n").alias("n"))
+
+
+def _split(n: Column) -> dict[str, Column]:
+    """Counts in the target and in the background."""
+    return {"target": F.shiftright(n, HALF), "background": n.bitwiseAND((1 << HALF) - 1)}
+
+
+def background_sample(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """About as many rows of ``docs`` as ``target`` has, or all if that has more, picked by a hash of the row."""
+    wanted, every = target.count(), docs.count()
+    share = int(min(1.0, wanted / max(1, every)) * (1 << 32))
+    return docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 32)) < share)
+
+
+def loss_terms(tables: WorkTables, samples: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, dict[str, float]]:
+    """``code``, frequency ``n`` and terms in both models, in units of 1 / UNIT, and the loss of an unseen word in each."""
+    words = tables.save(_counts(samples, pairs=False))
+    pairs = _counts(samples, pairs=True).where(sum(_split(F.col("n")).values()) >= LEAST_PAIRS)
+    sums = words.agg(F.count("*").alias("distinct"), *[F.coalesce(F.sum(c), F.lit(0)).alias(k) for k, c in _split(F.col("n")).items()]).first()
+    scale = {"target": 1.0, "background": max(1, sums.target) / max(1, sums.background)}
+    mass = {m: sums[m] * scale[m] + WORD_PRIOR * (sums.distinct + 1) for m in scale}
+    unseen = {m: float(-np.log(WORD_PRIOR / mass[m])) for m in scale}
+    count = lambda n, m: _split(n)[m] * F.lit(scale[m])
+    alone = lambda n, m: (count(n, m) + WORD_PRIOR) / F.lit(mass[m])
+    whole = lambda loss, m: F.round(loss * UNIT).cast("long").alias(m)
+    total = sum(_split(F.col("n")).values()).alias("n")
+    of_words = words.select(
+        "code", total,
+        *[whole(F.log(count(F.col("n"), m) / PAIR_PRIOR + 1) - F.log(alone(F.col("n"), m)) - F.lit(unseen[m]), m) for m in scale],
+    )
+    joined = pairs.join(words.select(F.col("code").alias("word"), F.col("n").alias("of_word")), "word")
+    of_pairs = joined.select(
+        "code", total, *[whole(-F.log(1 + count(F.col("n"), m) / (PAIR_PRIOR * alone(F.col("of_word"), m))), m) for m in scale]
     )
-    return both.groupBy("pair", "word").agg(F.sum("every").alias("every"), F.sum("wanted").alias("wanted"))
+    terms = tables.save(of_words.unionByName(of_pairs))
+    tables.drop(words)
+    return terms, unseen
 
 
-def most_frequent(counts: DataFrame) -> Column:
-    """Whether a row of ``counts`` is among the MOST_FREQUENT by ``every``; of equally frequent rows all are or none."""
+def most_frequent(terms: DataFrame) -> Column:
+    """Whether a row of ``terms`` is among the MOST_FREQUENT by ``n``; of equally frequent rows all are or none."""
     least, held = 1 << 62, 0
-    for row in counts.groupBy("every").count().orderBy(F.desc("every")).toLocalIterator():
+    for row in terms.groupBy("n").count().orderBy(F.desc("n")).toLocalIterator():
         held += row["count"]
         if held > MOST_FREQUENT:
             break
-        least = row.every
-    return F.col("every") >= least
-
-
-def _with_word_counts(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """``pairs`` with the counts of their words: ``of_word`` and ``of_before``, null at the start of a text."""
-    counts = F.struct("every", "wanted")
-    frequent = words.where(most_frequent(words))
-    rows = pairs.withColumn("before", _word_before())
-    for name in ("word", "before"):
-        rows = rows.join(F.broadcast(frequent.select(F.col("word").alias(name), counts.alias(f"of_{name}"))), name, "left")
-    complete = F.col("of_word").isNotNull() & (F.col("of_before").isNotNull() | (F.col("before") == 0))
-    rest = rows.where(~complete)
-    for name in ("word", "before"):
-        # Rows that have the count already are spread by their pair, which is no word's hash.
-        wanted = F.when(F.col(f"of_{name}").isNull() & (F.col(name) != 0), F.col(name)).otherwise(F.col("pair"))
-        found = words.select(F.col("word").alias("key"), counts.alias("found"))
-        missing = F.col(f"of_{name}").isNull() & (F.col(name) != 0)
-        rest = rest.withColumn("key", wanted).join(found, "key", "left")
-        rest = rest.withColumn(f"of_{name}", F.when(missing, F.col("found")).otherwise(F.col(f"of_{name}"))).drop("key", "found")
-    return rows.where(complete).unionByName(rest)
-
-
-def pair_losses(pairs: DataFrame, words: DataFrame) -> DataFrame:
-    """Negative log-probability of each pair's second word after its first, in both models, in units of 1 / UNIT."""
-    total = words.agg(F.count("*").alias("n"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("every", "wanted")]).first()
-    scale = {"wanted": 1.0, "every": max(1, total.wanted) / max(1, total.every)}
-
-    def loss(model: str) -> Column:
-        count = lambda c: F.col(c) * F.lit(scale[model])
-        alone = (count(f"of_word.{model}") + WORD_PRIOR) / F.lit(total[model] * scale[model] + WORD_PRIOR * total.n)
-        after = (count(model) + PAIR_PRIOR * alone) / (count(f"of_before.{model}") + PAIR_PRIOR)
-        return F.round(-F.log(F.when(F.col("before") == 0, alone).otherwise(after)) * UNIT).cast("long")
-
-    return _with_word_counts(pairs, words).select("pair", "every", loss("wanted").alias("target"), loss("every").alias("background"))
-
-
-def _look_up(frequent):
+        least = row.n
+    return F.col("n") >= least
+
+
+def _bitmap(terms: DataFrame) -> np.ndarray:
+    """A bit for each code's place, set where a term has it."""
+    place = F.col("code").bitwiseAND(BITS - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
+    marks = terms.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
+    bits = np.zeros(BITS // 64, np.int64)
+    bits[marks["at"].to_numpy()] = marks["bits"].to_numpy()
+    return bits
+
+
+def _look_up(shared):
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, *losses = frequent.value
+        bits, frequent, *losses = shared.value
         for batch in slices(batches):
-            words = words_of(batch["text"])
-            codes, n = pair_codes(words).view(np.int64), np.diff(words.first)
-            row = np.repeat(np.arange(batch.num_rows), n)
-            at = np.minimum(np.searchsorted(pairs, codes), max(0, len(pairs) - 1))
-            known = pairs[at] == codes if len(pairs) else np.zeros(len(codes), bool)
+            words, pairs, n = text_codes(batch["text"])
+            codes = np.concatenate([words, pairs]).view(np.int64)
+            row = np.tile(np.repeat(np.arange(batch.num_rows), n), 2)
+            place = codes & (BITS - 1)
+            likely = np.flatnonzero((bits[place >> 6] >> (place & 63)) & 1)
+            codes, row = codes[likely], row[likely]
+            at = np.minimum(np.searchsorted(frequent, codes), max(0, len(frequent) - 1))
+            known = frequent[at] == codes if len(frequent) else np.zeros(len(codes), bool)
             target, background = (np.bincount(row[known], x[at[known]], batch.num_rows).astype(np.int64) for x in losses)
-            bounds = np.concatenate([[0], np.cumsum(~known)])[words.first].astype(np.int32)
+            order = np.argsort(row[~known], kind="stable")
+            bounds = np.concatenate([[0], np.cumsum(np.bincount(row[~known], minlength=batch.num_rows))]).astype(np.int32)
             yield pa.record_batch(
                 {
                     "row": batch["row"],
                     "doc_id": batch["doc_id"],
-                    "n_words": pa.array(n, pa.int64()),
+                    "n": pa.array(n, pa.int64()),
                     "target": pa.array(target),
                     "background": pa.array(background),
-                    "others": pa.ListArray.from_arrays(pa.array(bounds), pa.array(codes[~known])),
+                    "others": pa.ListArray.from_arrays(pa.array(bounds), pa.array(codes[~known][order])),
                 }
             )
 
@@ -136,28 +160,25 @@ def _look_up(frequent):
 def score_by_difference(spark: SparkSession, docs: DataFrame, target: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and ``score`` of every row of ``docs``.
 
-    ``target`` holds texts of the kind wanted. Losses are means over a document's words, in
-    nats; ``score`` is the first less the second. A text without words has no losses and scores 0.
+    ``target`` holds texts of the kind wanted. Losses are means over a document's words and its end, in
+    nats; ``score`` is the first less the second. A text without words has no losses and scores 0. A document that is
+    itself in one of the samples fits that model somewhat better than others of its kind do.
     Repeated rows each keep a row and count each.
     """
     tables = WorkTables(spark, "scoring")
-    pairs = tables.save(count_pairs(docs, target))
-    words = tables.save(pairs.groupBy("word").agg(F.sum("every").alias("every"), F.sum("wanted").alias("wanted")))
-    losses = tables.save(pair_losses(pairs, words))
-    tables.drop(pairs)
-    tables.drop(words)
-    is_frequent = most_frequent(losses)
-    held = losses.where(is_frequent).select("pair", "target", "background").toArrow().sort_by("pair")
-    frequent = spark.sparkContext.broadcast(tuple(held[c].to_numpy() for c in held.column_names))
+    terms, unseen = loss_terms(tables, (target, background_sample(docs, target)))
+    is_frequent = most_frequent(terms)
+    held = terms.where(is_frequent).select("code", "target", "background").toArrow().sort_by("code")
+    shared = spark.sparkContext.broadcast((_bitmap(terms), *[held[c].to_numpy() for c in held.column_names]))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {kind}, n_words long, target long, background long, others array<long>"
+    schema = f"row long, doc_id {kind}, n long, target long, background long, others array<long>"
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    rows = tables.save(numbered.mapInArrow(_look_up(frequent), schema))
-    others = rows.select("row", F.explode("others").alias("pair")).join(losses.where(~is_frequent), "pair")
+    rows = tables.save(numbered.mapInArrow(_look_up(shared), schema))
+    others = rows.select("row", F.explode("others").alias("code")).join(terms.where(~is_frequent), "code")
     sums = others.groupBy("row").agg(F.sum("target").alias("more_target"), F.sum("background").alias("more_background"))
-    mean = lambda c: (F.col(c) + F.coalesce(f"more_{c}", F.lit(0))) / F.when(F.col("n_words") > 0, F.col("n_words") * F.lit(float(UNIT)))
-    scored = rows.drop("others").join(sums, "row", "left").select(
-        "doc_id", "n_words", mean("target").alias("target_loss"), mean("background").alias("background_loss")
-    )
+    sum_of = lambda m: (F.col(m) + F.coalesce(f"more_{m}", F.lit(0))) / F.lit(float(UNIT))
+    mean = lambda m: F.when(F.col("n") > 0, sum_of(m) / F.col("n") + F.lit(unseen[m])).alias(f"{m}_loss")
+    scored = rows.drop("others").join(sums, "row", "left")
+    scored = scored.select("doc_id", F.greatest(F.col("n") - 1, F.lit(0)).alias("n_words"), mean("target"), mean("background"))
     return scored.withColumn("score", F.coalesce(F.col("target_loss") - F.col("background_loss"), F.lit(0.0)))
