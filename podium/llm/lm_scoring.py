@@ -1,15 +1,15 @@
 """Scoring documents by cross-entropy difference between two language models.
 
 One model is estimated on texts of the kind wanted, the other on a background
-sample of about as many documents. Both are bigram models over the same vocabulary, and what
+sample of about as many documents. Both are bigram models over the tokens of one vocabulary, and what
 differs in the samples' sizes is scaled away, so that smoothing treats them alike. A document's score is the
-mean difference of its words' losses: the lower, the more it reads like the target.
+mean difference of its tokens' losses: the lower, the more it reads like the target.
 
-A loss is a sum of terms: one for the word, one for the word before it, and one for the
-pair, if both samples together have it more than once. So a single table of terms, which grows with the
-samples, serves for words and pairs. The most frequent terms, a bounded number, are sent to all tasks and looked up
-on the spot. Only the others are joined, so no join has a key that many rows share. A bitmap of fixed size tells
-most codes without a term apart before that join; with more terms than it has room for, more codes take part.
+A loss is a sum of terms: one for the token, one for the token before it, and one for the
+pair, if a sample has it. The first two are as many as the vocabulary has tokens, so every task holds
+them. Pairs have counts of their own, in a table that grows with the samples. The most frequent ones, a bounded
+number, are also held by all tasks. Only the others are joined, so no join has a key that many rows share. A bitmap of
+fixed size tells most pairs without a count apart before that join; with more pairs than it has room for, more take part.
 """
 
 from __future__ import annotations
@@ -21,55 +21,46 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.llm.word_hashes import STEP, mix, slices, words_of
+from podium.llm.known_words import KnownWords
+from podium.llm.packing import load_encoding, token_rows, word_encoder
+from podium.llm.word_hashes import slices
 from podium.llm.work_tables import WorkTables
 
-# Terms that every task holds.
+# Pairs that every task holds.
 MOST_FREQUENT = 1 << 19
-# Bits that tell which codes may have a term.
-BITS = 1 << 26
-# Weight of the word's own frequency in a pair's, and of one unseen word.
+# Bits that tell which pairs may have a count.
+BITS = 1 << 24
+# Weight of the token's own frequency in a pair's, and of one unseen token.
 PAIR_PRIOR = 2.0
-WORD_PRIOR = 0.1
-# Pairs that occur less often in both samples together count as unseen.
-LEAST_PAIRS = 2
+TOKEN_PRIOR = 0.1
 # Losses are added up as whole multiples of 1 / UNIT, so that the order of rows makes no difference.
 UNIT = 1 << 24
-# Stands before the first and after the last word of a text.
-EDGE = np.uint64(0x5851F42D4C957F2D)
 # Counts of the target are kept in the upper half of a number, those of the background in the lower.
 HALF = 32
+# A pair's code is its first token, moved up by this many bits, and its second.
+TOKEN_BITS = 20
 
 
-def text_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes of each text's words and closing edge, of each one's pair with the word before it, and how many each text has."""
-    found = words_of(texts)
-    counts = np.diff(found.first)
-    filled = counts > 0
-    words = np.insert(found.hashes, found.first[1:][filled], EDGE)
-    # What comes before a text's first word is the edge that closes the text before it.
-    before = np.concatenate([[EDGE], words[:-1]])[: len(words)]
-    return words, mix(before * STEP + words), counts + filled
+def text_pairs(texts: pa.Array, known: KnownWords, edge: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of each text's token pairs, and how many each text has. ``edge`` stands before the first and after the last token."""
+    rows = list(token_rows(texts, known))
+    counts = np.array([len(ids) for ids in rows], np.int64)
+    end = np.array([edge], np.uint32)
+    tokens = np.concatenate([end, *(part for ids in rows if len(ids) for part in (ids, end))]).astype(np.int64)
+    # What comes before a text's first token is the edge that closes the text before it.
+    return tokens[:-1] << TOKEN_BITS | tokens[1:], counts + (counts > 0)
 
 
-def _counter(unit: int, pairs: bool):
+def _count(vocabulary: str, edge: int, unit: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = KnownWords(word_encoder(vocabulary))
         for batch in slices(batches):
-            words, codes, _ = text_codes(batch["text"])
-            codes, at, n = np.unique(codes if pairs else words, return_index=True, return_counts=True)
-            columns = {"code": codes.view(np.int64), "word": words[at].view(np.int64), "n": n.astype(np.int64) * unit}
-            yield pa.record_batch({c: pa.array(v) for c, v in columns.items() if pairs or c != "word"})
+            pairs, n = np.unique(text_pairs(batch["text"], known, edge)[0], return_counts=True)
+            yield pa.record_batch({"pair": pa.array(pairs), "n": pa.array(n.astype(np.int64) * unit)})
 
     return count
 
 
-def _counts(samples: tuple[DataFrame, DataFrame], pairs: bool) -> DataFrame:
-    keys = ["code", "word"] if pairs else ["code"]
-    schema = ", ".join(f"{c} long" for c in [*keys, "n"])
-    target, background = (s.select("text").mapInArrow(_counter(unit, pairs), schema) for s, unit in zip(samples, (1 << HALF, 1)))
-    return target.unionByName(background).groupBy(*keys).agg(F.sum("n").alias("n"))
-
-
 def _split(n: Column) -> dict[str, Column]:
     """Counts in the target and in the background."""
     return {"target": F.shiftright(n, HALF), "background": n.bitwiseAND((1 << HALF) - 1)}
@@ -82,29 +73,21 @@ def background_sample(docs: DataFrame, target: DataFrame) -> DataFrame:
     return docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 32)) < share)
 
 
-def loss_terms(tables: WorkTables, samples: tuple[DataFrame, DataFrame]) -> tuple[DataFrame, dict[str, float]]:
-    """``code``, frequency ``n`` and terms in both models, in units of 1 / UNIT, and the loss of an unseen word in each."""
-    words = tables.save(_counts(samples, pairs=False))
-    pairs = _counts(samples, pairs=True).where(sum(_split(F.col("n")).values()) >= LEAST_PAIRS)
-    sums = words.agg(F.count("*").alias("distinct"), *[F.coalesce(F.sum(c), F.lit(0)).alias(k) for k, c in _split(F.col("n")).items()]).first()
-    scale = {"target": 1.0, "background": max(1, sums.target) / max(1, sums.background)}
-    mass = {m: sums[m] * scale[m] + WORD_PRIOR * (sums.distinct + 1) for m in scale}
-    unseen = {m: float(-np.log(WORD_PRIOR / mass[m])) for m in scale}
-    count = lambda n, m: _split(n)[m] * F.lit(scale[m])
-    alone = lambda n, m: (count(n, m) + WORD_PRIOR) / F.lit(mass[m])
-    whole = lambda loss, m: F.round(loss * UNIT).cast("long").alias(m)
-    total = sum(_split(F.col("n")).values()).alias("n")
-    of_words = words.select(
-        "code", total,
-        *[whole(F.log(count(F.col("n"), m) / PAIR_PRIOR + 1) - F.log(alone(F.col("n"), m)) - F.lit(unseen[m]), m) for m in scale],
-    )
-    joined = pairs.join(words.select(F.col("code").alias("word"), F.col("n").alias("of_word")), "word")
-    of_pairs = joined.select(
-        "code", total, *[whole(-F.log(1 + count(F.col("n"), m) / (PAIR_PRIOR * alone(F.col("of_word"), m))), m) for m in scale]
-    )
-    terms = tables.save(of_words.unionByName(of_pairs))
-    tables.drop(words)
-    return terms, unseen
+def pair_terms(pairs: DataFrame, size: int) -> tuple[DataFrame, np.ndarray]:
+    """Terms of the ``pairs``, in units of 1 / UNIT, and the terms of all ``size`` tokens, with a row for each model."""
+    counts = np.zeros((2, size))
+    token = F.col("pair").bitwiseAND((1 << TOKEN_BITS) - 1).alias("token")
+    # One row for each token of the vocabulary at most.
+    for row in pairs.groupBy(token).agg(*[F.sum(c).alias(m) for m, c in _split(F.col("n")).items()]).collect():
+        counts[:, row.token] = row.target, row.background
+    scale = np.array([1.0, max(1, counts[0].sum()) / max(1, counts[1].sum())])[:, None]
+    alone = (counts * scale + TOKEN_PRIOR) / ((counts * scale).sum(1, keepdims=True) + TOKEN_PRIOR * size)
+    of_tokens = np.log(counts * scale / PAIR_PRIOR + 1) - np.log(alone)
+    table = pairs.sparkSession.createDataFrame(pa.table({"token": np.arange(size), "p_target": alone[0], "p_background": alone[1]}))
+    known = pairs.withColumn("token", token).join(F.broadcast(table), "token")
+    term = lambda m, k: F.round(-F.log(1 + _split(F.col("n"))[m] * float(scale[k, 0]) / (PAIR_PRIOR * F.col(f"p_{m}"))) * UNIT)
+    of_pairs = known.select("pair", sum(_split(F.col("n")).values()).alias("n"), *[term(m, k).cast("long").alias(m) for k, m in enumerate(("target", "background"))])
+    return of_pairs, np.round(of_tokens * UNIT)
 
 
 def most_frequent(terms: DataFrame) -> Column:
@@ -118,9 +101,14 @@ def most_frequent(terms: DataFrame) -> Column:
     return F.col("n") >= least
 
 
+def _place(pairs: np.ndarray | Column) -> np.ndarray | Column:
+    """A pair's bit in the bitmap. Both tokens take part, so that neither common firsts nor seconds fall together."""
+    return (pairs * 31 + pairs % 1048573) % (BITS - 3)
+
+
 def _bitmap(terms: DataFrame) -> np.ndarray:
-    """A bit for each code's place, set where a term has it."""
-    place = F.col("code").bitwiseAND(BITS - 1)
+    """A bit for each pair's place, set where a pair has it."""
+    place = _place(F.col("pair"))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), place.bitwiseAND(63).cast("int"))
     marks = terms.groupBy(F.shiftright(place, 6).alias("at")).agg(F.bit_or(bit).alias("bits")).toArrow()
     bits = np.zeros(BITS // 64, np.int64)
@@ -128,57 +116,63 @@ def _bitmap(terms: DataFrame) -> np.ndarray:
     return bits
 
 
-def _look_up(shared):
+def _look_up(vocabulary: str, edge: int, shared):
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, frequent, *losses = shared.value
+        known_words = KnownWords(word_encoder(vocabulary))
+        of_tokens, bits, frequent, *losses = shared.value
         for batch in slices(batches):
-            words, pairs, n = text_codes(batch["text"])
-            codes = np.concatenate([words, pairs]).view(np.int64)
-            row = np.tile(np.repeat(np.arange(batch.num_rows), n), 2)
-            place = codes & (BITS - 1)
-            likely = np.flatnonzero((bits[place >> 6] >> (place & 63)) & 1)
-            codes, row = codes[likely], row[likely]
-            at = np.minimum(np.searchsorted(frequent, codes), max(0, len(frequent) - 1))
-            known = frequent[at] == codes if len(frequent) else np.zeros(len(codes), bool)
-            target, background = (np.bincount(row[known], x[at[known]], batch.num_rows).astype(np.int64) for x in losses)
-            order = np.argsort(row[~known], kind="stable")
-            bounds = np.concatenate([[0], np.cumsum(np.bincount(row[~known], minlength=batch.num_rows))]).astype(np.int32)
+            pairs, n = text_pairs(batch["text"], known_words, edge)
+            row, total = np.repeat(np.arange(batch.num_rows), n), []
+            place = _place(pairs)
+            likely = (bits[place >> 6] >> (place & 63)) & 1 > 0
+            at = np.minimum(np.searchsorted(frequent, pairs), max(0, len(frequent) - 1))
+            known = frequent[at] == pairs if len(frequent) else np.zeros(len(pairs), bool)
+            for single, double in zip(of_tokens, losses):
+                sums = np.bincount(row, single[pairs & ((1 << TOKEN_BITS) - 1)], batch.num_rows)
+                total.append((sums + np.bincount(row[known], double[at[known]], batch.num_rows)).astype(np.int64))
+            rest = likely & ~known
+            bounds = np.concatenate([[0], np.cumsum(np.bincount(row[rest], minlength=batch.num_rows))]).astype(np.int32)
             yield pa.record_batch(
                 {
                     "row": batch["row"],
                     "doc_id": batch["doc_id"],
                     "n": pa.array(n, pa.int64()),
-                    "target": pa.array(target),
-                    "background": pa.array(background),
-                    "others": pa.ListArray.from_arrays(pa.array(bounds), pa.array(codes[~known][order])),
+                    "target": pa.array(total[0]),
+                    "background": pa.array(total[1]),
+                    "others": pa.ListArray.from_arrays(pa.array(bounds), pa.array(pairs[rest])),
                 }
             )
 
     return look_up
 
 
-def score_by_difference(spark: SparkSession, docs: DataFrame, target: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_words``, ``target_loss``, ``background_loss`` and ``score`` of every row of ``docs``.
+def score_by_difference(spark: SparkSession, docs: DataFrame, target: DataFrame, vocabulary: str) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``target_loss``, ``background_loss`` and ``score`` of every row of ``docs``.
 
-    ``target`` holds texts of the kind wanted. Losses are means over a document's words and its end, in
-    nats; ``score`` is the first less the second. A text without words has no losses and scores 0. A document that is
-    itself in one of the samples fits that model somewhat better than others of its kind do.
+    ``target`` holds texts of the kind wanted; ``vocabulary`` is a file of byte-pair ranks. Losses are means over a
+    document's tokens and its end, in nats; ``score`` is the first less the second. A null or empty text has no losses
+    and scores 0. A document that is itself in one of the samples fits that model somewhat better than others of its kind do.
     Repeated rows each keep a row and count each.
     """
+    edge = len(load_encoding(vocabulary)[1]) - 1
     tables = WorkTables(spark, "scoring")
-    terms, unseen = loss_terms(tables, (target, background_sample(docs, target)))
+    counted = [
+        sample.select("text").mapInArrow(_count(vocabulary, edge, unit), "pair long, n long")
+        for sample, unit in ((target, 1 << HALF), (background_sample(docs, target), 1))
+    ]
+    pairs = tables.save(counted[0].unionByName(counted[1]).groupBy("pair").agg(F.sum("n").alias("n")))
+    terms, of_tokens = pair_terms(pairs, edge + 1)
     is_frequent = most_frequent(terms)
-    held = terms.where(is_frequent).select("code", "target", "background").toArrow().sort_by("code")
-    shared = spark.sparkContext.broadcast((_bitmap(terms), *[held[c].to_numpy() for c in held.column_names]))
+    held = terms.where(is_frequent).select("pair", "target", "background").toArrow().sort_by("pair")
+    shared = spark.sparkContext.broadcast((of_tokens, _bitmap(terms), *[held[c].to_numpy() for c in held.column_names]))
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"row long, doc_id {kind}, n long, target long, background long, others array<long>"
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
-    rows = tables.save(numbered.mapInArrow(_look_up(shared), schema))
-    others = rows.select("row", F.explode("others").alias("code")).join(terms.where(~is_frequent), "code")
+    rows = tables.save(numbered.mapInArrow(_look_up(vocabulary, edge, shared), schema))
+    others = rows.select("row", F.explode("others").alias("pair")).join(terms.where(~is_frequent), "pair")
     sums = others.groupBy("row").agg(F.sum("target").alias("more_target"), F.sum("background").alias("more_background"))
-    sum_of = lambda m: (F.col(m) + F.coalesce(f"more_{m}", F.lit(0))) / F.lit(float(UNIT))
-    mean = lambda m: F.when(F.col("n") > 0, sum_of(m) / F.col("n") + F.lit(unseen[m])).alias(f"{m}_loss")
+    mean = lambda m: (F.when(F.col("n") > 0, F.col(m) + F.coalesce(f"more_{m}", F.lit(0))) / F.col("n") / F.lit(float(UNIT))).alias(f"{m}_loss")
     scored = rows.drop("others").join(sums, "row", "left")
-    scored = scored.select("doc_id", F.greatest(F.col("n") - 1, F.lit(0)).alias("n_words"), mean("target"), mean("background"))
+    scored = scored.select("doc_id", F.greatest(F.col("n") - 1, F.lit(0)).alias("n_tokens"), mean("target"), mean("background"))
     return scored.withColumn("score", F.coalesce(F.col("target_loss") - F.col("background_loss"), F.lit(0.0)))
