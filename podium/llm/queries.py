@@ -85,7 +85,8 @@ def quality_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much more every document reads like those labelled good than like the rest."""
     docs = read_table(spark, tables_dir, "documents")
     good = read_table(spark, tables_dir, "labels").where("quality = 1").select("doc_id")
-    return score_by_difference(spark, docs, docs.join(good, "doc_id", "left_semi"), vocabulary("byte_bpe_50k.tiktoken"))
+    # The labels grow with the documents, so they are joined the same way at every size.
+    return score_by_difference(spark, docs, docs.join(good.hint("merge"), "doc_id", "left_semi"), vocabulary("byte_bpe_50k.tiktoken"))
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
