@@ -141,44 +141,73 @@ def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _margins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the words before (nearest first) and after each window that starts at one of a row's ``starts``; 0 beyond the text."""
-    reach = np.concatenate([-1 - np.arange(MARGIN), WINDOW_WORDS + np.arange(MARGIN)])
+    """Short hashes of the words before or after each window of a row's ``ends``, the nearest first; 0 beyond the text."""
+    steps = np.arange(MARGIN)
     for batch in slices(batches):
-        words, lists = words_of(batch["text"]), batch["starts"]
-        at, row = lists.flatten().to_numpy(), np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
+        words, lists = words_of(batch["text"]), batch["ends"]
+        at, after = (lists.flatten().field(c).to_numpy(zero_copy_only=False) for c in ("at", "after"))
+        row = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
         # Rows that repeat a doc_id with another text may be shorter.
         whole = at + WINDOW_WORDS <= np.diff(words.first)[row]
-        at, row = at[whole], row[whole]
-        place = (words.first[row] + at)[:, None] + reach
+        at, after, row = at[whole], after[whole], row[whole]
+        place = (words.first[row] + at)[:, None] + np.where(after[:, None], WINDOW_WORDS + steps, -1 - steps)
         inside = (place >= words.first[row, None]) & (place < words.first[row + 1, None])
-        near = np.where(inside, words.hashes[np.where(inside, place, 0)], 0) if len(at) else np.zeros((0, 2 * MARGIN), np.uint64)
+        near = np.where(inside, words.hashes[np.where(inside, place, 0)] | np.uint64(1), 0) if len(at) else np.zeros((0, MARGIN))
         yield pa.record_batch(
-            {"doc_id": batch["doc_id"].take(pa.array(row)), "at": pa.array(at, pa.int32()), "near": pa.array([n.tobytes() for n in near], pa.binary())}
+            {
+                "doc_id": batch["doc_id"].take(pa.array(row)),
+                "at": pa.array(at, pa.int32()),
+                "after": pa.array(after),
+                "near": pa.array([n.tobytes() for n in near.astype(np.uint32)], pa.binary()),
+            }
         )
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Both places of each matching pair of windows, with all the words around them that are the same in both texts."""
+    """Both places of each window at an end of a common stretch, with the words beyond it that are the same in both texts."""
     for batch in batches:
-        own, lead = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint64).reshape(-1, 2, MARGIN) for c in ("own_near", "lead_near"))
-        before, after = np.logical_and.accumulate((own == lead) & (own != 0), axis=2).sum(2).T
-        size = pa.array(WINDOW_WORDS + before + after, pa.int32())
+        own, lead = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint32).reshape(-1, MARGIN) for c in ("own_near", "lead_near"))
+        more = np.logical_and.accumulate((own == lead) & (own != 0), axis=1).sum(1)
+        before = np.where(batch["after"].to_numpy(zero_copy_only=False), 0, more)
         for name, kept in (("own", False), ("lead", True)):
             at = pa.array(batch[f"{name}_at"].to_numpy() - before, pa.int32())
+            size = pa.array(WINDOW_WORDS + more, pa.int32())
             yield pa.record_batch({"doc_id": batch[f"{name}_id"], "at": at, "size": size, "kept": pa.array([kept] * len(size))})
 
 
+def _stretches(windows: DataFrame) -> DataFrame:
+    """Matching windows that follow each other in both texts, joined: where the first and the last one start."""
+    pairs = windows.select(*[F.col(f"{n}.{c}").alias(f"{n}_{k}") for n in ("own", "lead") for c, k in (("doc_id", "id"), ("at", "at"))])
+    pairs = pairs.withColumn("shift", F.col("lead_at") - F.col("own_at"))
+    along = Window.partitionBy("own_id", "lead_id", "shift").orderBy("own_at")
+    apart = F.coalesce(F.col("own_at") > F.lag("own_at").over(along) + WINDOW_WORDS, F.lit(True)).cast("int")
+    numbered = pairs.withColumn("apart", apart).withColumn("stretch", F.sum("apart").over(along))
+    found = numbered.groupBy("own_id", "lead_id", "shift", "stretch").agg(F.min("own_at").alias("low"), F.max("own_at").alias("high"))
+    return found.drop("stretch")
+
+
 def _whole_repeats(tables: WorkTables, named: DataFrame, windows: DataFrame) -> DataFrame:
-    """The full stretches that the texts of matching ``windows`` (``own``, ``lead``) have in common."""
-    places = windows.select("own.doc_id", "own.at").unionByName(windows.select("lead.doc_id", "lead.at")).distinct()
-    starts = places.groupBy(F.col("doc_id").alias("starts_of")).agg(F.collect_list("at").alias("starts"))
+    """The full stretches that the texts of matching ``windows`` (``own``, ``lead``) have in common, in overlapping pieces."""
+    joined = tables.save(_stretches(windows))
+    ends = F.array(F.struct(F.col("low").alias("at"), F.lit(False).alias("after")), F.struct(F.col("high").alias("at"), F.lit(True).alias("after")))
+    pairs = joined.select("own_id", "lead_id", "shift", F.inline(ends))
+    pairs = pairs.select("own_id", "lead_id", F.col("at").alias("own_at"), (F.col("at") + F.col("shift")).alias("lead_at"), "after")
+    places = pairs.select(F.col("own_id").alias("doc_id"), F.col("own_at").alias("at"), "after").unionByName(
+        pairs.select(F.col("lead_id").alias("doc_id"), F.col("lead_at").alias("at"), "after")
+    )
+    wanted_ends = places.distinct().groupBy(F.col("doc_id").alias("ends_of")).agg(F.collect_list(F.struct("at", "after")).alias("ends"))
     likely, _ = split_by_ids(named, "doc_id", places.select("doc_id"))
-    wanted = likely.join(starts, likely.doc_id == starts.starts_of).select("doc_id", "text", "starts")
-    near = tables.save(wanted.mapInArrow(_margins, "doc_id long, at int, near binary"))
-    pairs = windows.select(*[F.col(f"{n}.{c}").alias(f"{n}_{k}") for n in ("own", "lead") for c, k in (("doc_id", "id"), ("at", "at"))])
+    wanted = likely.join(wanted_ends, likely.doc_id == wanted_ends.ends_of).select("doc_id", "text", "ends")
+    near = tables.save(wanted.mapInArrow(_margins, "doc_id long, at int, after boolean, near binary"))
     for name in ("own", "lead"):
-        pairs = pairs.join(near.select(*[F.col(c).alias(f"{name}_{k}") for c, k in (("doc_id", "id"), ("at", "at"), ("near", "near"))]), [f"{name}_id", f"{name}_at"])
-    return pairs.mapInArrow(_extend, "doc_id long, at int, size int, kept boolean").distinct()
+        side = near.select(*[F.col(c).alias(f"{name}_{k}") for c, k in (("doc_id", "id"), ("at", "at"), ("near", "near"))], "after")
+        pairs = pairs.join(side, [f"{name}_id", f"{name}_at", "after"])
+    beyond = tables.save(pairs.mapInArrow(_extend, "doc_id long, at int, size int, kept boolean").distinct())
+    tables.drop(near)
+    size = (F.col("high") - F.col("low") + WINDOW_WORDS).alias("size")
+    own = joined.select(F.col("own_id").alias("doc_id"), F.col("low").alias("at"), size, F.lit(False).alias("kept"))
+    lead = joined.select(F.col("lead_id").alias("doc_id"), (F.col("low") + F.col("shift")).alias("at"), size, F.lit(True).alias("kept"))
+    return beyond.unionByName(own).unionByName(lead).distinct()
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
