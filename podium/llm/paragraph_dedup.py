@@ -1,6 +1,6 @@
 """Finding passages that repeat across documents, by MinHash banding of paragraphs.
 
-A paragraph is a line of text. Its five-word shingles are reduced to MinHash
+A paragraph is a line of text, or several short ones in a row. Its five-word shingles are reduced to MinHash
 values, which are combined in bands; paragraphs that agree in a band are
 compared exactly and repeats are grouped by connected components. The bands
 are tuned so that a pair at the threshold is almost never missed.
@@ -27,7 +27,7 @@ from podium.llm.likely_rows import split_by_ids
 from podium.llm.word_hashes import STEP, Words, mix, shingles, slices, words_of
 from podium.llm.work_tables import WorkTables
 
-# Paragraphs shorter than this are stock lines rather than passages.
+# Lines shorter than this are parts of a paragraph; a paragraph shorter than this is a stock line rather than a passage.
 LEAST_WORDS = 25
 WINDOW_WORDS = 25
 # A repeat of this many words is found wherever it stands.
@@ -42,11 +42,17 @@ def tune_bands(percent: int, recall: float = 0.995, rows: int = 4) -> int:
 
 
 def paragraphs(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First words of the paragraphs, with the end of the last one added, and each one's text."""
+    """First words of the paragraphs, with the end of the last one added, and each one's text.
+
+    Lines of fewer than LEAST_WORDS words that follow each other directly are one paragraph, however it is wrapped.
+    """
     breaks = np.flatnonzero(words.data == 10)
     line = np.searchsorted(breaks, words.start)
     row = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     heads = np.flatnonzero((np.diff(line, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0))
+    short = np.diff(np.append(heads, len(line))) < LEAST_WORDS
+    goes_on = short[1:] & short[:-1] & (np.diff(line[heads]) == 1) & (np.diff(row[heads]) == 0)
+    heads = heads[np.concatenate([[True], ~goes_on])[: len(heads)]]
     return np.append(heads, len(line)), row[heads]
 
 
@@ -236,6 +242,7 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, width: int = 5, perc
     windows = pairs.where("own.size = 0").join(leads, ["key", "lead"], "left").select("own", F.coalesce("first", "lead").alias("lead"))
     windows = tables.save(windows.where("own.doc_id != lead.doc_id").distinct())
     exact = _whole_repeats(tables, named, windows)
+    tables.drop(windows)
 
     node = lambda c: F.xxhash64(f"{c}.doc_id", f"{c}.at")
     alike = pairs.where("own.size > 0").select(node("own").alias("a"), node("lead").alias("b"), "own", "lead")
