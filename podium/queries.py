@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium.functions.values import GAMES_OPENING_DAY
 from podium.plans import (
+    athlete_sketches,
+    daily_roster,
     nightly_load,
     participation,
     quality,
@@ -392,3 +394,14 @@ def nightly_roster_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     work_dir = new_work_dir(spark, "nightly_roster_load")
     nightly_load.load_night(spark, table_path(tables_dir, ROSTER_LINES), work_dir)
     return nightly_load.loaded_files(spark, work_dir)
+
+
+def roster_on_each_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each delegation's roster as it stood at the end of every day."""
+    return daily_roster.roster_on_each_day(_lines(spark, tables_dir))
+
+
+def distinct_athletes_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of different athletes per delegation in the four weeks up to each day, from daily sketches."""
+    sketches = athlete_sketches.daily_sketches(_lines(spark, tables_dir), _files(spark, tables_dir))
+    return athlete_sketches.distinct_athletes(sketches)
