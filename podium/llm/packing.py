@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm.known_words import KnownWords, take_spans
-from podium.llm.word_hashes import take_rows, text_buffer
+from podium.llm.word_hashes import give_back, take_rows, text_buffer
 from podium.llm.work_tables import WorkTables
 
 # Splits text into the units that byte-pair merges stay within; part of the vocabulary's format.
@@ -136,7 +136,7 @@ def token_rows(texts: pa.Array, known: KnownWords) -> Iterator[np.ndarray]:
 def _pieces(vocabulary: str, capacity: int, separator: int):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = KnownWords(word_encoder(vocabulary))
-        for batch in batches:
+        for batch in give_back(batches):
             row, piece, start, length, crc = columns = [], [], [], [], []
             for i, ids in enumerate(token_rows(batch["text"], known)):
                 ids = np.append(ids, np.uint32(separator)).astype("<u4")

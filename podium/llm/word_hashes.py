@@ -10,6 +10,7 @@ Two different words share a hash with a chance of about 2^-64.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
@@ -62,9 +63,21 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)), at
 
 
+def give_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches; before the first and after the last one, memory no longer used goes back to the system.
+
+    Spark keeps Python workers for later tasks, so what they hold on to is missing in all later stages.
+    """
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", lambda _: 0)
+    trim(0)
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches cut so that each holds little ``text``, or a single row."""
-    for batch in batches:
+    for batch in give_back(batches):
         _, offsets = text_buffer(batch["text"])
         i = 0
         while i < batch.num_rows:
