@@ -21,6 +21,7 @@ from podium.plans import (
     record_history,
     report_text,
     roster_jobs,
+    same_person,
     shared_pass,
     snapshot,
     statistics,
@@ -405,3 +406,8 @@ def distinct_athletes_by_period(spark: SparkSession, tables_dir: str) -> DataFra
     """Estimated number of different athletes per delegation in the four weeks up to each day, from daily sketches."""
     sketches = athlete_sketches.daily_sketches(_lines(spark, tables_dir), _files(spark, tables_dir))
     return athlete_sketches.distinct_athletes(sketches)
+
+
+def same_person_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Athletes that the delivered rosters and the snapshot share under different numbers."""
+    return same_person.same_person_matches(spark, _lines(spark, tables_dir), _athletes(spark, tables_dir))
