@@ -44,6 +44,8 @@ MEETING_COST = 5
 STOCK_SHARE = 0.5
 
 
+# Text indexed at a time. Its keys take several times as much memory.
+KEYED_BYTES = 2 << 20
 # Keeps a band's number and a count of keys in one integer.
 NEED_RANGE = 64
 
@@ -172,7 +174,7 @@ def tie_by_key(keyed: DataFrame) -> DataFrame:
 
 def _document_keys(width: int, percent: int):
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, KEYED_BYTES):
             words = words_of(batch["text"])
             values, first = distinct_per_row(*shingles(words.hashes, words.first, width))
             yield key_batch(batch["id"].to_numpy(), values, first, percent)

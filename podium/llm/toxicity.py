@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.llm.known_words import take_spans
-from podium.llm.word_hashes import give_back, hash_spans, text_buffer
+from podium.llm.word_hashes import hash_spans, slices, text_buffer
 from podium.llm.work_tables import WorkTables
 
 # Labelled texts of each class that the model is fitted on, and landmark words.
@@ -189,7 +189,7 @@ def choose_landmarks(texts: DataFrame) -> list[str]:
 def _resemblance(landmarks: list[str]):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Landmarks(landmarks)
-        for batch in give_back(batches):
+        for batch in slices(batches):
             values = known.resemblance(batch["text"]).tolist()
             yield pa.record_batch({"toxic": batch["toxic"], "values": pa.array(values, pa.list_(pa.float32()))})
 
@@ -261,7 +261,7 @@ def fit_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Mod
 def _scores(model: Model):
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Landmarks(model.landmarks) if model.landmarks else None
-        for batch in give_back(batches):
+        for batch in slices(batches):
             found = known.resemblance(batch["text"]) if known else np.zeros((batch.num_rows, 0))
             yield batch.drop_columns(["text"]).append_column("score", pa.array(model.scores(found), pa.float64()))
 
@@ -281,7 +281,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
 def _keep_clean(model: Model):
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Landmarks(model.landmarks) if model.landmarks else None
-        for batch in give_back(batches):
+        for batch in slices(batches):
             if known:
                 batch = batch.filter(pa.array(model.scores(known.resemblance(batch["text"])) < 0.5))
             yield batch

@@ -75,13 +75,13 @@ def give_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     trim(0)
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that each holds little ``text``, or a single row."""
+def slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that each holds at most ``size`` bytes of ``text``, or a single row."""
     for batch in give_back(batches):
         _, offsets = text_buffer(batch["text"])
         i = 0
         while i < batch.num_rows:
-            j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + SLICE_BYTES, "right")) - 1)
+            j = max(i + 1, int(np.searchsorted(offsets, offsets[i] + size, "right")) - 1)
             yield batch.slice(i, j - i)
             i = j
 
