@@ -46,6 +46,11 @@ def parse_date(c: Column | str) -> Column:
     return F.when(c.rlike(ISO_DATE_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def utc_day(at: Column | str) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_col(at)) / 86400).cast("int"))
+
+
 def as_of_date(as_of: str | dt.date | None) -> Column:
     """A date literal for ``as_of``; today's date when it is None."""
     if as_of is None:

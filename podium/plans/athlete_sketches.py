@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.plans.daily_roster import utc_day
+from podium.functions.values import utc_day
 from podium.plans.quality import coded_lines
 
 # Logarithm of a sketch's size. The standard error is about 0.8 %; small numbers are practically exact.

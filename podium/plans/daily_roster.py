@@ -13,18 +13,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.text import trim_spaces
-from podium.functions.values import positive_number
+from podium.functions.values import positive_number, utc_day
 from podium.plans.quality import classify_lines
 from podium.sources.roster_lines import POSITION, csv_value
 
 _SUMS = ("athletes", "measured", "heights", "height_sum", "height_rest")
 
 
-def utc_day(at: Column | str) -> Column:
-    """The day of a timestamp in UTC, whatever the session's time zone is."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(at) / 86400).cast("int"))
-
-
 def standing_lines(lines: DataFrame) -> DataFrame:
     """Per athlete code and day with loads, what the latest acceptable line of that day says."""
     read = lambda name: csv_value("fields", POSITION[name])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.text import gender_reading, trim_spaces
-from podium.functions.values import positive_number
+from podium.functions.values import positive_number, utc_day
 
 SQUAD = ("delegation_code", "squad_no")
 
@@ -47,7 +47,7 @@ def weekly_roster_changes(entries: DataFrame) -> DataFrame:
     counted = lists.select(
         "delegation_code", F.col("delivered_at").alias("at"), F.lit(1).cast("long").alias("lists"), *[zero.alias(c) for c in ("added", "dropped", "remeasured")]
     )
-    week = F.date_trunc("week", "at").cast("date").alias("week_start")
+    week = F.trunc(utc_day("at"), "week").alias("week_start")
     sums = [F.sum(c).alias(c) for c in ("lists", "added", "dropped", "remeasured")]
     return changes.unionByName(gone).unionByName(counted).groupBy("delegation_code", week).agg(*sums)
 

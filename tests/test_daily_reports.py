@@ -7,8 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from podium.functions.values import utc_day
 from podium.plans.athlete_sketches import add_lines, daily_sketches, distinct_athletes
-from podium.plans.daily_roster import roster_on_day, roster_on_each_day, utc_day
+from podium.plans.daily_roster import roster_on_day, roster_on_each_day
 from podium.plans.quality import coded_lines
 from podium.sources.tables import ROSTER_LINES_SCHEMA, read_table
 
