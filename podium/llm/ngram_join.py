@@ -125,7 +125,8 @@ def index_keys(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
         # Up to `spare` equal segments can be given up, so empty ones are: they'd bring unlike sets together.
         missing = empty.sum(1)
         used = (~empty | (missing > band.spare)[:, None]).ravel()
-        need = band.spare + 1 - np.where(missing > band.spare, 0, missing)
+        # A similar set may have written no keys for segments that are empty here.
+        need = np.maximum(1, band.spare + 1 - missing)
         row = (np.arange(n) // band.segments)[used]
         keys.append(mix(sums + salts)[used])
         owners.append(rows[row])
