@@ -6,7 +6,7 @@ shingles, where H follows from their sizes, so with more than H segments at
 least one segment is the same in both. Sets are indexed by size band, since
 H grows with size. For each band the cheaper of two allocations is taken:
 
-* exact: H + 1 segments (and a few spare), one key each;
+* exact: H + 1 segments and half as many spare ones, one key each;
 * one deletion: half as many segments, each entered whole and once more
   without each of its shingles, so that a segment may differ by one shingle.
   It costs more keys but rarely brings unlike documents together, which
@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from math import exp, factorial
+from math import exp, sqrt
 from typing import NamedTuple
 
 import numpy as np
@@ -46,8 +46,8 @@ STOCK_SHARE = 0.5
 
 # Text indexed at a time. Its keys take several times as much memory.
 KEYED_BYTES = 2 << 20
-# Keeps a band's number and a count of keys in one integer.
-NEED_RANGE = 64
+# Keeps a band's number and a count of keys in one integer of 32 bits.
+NEED_RANGE = 1 << 22
 
 
 class Band(NamedTuple):
@@ -65,11 +65,12 @@ def plan_band(cap: int, percent: int) -> Band:
     if differing == 0:
         return Band(cap, 1, 0, False)
     typical = 0.8 * cap
-    spare = 0
+    # Half as many again as needed, and enough to give up the empty segments of nearly any set.
+    spare = (differing + 1) // 2
     while True:
         segments = differing + 1 + spare
         empty = segments * exp(-typical / segments)
-        if 1 - sum(exp(-empty) * empty**k / factorial(k) for k in range(spare + 1)) < 1e-4 or spare >= 20:
+        if spare >= empty + 4 * sqrt(empty):
             break
         spare += 1
     each = typical / segments
@@ -126,7 +127,7 @@ def index_keys(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
         missing = empty.sum(1)
         used = (~empty | (missing > band.spare)[:, None]).ravel()
         # A similar set may have written no keys for segments that are empty here.
-        need = np.maximum(1, band.spare + 1 - missing)
+        need = np.clip(band.spare + 1 - missing, 1, NEED_RANGE - 1)
         row = (np.arange(n) // band.segments)[used]
         keys.append(mix(sums + salts)[used])
         owners.append(rows[row])
@@ -165,11 +166,18 @@ def key_batch(ids: np.ndarray, values: np.ndarray, first: np.ndarray, percent: i
 
 
 def tie_by_key(keyed: DataFrame) -> DataFrame:
-    """Edges ``id``, ``lead`` that connect documents sharing a key, of those that share enough keys to be similar to any."""
+    """Edges ``id``, ``lead`` that connect documents sharing a key that could make them similar.
+
+    Put every set's keys in one order, rare ones first. If similar sets share at least
+    k keys, the first one they share comes before the last k - 1 of either set, so
+    those needn't connect anything. They are the keys of widely shared passages.
+    """
     by_key, by_set = Window.partitionBy("key"), Window.partitionBy("id", "grouped")
     shared = keyed.where("key is not null").withColumn("n", F.count("*").over(by_key)).where("n > 1")
-    enough = shared.withColumn("n", F.count("*").over(by_set)).where(F.col("n") >= F.col("grouped") % NEED_RANGE)
-    spread = enough.select("id", F.min("id").over(by_key).alias("lead"))
+    # Counted from the end, so that one sort serves.
+    place = F.row_number().over(by_set.orderBy(F.desc("n"), F.desc("key")))
+    leading = shared.withColumn("place", place).where(F.col("place") >= F.col("grouped") % NEED_RANGE)
+    spread = leading.select("id", F.min("id").over(by_key).alias("lead"))
     return spread.unionByName(keyed.where("key is null").select("id", "lead")).where("id != lead").distinct()
 
 
