@@ -46,9 +46,37 @@ def test_near_vectors_match_all_pairs(spark, monkeypatch):
     assert grid.join_near_vectors(spark, table.limit(0)).count() == 0
 
 
+def test_each_length_of_vectors_is_joined(spark, monkeypatch):
+    monkeypatch.setattr(grid, "BLOCK_ROWS", 4)
+    monkeypatch.setattr(grid, "SPLIT_BITS", 1)
+    random = np.random.default_rng(8)
+    rows = []
+    for length in (2, 5, 9):
+        centres = random.normal(size=(4, length))
+        rows += [(len(rows) + i, (centres[i % 4] + random.normal(size=length) * 0.2).astype(np.float32).tolist(), 1, "x") for i in range(60)]
+    # Equal up to its last component, so that only the length keeps it apart.
+    rows.append((len(rows), rows[0][1] + [0.0], 1, "x"))
+    unit = [np.array(r[1], float) / np.linalg.norm(np.array(r[1], float)) for r in rows]
+    links = [sum(i != j and len(a) == len(b) and a @ b >= 0.93 for j, b in enumerate(unit)) for i, a in enumerate(unit)]
+    found = {r.vec_id: r.n_links for r in grid.join_near_vectors(spark, spark.createDataFrame(rows, SCHEMA), 0.93).collect()}
+    assert [found[i] for i in range(len(rows))] == links and min(sum(links[k : k + 60]) for k in (0, 60, 120)) > 50
+
+
+def test_distant_intervals_are_skipped(spark):
+    flat = ", ".join(f"low{k} double, high{k} double" for k in range(3))
+    # Twenty blocks side by side, ten to a partition; each touches the next one.
+    rows = [(1, 3, (i // 10 << 33) + i % 10, i * 1.0, i + 0.9, 0.0, 0.0, 0.0, 0.0) for i in range(20)]
+    boxes = spark.createDataFrame(rows, f"label int, dims int, block long, {flat}")
+    blocks = [r[2] for r in rows]
+    found = sorted(tuple(r) for r in grid._neighbour_blocks(boxes, 0.2).collect())
+    assert found == sorted([(b, b) for b in blocks] + list(zip(blocks, blocks[1:])))
+
+
 def test_top_products_match_a_full_sort(spark, monkeypatch):
-    monkeypatch.setattr(search, "CANDIDATE_TILE", 40)
-    monkeypatch.setattr(search, "QUERY_TILE", 5)
+    # Several tiles on both sides, each of several slices.
+    monkeypatch.setattr(search, "TILE_VALUES", 64)
+    monkeypatch.setattr(search, "CANDIDATE_SLICE", 7)
+    monkeypatch.setattr(search, "QUERY_SLICE", 3)
     monkeypatch.setattr(search, "FAN_IN", 3)
     rows, table = vectors(spark)
     whole = {r[0]: np.floor(256 * np.array(r[1], float)).astype(int) for r in rows[:320]} | {401: np.zeros(8, int), 450: np.floor(256 * np.array(rows[5][1])).astype(int)}
