@@ -14,8 +14,10 @@ H grows with size. For each band the cheaper of two allocations is taken:
 
 The spare segments also tell how many keys two similar documents share at
 least, which rules out those that merely have a passage in common. The rest form
-candidate groups, and those are compared exactly. Copies within a batch of documents are
-indexed once.
+candidate groups, and those are compared exactly.
+
+Documents with equal sets are linked by a hash of the set. One of them stands for all,
+so however often a text occurs, it is compared with others once.
 """
 
 from __future__ import annotations
@@ -70,9 +72,11 @@ def plan_band(cap: int, percent: int) -> Band:
     while True:
         segments = differing + 1 + spare
         empty = segments * exp(-typical / segments)
-        if spare >= empty + 4 * sqrt(empty):
+        # At low thresholds no number may be enough; sets then keep the keys of their empty segments.
+        if spare >= empty + 4 * sqrt(empty) or spare > 4 * cap:
             break
-        spare += 1
+        # In steps that grow, since caps go far beyond any real document.
+        spare += 1 + spare // 32
     each = typical / segments
     exact = segments + MEETING_COST * segments * STOCK_SHARE**each
     halves = (differing + 2) // 2
@@ -137,31 +141,23 @@ def index_keys(values: np.ndarray, first: np.ndarray, percent: int) -> tuple[np.
     return np.concatenate(keys), np.concatenate(owners), np.concatenate(groups)
 
 
-KEY_SCHEMA = "key long, id long, grouped int, lead long"
+def set_sums(values: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two sums over each distinct set that together tell it from all others; zeros for empty sets."""
+    sums = np.zeros((2, len(first) - 1), np.uint64)
+    filled = np.diff(first) > 0
+    if filled.any():
+        sums[:, filled] = [np.add.reduceat(v, first[:-1][filled]) for v in (values, mix(values))]
+    return sums[0], sums[1]
 
 
 def key_batch(ids: np.ndarray, values: np.ndarray, first: np.ndarray, percent: int) -> pa.RecordBatch:
-    """Rows ``(key, id, group, null)`` for distinct sets and ``(null, id, null, lead)`` for copies of one in the batch."""
+    """Rows ``(key, id, group)`` for the distinct sets of a batch; equal ones are indexed under their smallest id."""
     order = np.argsort(ids, kind="stable")
-    whole = np.zeros(len(ids), np.uint64)
-    filled = np.diff(first) > 0
-    if filled.any():
-        whole[filled] = np.add.reduceat(values, first[:-1][filled])
-    _, example, copy = np.unique(whole[order], return_index=True, return_inverse=True)
-    lead = np.empty(len(ids), np.int64)
-    lead[order] = order[example[copy]]
-    copies = np.flatnonzero(filled & (lead != np.arange(len(ids))))
-    keys, owners, groups = index_keys(values, first, percent)
-    kept = lead[owners] == owners
-    keys, owners, groups = keys[kept], owners[kept], groups[kept]
-    none = lambda n, kind=pa.int64(): pa.nulls(n, kind)
+    leads = order[np.unique(set_sums(values, first)[0][order], return_index=True)[1]]
+    held, owner = take_rows(values, first, leads)
+    keys, owners, groups = index_keys(held, np.searchsorted(owner, np.arange(len(leads) + 1)), percent)
     return pa.record_batch(
-        {
-            "key": pa.concat_arrays([pa.array(keys.view(np.int64)), none(len(copies))]),
-            "id": pa.array(ids[np.concatenate([owners, copies])], pa.int64()),
-            "grouped": pa.concat_arrays([pa.array(groups, pa.int32()), none(len(copies), pa.int32())]),
-            "lead": pa.concat_arrays([none(len(keys)), pa.array(ids[lead[copies]], pa.int64())]),
-        }
+        {"key": pa.array(keys.view(np.int64)), "id": pa.array(ids[leads][owners], pa.int64()), "grouped": pa.array(groups, pa.int32())}
     )
 
 
@@ -173,12 +169,32 @@ def tie_by_key(keyed: DataFrame) -> DataFrame:
     those needn't connect anything. They are the keys of widely shared passages.
     """
     by_key, by_set = Window.partitionBy("key"), Window.partitionBy("id", "grouped")
-    shared = keyed.where("key is not null").withColumn("n", F.count("*").over(by_key)).where("n > 1")
+    shared = keyed.withColumn("n", F.count("*").over(by_key)).where("n > 1")
     # Counted from the end, so that one sort serves.
     place = F.row_number().over(by_set.orderBy(F.desc("n"), F.desc("key")))
     leading = shared.withColumn("place", place).where(F.col("place") >= F.col("grouped") % NEED_RANGE)
-    spread = leading.select("id", F.min("id").over(by_key).alias("lead"))
-    return spread.unionByName(keyed.where("key is null").select("id", "lead")).where("id != lead").distinct()
+    return leading.select("id", F.min("id").over(by_key).alias("lead")).where("id != lead").distinct()
+
+
+def _document_sums(width: int):
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = words_of(batch["text"])
+            values, first = distinct_per_row(*shingles(words.hashes, words.first, width))
+            one, two = (pa.array(x.view(np.int64)) for x in set_sums(values, first))
+            yield pa.record_batch({"id": batch["id"], "one": one, "two": two}).filter(pa.array(np.diff(first) > 0))
+
+    return sums
+
+
+def equal_sets(sums: DataFrame) -> DataFrame:
+    """``id``, ``lead`` and ``texts``: each document whose set an earlier one has, the first such one, and how many texts the id has.
+
+    ``sums`` has one row per text and is read several times, so pass a saved table.
+    """
+    leads = sums.groupBy("one", "two").agg(F.min("id").alias("lead"), F.max("id").alias("last")).where("lead < last").drop("last")
+    texts = sums.groupBy("id").agg(F.count("*").alias("texts"))
+    return sums.join(leads, ["one", "two"]).where("id > lead").select("id", "lead").distinct().join(texts, "id")
 
 
 def _document_keys(width: int, percent: int):
@@ -213,14 +229,23 @@ def near_copy_components(spark: SparkSession, docs: DataFrame, width: int = 5, p
     """
     tables = WorkTables(spark, "ngram_join")
     named = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), "text")
-    ties = tie_by_key(named.mapInArrow(_document_keys(width, percent), KEY_SCHEMA))
+    sums = tables.save(named.mapInArrow(_document_sums(width), "id long, one long, two long"))
+    equal = tables.save(equal_sets(sums))
+    tables.drop(sums)
+    ties = tie_by_key(named.mapInArrow(_document_keys(width, percent), "key long, id long, grouped int"))
     groups = connected_components(spark, ties)
     leads = groups.select(F.col("component").alias("id"), F.col("component").alias("cluster")).distinct()
     clusters = groups.select(F.col("node").alias("id"), F.col("component").alias("cluster")).unionByName(leads)
+    # The first document with a set stands for the others. An id with several texts may have one that is no copy.
+    clusters = clusters.join(equal.where("texts = 1").select("id"), "id", "left_anti")
+    met = clusters.groupBy("cluster").agg(F.count("*").alias("n")).where("n > 1").select("cluster")
+    clusters = tables.save(clusters.join(met, "cluster").select("id", "cluster"))
     likely, _ = split_by_ids(named, "id", clusters)
     members = tables.save(likely.join(clusters, "id").select("cluster", "id", "text"))
-    found = connected_components(spark, linked_texts(members, width, percent))
-    tables.drop(members)
+    links = linked_texts(members, width, percent).unionByName(equal.select(F.col("id").alias("a"), F.col("lead").alias("b")))
+    found = connected_components(spark, links)
+    for table in (members, clusters, equal):
+        tables.drop(table)
     return found
 
 
