@@ -4,24 +4,28 @@ Two records may be one person when their names and birth dates are at most
 MOST_EDITS typing errors apart. They are found by what errors can't have touched: a
 text cut into more parts than there are errors keeps one part whole, at most as many
 places away as letters were put in or left out. So only records that share such a part,
-along with the birth date or most of it, are compared.
+along with the birth date or some of it, and have nearly the same letters are compared.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.text import CONTROL_AND_SPACE
 from podium.functions.values import parse_date
+from podium.operators.once import compute_once
 from podium.plans.quality import latest_athlete_lines
 from podium.session import new_work_dir
 from podium.sources.roster_lines import POSITION, csv_field_at
 
 MOST_EDITS = 2
-# Where the digits of a birth date stand, and its year, month and day.
-_DIGITS = (1, 2, 3, 4, 6, 7, 9, 10)
-_DATE_PARTS = ((1, 4), (6, 2), (9, 2))
+# Start and size of the parts of a birth date.
+_DATE_PARTS = {"year": (1, 4), "month": (6, 2), "day": (9, 2)}
+# The lowest bits of a key tell which letters the record has.
+_LETTER_BITS = 24
 
 
 def plain_name(name: Column | str) -> Column:
@@ -30,58 +34,73 @@ def plain_name(name: Column | str) -> Column:
     return F.upper(F.btrim(F.regexp_replace(name, f"[,{CONTROL_AND_SPACE}]+", " "), F.lit(" ")))
 
 
-def _part(length: Column, parts: int, k: int) -> tuple[Column, Column]:
-    """Start (from 1) and size of part ``k`` (from 0) of a text of ``length`` letters cut into nearly equal ``parts``."""
-    size, longer = F.floor(length / parts).cast("int"), (length % parts).cast("int")
-    more = F.greatest(F.lit(0), F.lit(k - parts) + longer)
-    return F.lit(1) + size * k + more, size + (F.lit(k - parts) + longer >= 0).cast("int")
-
-
-def _own_parts(name: Column, edits: int) -> list[Column]:
-    """The parts of a name, one of which ``edits`` errors leave whole."""
-    length, keys = F.length(name), []
-    for k in range(edits + 1):
-        start, size = _part(length, edits + 1, k)
-        keys.append(F.concat_ws(":", length, F.lit(k), F.substring(name, start, size)))
-    return keys
+def _whole_parts(edits: int, with_errors: bool) -> list[dict[str, int | bool]]:
+    """What can stay whole after ``edits`` errors in a name and the rest of MOST_EDITS in its birth date.
 
-
-def _possible_parts(name: Column, edits: int) -> list[Column]:
-    """Keys of the parts that a name at most ``edits`` errors away can share with this one, null for impossible ones."""
-    length, keys = F.length(name), []
-    for longer in range(-edits, edits + 1):
-        other = length - longer
+    The name is cut into ``parts``, of which the ``k``-th (from 0) is whole; of the date as
+    many parts are. Names ``with_errors`` may be ``longer`` than the one that was cut, and have
+    the part ``moved`` by some places.
+    """
+    found = []
+    for longer in range(-edits, edits + 1) if with_errors else [0]:
         for k in range(edits + 1):
-            start, size = _part(other, edits + 1, k)
             # Errors before the part move it from the left, those after it from the right; k of them can't be before part k.
             low, high = max(-k, longer - (edits - k)), min(k, longer + (edits - k))
-            for moved in range(low, high + 1):
-                fits = (other > 0) & (start + moved >= 1) & (start + moved + size - 1 <= length)
-                keys.append(F.when(fits, F.concat_ws(":", other, F.lit(k), F.substring(name, start + moved, size))))
-    return keys
+            for moved in range(low, high + 1) if with_errors else [0]:
+                for whole in combinations(_DATE_PARTS, edits + 1):
+                    dates = {part: part in whole for part in _DATE_PARTS}
+                    found.append({"parts": edits + 1, "k": k, "longer": longer, "moved": moved, **dates})
+    return found
 
 
-def _keys(parts) -> Column:
-    """What a record shares with every other that is at most MOST_EDITS errors away, for each way they can be spread."""
-    name, birth = F.col("name"), F.col("birth")
-    masked = [F.concat(F.substring(birth, 1, i - 1), F.lit("?"), F.substring(birth, i + 1, 10)) for i in _DIGITS]
-    # No error in the date and up to two in the name, one in each, or two in the date.
-    shared = [(birth, part) for part in parts(name, 2)] + [(date, part) for date in masked for part in parts(name, 1)]
-    keys = [F.when(part.isNotNull(), F.xxhash64(date, part)) for date, part in shared]
-    keys += [F.xxhash64(name, F.lit(at), F.substring(birth, at, size)) for at, size in _DATE_PARTS]
-    return F.array_distinct(F.array_compact(F.array(*keys)))
+def _keys(people: DataFrame, with_errors: bool) -> DataFrame:
+    """``code`` and ``key`` of each thing that a record shares with every other at most MOST_EDITS errors away.
+
+    One side of a comparison is taken ``with_errors``, the other without.
+    """
+    # A bit is set when an odd number of letters fall on it, so an error changes two at most.
+    letters = F.expr(f"aggregate(split(name || birth, ''), 0L, (bits, c) -> bits ^ shiftleft(1L, pmod(hash(c), {_LETTER_BITS})))")
+    ways = [way for edits in range(MOST_EDITS + 1) for way in _whole_parts(edits, with_errors)]
+    # One short expression makes all keys; one for each would be more code than the JVM compiles.
+    ways = F.array(*[F.struct(*[F.lit(value).alias(name) for name, value in way.items()]) for way in ways])
+    rows = compute_once(people.select("code", "name", "birth"), letters=letters)
+    rows = rows.select("*", F.explode(ways).alias("way")).select("code", "name", "birth", "letters", "way.*")
+
+    # The parts are nearly equal, the last ones a letter longer.
+    rows = rows.withColumn("length", F.length("name") - F.col("longer"))
+    size, extra = F.floor(F.col("length") / F.col("parts")).cast("int"), F.col("k") - F.col("parts") + F.col("length") % F.col("parts")
+    start = F.lit(1) + size * F.col("k") + F.greatest(F.lit(0), extra) + F.col("moved")
+    rows = rows.withColumns({"start": start, "size": size + (extra >= 0).cast("int")})
+    rows = rows.where("length > 0 and start >= 1 and start + size - 1 <= length + longer")
+
+    dates = [F.when(F.col(part), F.substring("birth", *at)) for part, at in _DATE_PARTS.items()]
+    key = F.xxhash64("parts", "k", "length", F.substring("name", F.col("start"), F.col("size")), *_DATE_PARTS, *dates)
+    return rows.select("code", F.shiftleft(F.shiftright(key, _LETTER_BITS), _LETTER_BITS).bitwiseOR(F.col("letters")).alias("key"))
 
 
 def candidate_pairs(roster: DataFrame, athletes: DataFrame) -> DataFrame:
     """``roster_code``, ``athlete_code`` and ``edits`` of all records at most MOST_EDITS typing errors apart.
 
-    Both have ``code``, ``name`` and ``birth``, none of them null.
+    Both have ``code``, ``name`` and ``birth``, none of the texts null.
     """
-    own = roster.select(F.col("code").alias("roster_code"), F.col("name").alias("name_a"), F.col("birth").alias("birth_a"), F.explode(_keys(_own_parts)).alias("key"))
-    other = athletes.select(F.col("code").alias("athlete_code"), F.col("name").alias("name_b"), F.col("birth").alias("birth_b"), F.explode(_keys(_possible_parts)).alias("key"))
+    a = _keys(roster, with_errors=False).select(F.col("code").alias("roster_code"), F.col("key").alias("key_a"))
+    b = _keys(athletes, with_errors=True).select(F.col("code").alias("athlete_code"), F.col("key").alias("key_b"))
+    same_key = F.shiftright("key_a", _LETTER_BITS) == F.shiftright("key_b", _LETTER_BITS)
+    near_letters = F.bit_count(F.col("key_a").bitwiseXOR(F.col("key_b"))) <= 2 * MOST_EDITS
+    # Spark takes the keys for as few as the athletes, and without the hint would collect them all to send them to every executor.
+    pairs = a.join(b.hint("merge"), same_key & near_letters).select("roster_code", "athlete_code")
+    for side, people in (("a", roster), ("b", athletes)):
+        texts = people.select(F.col("code").alias(f"code_{side}"), F.col("name").alias(f"name_{side}"), F.col("birth").alias(f"birth_{side}"))
+        pairs = pairs.join(texts, F.col("roster_code" if side == "a" else "athlete_code").eqNullSafe(F.col(f"code_{side}")))
     edits = F.levenshtein("name_a", "name_b") + F.levenshtein("birth_a", "birth_b")
-    pairs = own.join(other, "key").select("roster_code", "athlete_code", edits.alias("edits"))
-    return pairs.where(F.col("edits") <= MOST_EDITS).distinct()
+    return pairs.select("roster_code", "athlete_code", edits.alias("edits")).where(F.col("edits") <= MOST_EDITS).distinct()
+
+
+def _saved(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder and read back, so that later steps don't repeat the work behind it."""
+    path = new_work_dir(spark, "same_person")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def choose_matches(spark: SparkSession, pairs: DataFrame) -> DataFrame:
@@ -89,13 +108,7 @@ def choose_matches(spark: SparkSession, pairs: DataFrame) -> DataFrame:
 
     Nobody is matched twice, and ties stay unmatched.
     """
-    work, matches = new_work_dir(spark, "same_person"), None
-
-    def save(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{work}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
-
-    rest, number = save(pairs, "pairs"), 0
+    rest, matches = _saved(spark, pairs), None
     while True:
         found = rest
         for side in ("roster_code", "athlete_code"):
@@ -104,14 +117,13 @@ def choose_matches(spark: SparkSession, pairs: DataFrame) -> DataFrame:
             fewest = F.coalesce(*[F.when(F.col(f"with_{n}") > 0, F.struct(F.lit(n).alias("n"), F.col(f"with_{n}").alias("pairs"))) for n in range(MOST_EDITS + 1)])
             clear = rest.groupBy(side).agg(*counts).select(side, fewest.alias("fewest")).where("fewest.pairs = 1")
             found = found.join(clear, side).where("edits = fewest.n").drop("fewest")
-        found = save(found.select("roster_code", "athlete_code", "edits"), f"matches_{number}")
+        found = _saved(spark, found.select("roster_code", "athlete_code", "edits"))
         matches = found if matches is None else matches.unionByName(found)
         if found.isEmpty():
             return matches
         for side in ("roster_code", "athlete_code"):
             rest = rest.join(found.select(side), side, "left_anti")
-        number += 1
-        rest = save(rest.select("roster_code", "athlete_code", "edits"), f"rest_{number}")
+        rest = _saved(spark, rest.select("roster_code", "athlete_code", "edits"))
 
 
 def same_person_matches(spark: SparkSession, lines: DataFrame, athletes: DataFrame) -> DataFrame:
@@ -119,8 +131,11 @@ def same_person_matches(spark: SparkSession, lines: DataFrame, athletes: DataFra
 
     Records without a name or a valid birth date are left out.
     """
-    known = lambda df: df.where((F.col("name") != "") & parse_date("birth").isNotNull())
-    read = lambda name: csv_field_at("line", POSITION[name])
-    roster = latest_athlete_lines(lines).select("code", plain_name(read("name")).alias("name"), read("birth_date").alias("birth"))
-    snapshot = athletes.select(F.col("athlete_code").alias("code"), plain_name("name").alias("name"), F.col("birth_date").alias("birth"))
-    return choose_matches(spark, candidate_pairs(known(roster), known(snapshot)))
+    def known(df: DataFrame, name: Column, birth: Column) -> DataFrame:
+        people = compute_once(df, name=plain_name(name), birth=birth).select("code", "name", "birth")
+        return _saved(spark, people.where((F.col("name") != "") & parse_date("birth").isNotNull()))
+
+    read = lambda field: csv_field_at("line", POSITION[field])
+    roster = known(latest_athlete_lines(lines).select("code", "line"), read("name"), read("birth_date"))
+    snapshot = athletes.select(F.col("athlete_code").alias("code"), F.col("name").alias("full_name"), "birth_date")
+    return choose_matches(spark, candidate_pairs(roster, known(snapshot, F.col("full_name"), F.col("birth_date"))))

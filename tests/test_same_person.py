@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -44,6 +45,15 @@ def test_no_pair_within_two_errors_is_missed(spark, seed):
     assert {tuple(r) for r in found.collect()} == {w for w in want if w[2] <= 2}
 
 
+def test_keys_are_not_collected_on_the_driver(spark, scratch, capsys):
+    spark.createDataFrame([(1, "ANA SILVA", "2000-01-02")], "code long, name string, birth string").write.parquet(f"{scratch}/people")
+    people = spark.read.parquet(f"{scratch}/people")
+    candidate_pairs(people, people).explain()
+    plan = capsys.readouterr().out
+    # The keys meet in a merge join, even where the tables themselves are small enough to be sent to every executor.
+    assert re.search(r"SortMergeJoin \[.*key", plan)
+
+
 def test_matches_are_taken_out_round_by_round(spark):
     pairs = [
         (1, 10, 0), (1, 11, 1), (2, 11, 2),  # 2 and 11 match once 1 is gone
