@@ -8,22 +8,31 @@ whole key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def number_runs(rows: DataFrame, key: str, at: str, tie: str, value: str) -> DataFrame:
+def number_runs(rows: DataFrame, key: str, at: str, tie: str, value: str, others: Sequence[str] = ()) -> DataFrame:
     """``rows`` with ``run``, counted from 1 within a key, and ``opens``, true on the first row of each run.
 
     A key's rows are taken in order of the timestamp ``at`` and then ``tie``, which must be unique within
     a key and time. Successive rows with an equal ``value`` (character for character, null equal to null) are one run.
+    Rows without a key or time are left out.
+
+    The rows are needed twice, for themselves and for what carries over. With the names of their remaining
+    columns in ``others``, which then order rows of equal ``tie``, both need the same columns, and Spark reads and
+    shuffles the rows once.
     """
     rows = rows.withColumn("_hour", F.floor(F.unix_seconds(at) / 3600))
-    within = Window.partitionBy(key, "_hour").orderBy(at, tie)
+    # The join below drops these rows anyway; dropped here, they are missing from both of its sides.
+    rows = rows.where(F.col(key).isNotNull() & F.col("_hour").isNotNull())
+    within = Window.partitionBy(key, "_hour").orderBy(at, tie, *others)
     place = F.row_number().over(within)
     differs = ~F.equal_null(F.lag(value).over(within), F.col(value))
     rows = rows.select("*", (place == 1).alias("_heads"), (differs & (place > 1)).alias("_differs"))
-    order = F.struct(at, tie)
+    order = F.struct(at, tie, *others)
     hours = rows.groupBy(key, "_hour").agg(
         F.min_by(F.struct(value), order).alias("_first"),
         F.max_by(F.struct(value), order).alias("_last"),

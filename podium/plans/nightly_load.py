@@ -15,7 +15,7 @@ import datetime as dt
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from podium.functions.values import GAMES_OPENING_DAY
@@ -24,7 +24,7 @@ from podium.operators.ranking import best_per_group
 from podium.operators.successive import number_runs
 from podium.plans.quality import failing_reason
 from podium.plans.roster_runner import run_roster_jobs
-from podium.sinks.parts import read_note, read_parts, update_parts, write_note
+from podium.sinks.parts import part_of, read_note, read_parts, update_parts, write_note
 from podium.sources.roster_lines import csv_value, cut_csv
 
 # Parts of the current roster; a load writes only those that its athletes fall into.
@@ -67,12 +67,14 @@ def count_lines(checked: DataFrame, standing: DataFrame | None) -> DataFrame:
     if standing is not None:
         earlier = standing.join(accepted.select("code").distinct(), "code", "left_semi")
         accepted = accepted.unionByName(earlier.select("code", "loaded_at", "line_id", "line", "file_name", F.lit(False).alias("fresh")))
-    ordered = number_runs(accepted, "code", "loaded_at", "line_id", "line").where("fresh")
+    ordered = number_runs(accepted, "code", "loaded_at", "line_id", "line", ["file_name", "fresh"]).where("fresh")
     first = (F.col("run") == 1) & F.col("opens")
     merged = ordered.groupBy("file_name").agg(
         count("new_athletes", first), count("changed_lines", F.col("opens") & ~first), count("unchanged_lines", ~F.col("opens"))
     )
-    others = checked.groupBy("file_name").agg(count("header_lines", F.col("sort") == "header"), count("rejected_lines", F.col("sort") == "rejected"))
+    others = checked.where("sort != 'accepted'").groupBy("file_name").agg(
+        count("header_lines", F.col("sort") == "header"), count("rejected_lines", F.col("sort") == "rejected")
+    )
     both = others.select("file_name", "header_lines", "rejected_lines", *[zero[c] for c in COUNTS[2:]]).unionByName(
         merged.select("file_name", *[zero[c] for c in COUNTS[:2]], *COUNTS[2:])
     )
@@ -98,25 +100,30 @@ def load_night(
     micros = F.unix_micros("loaded_at")
     if until is not None:
         lines = lines.where(F.col("loaded_at") < F.lit(until.replace(tzinfo=dt.timezone.utc)))
-    new = lines if entry["until"] is None else lines.where(micros > entry["until"])
-    last = new.agg(F.max(micros)).first()[0]
-    if last is None and (entry["as_of"] == as_of or entry["until"] is None):
+    new = lines.where(micros.isNotNull() if entry["until"] is None else micros > entry["until"])
+    arrived = not new.isEmpty()
+    if not arrived and (entry["as_of"] == as_of or entry["until"] is None):
         return False
     folder = os.path.join(work_dir, "loads", uuid.uuid4().hex)
     place = lambda name: os.path.join(folder, name)
-    after = entry | {"until": entry["until"] if last is None else last, "as_of": as_of, "reports": place("reports")}
-    # Lines that arrive while this load runs are left for the next one.
-    lines = lines.where(micros <= after["until"])
-    if last is not None:
-        check_lines(new.where(micros <= last)).write.partitionBy("sort").parquet(place("checked"))
+    after = entry | {"as_of": as_of, "reports": place("reports")}
+    if arrived:
+        # Noted while the lines are checked, which saves reading them again for it.
+        seen, part = Observation(), F.when(F.col("sort") == "accepted", part_of(["code"], ROSTER_PARTS))
+        noted = check_lines(new).observe(seen, F.max(micros).alias("until"), F.collect_set(part).alias("parts"))
+        noted.write.partitionBy("sort").parquet(place("checked"))
+        after["until"] = seen.get["until"]
         checked = spark.read.parquet(place("checked"))
         count_lines(checked, read_parts(spark, entry["roster"])).write.parquet(place("counts"))
         after |= {"counts": [*entry["counts"], place("counts")], "quarantine": [*entry["quarantine"], place("quarantine")]}
         rejected = checked.where("sort = 'rejected'").select("line_id", "file_name", "line_no", "reason")
         rejected.write.parquet(place("quarantine"))
         accepted = checked.where("sort = 'accepted'")
-        after["roster"] = update_parts(spark, entry["roster"], accepted, ["code"], ROSTER_PARTS, place("roster"), _latest)
-    run_roster_jobs(spark, lines, source, after["reports"], as_of)
+        after["roster"] = update_parts(
+            spark, entry["roster"], accepted, ["code"], ROSTER_PARTS, place("roster"), _latest, seen.get["parts"]
+        )
+    # Lines that arrive while this load runs are left for the next one.
+    run_roster_jobs(spark, lines.where(micros <= after["until"]), source, after["reports"], as_of)
     if not write_note(spark, _entry_path(work_dir, number + 1), after):
         raise RuntimeError(f"another load has finished in {work_dir} meanwhile; run this one again")
     return True

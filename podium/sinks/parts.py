@@ -12,7 +12,7 @@ import json
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PART = "part"
@@ -55,6 +55,11 @@ def read_parts(spark: SparkSession, places: dict[str, str], only: Sequence[str]
     return spark.read.parquet(*paths) if paths else None
 
 
+def part_of(keys: Sequence[str], parts: int) -> Column:
+    """The part that a row belongs to."""
+    return F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int")
+
+
 def update_parts(
     spark: SparkSession,
     places: dict[str, str],
@@ -63,14 +68,18 @@ def update_parts(
     parts: int,
     folder: str,
     merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    touched: Sequence[int] | None = None,
 ) -> dict[str, str]:
     """Merge ``changes`` into the parts that they touch, write those to ``folder``, and return where all parts now lie.
 
     ``merge`` gets the standing rows of the touched parts (None if there are none) and the changes, and
-    returns the new rows. ``changes`` is read twice if there is more than one part, so it should be cheap to read.
+    returns the new rows. ``touched`` names the parts that the changes fall into (see ``part_of``). Without it,
+    ``changes`` is read twice if there is more than one part, so it should be cheap to read.
     """
-    part = F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int").alias(PART)
-    touched = [str(p) for (p,) in changes.select(part).distinct().collect()] if parts > 1 else ["0"]
+    part = part_of(keys, parts).alias(PART)
+    if touched is None:
+        touched = [p for (p,) in changes.select(part).distinct().collect()] if parts > 1 else [0]
+    touched = [str(p) for p in touched]
     merged = merge(read_parts(spark, places, touched), changes)
     merged.select("*", part).hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(folder)
     made = {p: os.path.join(folder, f"{PART}={p}") for p in touched}

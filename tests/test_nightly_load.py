@@ -8,7 +8,15 @@ import os
 import pytest
 
 from podium.plans import nightly_load
-from podium.plans.nightly_load import current_roster, folders_in_use, load_night, loaded_files, quarantined_lines
+from podium.plans.nightly_load import (
+    check_lines,
+    count_lines,
+    current_roster,
+    folders_in_use,
+    load_night,
+    loaded_files,
+    quarantined_lines,
+)
 from podium.sources.tables import ROSTER_LINES_SCHEMA, table_path
 
 A, B = "incoming/BRA/a.csv", "incoming/BRA/b.csv"
@@ -51,6 +59,26 @@ def test_every_line_is_counted(spark, source, scratch):
     assert rows(current_roster(spark, work).select("code", "line_id")) == [("7", 8), ("8", 9), ("9" * 30, 10)]
 
 
+def test_counting_reads_accepted_lines_once(spark, source, scratch):
+    checked = os.path.join(scratch, "checked")
+    check_lines(spark.read.parquet(source)).write.partitionBy("sort").parquet(checked)
+    counts = count_lines(spark.read.parquet(checked), None)
+    assert rows(counts.select("file_name", *nightly_load.COUNTS)) == [(name, *counted) for name, _, *counted in COUNTED]
+    counts.collect()
+    scans = [x for x in counts._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].splitlines() if "FileScan" in x]
+    assert len(scans) == 2 and sum("NOT (sort" in x for x in scans) == 1
+
+
+def test_lines_without_a_load_time_are_left_out(spark, source, scratch):
+    work, path = os.path.join(scratch, "work"), os.path.join(scratch, "timeless")
+    timeless = spark.createDataFrame([(11, A, 9, line(9), None)], ROSTER_LINES_SCHEMA)
+    timeless.write.parquet(path)
+    assert not load_night(spark, path, work)
+    spark.read.parquet(source).unionByName(timeless).write.mode("append").parquet(path)
+    assert load_night(spark, path, work) and not load_night(spark, path, work)
+    assert rows(loaded_files(spark, work)) == COUNTED
+
+
 def test_a_stopped_load_changes_nothing(spark, source, scratch, monkeypatch):
     work = os.path.join(scratch, "work")
     load_night(spark, source, work, until=day(2, 0))
