athlete_record_history: shuffle each line once

Symptom: Building the history sent the text of every line through several shuffles, because all codes were handled hour by hour for the sake of the few with very many lines.
Evidence: 1.22 million lines (0.07 GB) caused 561 MB of shuffle data written and 692 MB read, at 486 CPU seconds a GB; the largest task held 134 MB.
Fix: Codes are counted first. Those with up to 100,000 lines are put in order by code, so that all steps share one shuffle. Codes with more are still spread over several tasks, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 586 -> 359 s, shuffle 5.88 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.40 GB, longest task 8 -> 13 s, peak JVM execution memory of a task 537 -> 369 MB; at 6 GB of input CPU 2538 -> 1343 s, shuffle 35.82 -> 7.99 GB, spill 0.00 -> 0.00 GB, read 8.58 -> 8.39 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 403 -> 537 MB; with hot keys, at 1 GB of input CPU 606 -> 407 s, shuffle 5.88 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.40 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -9,7 +9,7 @@ athlete's history is built again from the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.operators.successive import number_runs
@@ -18,6 +18,8 @@ from podium.plans.quality import coded_lines
 COLUMNS = ("code", "version", "line", "valid_from", "valid_to", "deliveries")
 # Where a version's deliveries begin and end; kept in a written history for its upkeep.
 _UPKEEP = ("first_id", "last_at", "last_id")
+# A code with more lines than this is spread over several tasks, at the price of more shuffles for its lines.
+BUSY_CODE = 100_000
 
 
 def _deliveries(lines: DataFrame) -> DataFrame:
@@ -28,21 +30,36 @@ def _deliveries(lines: DataFrame) -> DataFrame:
     )
 
 
-def _versions(pieces: DataFrame) -> DataFrame:
-    """Join successive pieces with equal lines into versions, each ending where the next begins.
-
-    ``torn`` marks a version that another one begins inside.
-    """
-    numbered = number_runs(pieces, "code", "valid_from", "first_id", "line").withColumnRenamed("run", "version")
-    found = numbered.groupBy("code", "version").agg(
+def _join_runs(numbered: DataFrame) -> DataFrame:
+    """One row per version: its line, its first and last delivery, and their number."""
+    return numbered.groupBy("code", "version").agg(
         F.any_value("line").alias("line"),
         F.min(F.struct("valid_from", "first_id")).alias("first"),
         F.max(F.struct("last_at", "last_id")).alias("last"),
         F.sum("deliveries").alias("deliveries"),
     )
-    # Versions meet their successor by number, so an athlete with very many isn't put in order in one task.
+
+
+def _few_versions(pieces: DataFrame) -> DataFrame:
+    """Versions with the ``next`` one's start, for codes whose pieces fit into one task: all steps share one shuffle."""
+    in_order = Window.partitionBy("code").orderBy("valid_from", "first_id")
+    opens = ~F.equal_null(F.lag("line").over(in_order), F.col("line"))
+    opened = pieces.withColumn("opens", opens.cast("long"))
+    found = _join_runs(opened.withColumn("version", F.sum("opens").over(in_order)))
+    return found.withColumn("next", F.lead("first").over(Window.partitionBy("code").orderBy("version")))
+
+
+def _many_versions(pieces: DataFrame) -> DataFrame:
+    """The same for codes with any number of pieces, which are never put in order in one task."""
+    numbered = number_runs(pieces, "code", "valid_from", "first_id", "line").withColumnRenamed("run", "version")
+    found = _join_runs(numbered)
     later = found.select("code", (F.col("version") - 1).alias("version"), F.col("first").alias("next"))
-    return found.join(later, ["code", "version"], "left").select(
+    return found.join(later, ["code", "version"], "left")
+
+
+def _with_periods(found: DataFrame) -> DataFrame:
+    """Versions that each end where the next begins. ``torn`` marks a version that another one begins inside."""
+    return found.select(
         "code", "version", "line", "first.valid_from", F.col("next.valid_from").alias("valid_to"), "deliveries",
         "first.first_id", "last.last_at", "last.last_id",
         F.coalesce(
@@ -57,9 +74,15 @@ def record_history(lines: DataFrame) -> DataFrame:
     """Versions of each athlete code's line, numbered by load time.
 
     Has COLUMNS and, for ``update_history``, when and with which line the deliveries began and ended. A
-    return to an earlier text is a new version; ``valid_to`` is null for the current one.
+    return to an earlier text is a new version; ``valid_to`` is null for the current one. Lines without a load time
+    are left out.
     """
-    return _versions(_deliveries(lines)).drop("torn")
+    pieces = _deliveries(lines).where(F.col("valid_from").isNotNull())
+    # At most one code for every BUSY_CODE lines, so the list stays small enough to send to every task.
+    busy = F.broadcast(pieces.groupBy("code").count().where(F.col("count") > BUSY_CODE).select("code"))
+    few = _few_versions(pieces.join(busy, "code", "left_anti"))
+    many = _many_versions(pieces.join(busy, "code", "left_semi"))
+    return _with_periods(few.unionByName(many)).drop("torn")
 
 
 def update_history(history: DataFrame, new_lines: DataFrame, lines: DataFrame) -> DataFrame:
@@ -71,8 +94,8 @@ def update_history(history: DataFrame, new_lines: DataFrame, lines: DataFrame) -
     fresh = _deliveries(new_lines)
     touched = fresh.select("code").distinct()
     held = history.join(touched, "code", "left_semi").select("code", "line", "valid_from", *_UPKEEP, "deliveries")
-    merged = _versions(held.unionByName(fresh))
+    merged = _with_periods(_many_versions(held.unionByName(fresh)))
     torn = merged.where("torn").select("code").distinct()
-    rebuilt = _versions(_deliveries(lines).join(torn, "code", "left_semi"))
+    rebuilt = _with_periods(_many_versions(_deliveries(lines).join(torn, "code", "left_semi")))
     kept = history.join(touched, "code", "left_anti")
     return kept.unionByName(merged.join(torn, "code", "left_anti").drop("torn")).unionByName(rebuilt.drop("torn"))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from podium.operators.successive import number_runs
+from podium.plans import record_history as plans
 from podium.plans.record_history import COLUMNS, record_history, update_history
 from podium.sources.tables import ROSTER_LINES_SCHEMA, read_table
 
@@ -43,6 +44,38 @@ def test_versions_by_hand(spark):
     assert history(record_history(lines(spark, []))) == []
 
 
+@pytest.mark.parametrize("busy", [0, 20, 1000])
+def test_busy_codes_have_the_same_versions(spark, monkeypatch, busy):
+    pick = random.Random(5)
+    texts = [(f"{pick.choice('1112345')},{pick.choice('AB')}", pick.randrange(3000)) for _ in range(150)]
+    want = []
+    for code in "12345":
+        own = sorted((at, i, text) for i, (text, at) in enumerate(texts) if text[0] == code)
+        heads = [n for n, (_, _, text) in enumerate(own) if n == 0 or own[n - 1][2] != text]
+        for version, (n, end) in enumerate(zip(heads, [*heads[1:], len(own)]), 1):
+            until = minutes(own[end][0]) if end < len(own) else None
+            want.append((int(code), version, own[n][2], minutes(own[n][0]), until, end - n))
+    monkeypatch.setattr(plans, "BUSY_CODE", busy)
+    assert history(record_history(lines(spark, [(i, at, text) for i, (text, at) in enumerate(texts)]))) == want
+
+
+@pytest.mark.parametrize("busy", [0, 1000])
+def test_lines_without_a_load_time_have_no_version(spark, monkeypatch, busy):
+    monkeypatch.setattr(plans, "BUSY_CODE", busy)
+    timed = lines(spark, [(1, 0, "7,ANA"), (2, 5, "7,ANA B")])
+    timeless = lines(spark, [(3, 0, "7,ANA C"), (4, 0, "8,LEO")]).withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    assert history(record_history(timed.unionByName(timeless))) == [
+        (7, 1, "7,ANA", minutes(0), minutes(5), 1), (7, 2, "7,ANA B", minutes(5), None, 1),
+    ]
+
+
+def test_lines_are_shuffled_once(spark):
+    found = record_history(lines(spark, [(i, i, f"{i % 7},ANA") for i in range(50)])).select(*COLUMNS)
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
 def test_runs_of_one_busy_key(spark):
     pick = random.Random(2)
     rows = [(pick.choice(["a", "b"]), minutes(pick.randrange(3000)), i, pick.choice(["x", "x", "y", None])) for i in range(600)]
